@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.operators import vocabulary as vocab
+from concord.plans import entities as ent
+from concord.plans import profiles as pf
 from concord.plans import reconcile as rc
 from concord.plans import rules
 from concord.session import checkpoint_root, configure, run_folder
-from concord.sources.catalog import load_sources
+from concord.sources.catalog import SOURCE_TABLES, load_sources, load_table
 from concord.sources.stores import ViolationStore, reread
 
 
@@ -183,3 +186,155 @@ def reconcile_report_run(spark: SparkSession, source_dir: str, n: int = 3) -> Da
     rc.rule_summary(spark, env, n).write.parquet(f"{folder}/summary")
     back = spark.read.schema(report.schema).json(f"{folder}/report")
     return back.orderBy("position")
+
+
+# --- entity views -------------------------------------------------------------
+
+def current_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version rows of the subscription history."""
+    return ent.current_subscriptions(_src(spark, source_dir))
+
+
+def latest_invoice_per_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest invoice of each subscription with its invoice count."""
+    return ent.latest_invoice_per_subscription(_src(spark, source_dir))
+
+
+def latest_paid_invoice_per_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest paid invoice of each subscription."""
+    return ent.latest_paid_invoice_per_subscription(_src(spark, source_dir))
+
+
+def paid_invoice_count_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid invoice count and total per billing customer."""
+    return ent.paid_invoice_count_per_customer(_src(spark, source_dir))
+
+
+def email_link_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM contact to billing customer links by email."""
+    return ent.email_link_pairs(_src(spark, source_dir))
+
+
+def contacts_without_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM contacts no billing customer matches by email."""
+    return ent.contacts_without_billing(_src(spark, source_dir))
+
+
+def match_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cross-system matching keys of CRM and marketing contacts."""
+    return ent.match_keys(_src(spark, source_dir))
+
+
+def marker_listing(spark: SparkSession, source_dir: str, prefix: str = "D") -> DataFrame:
+    """Marketing contacts carrying a planted-fault marker, in marker order."""
+    return ent.marker_listing(_src(spark, source_dir), prefix)
+
+
+def entity_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Customer entity across the three systems."""
+    return ent.entity_view(_src(spark, source_dir))
+
+
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per billing customer with what all three systems say."""
+    return ent.customer_360(_src(spark, source_dir))
+
+
+# --- vocabulary ---------------------------------------------------------------
+
+def canonicalize_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM account statuses mapped to canonical labels."""
+    accounts = _src(spark, source_dir)["crm_account"].select("id", "status")
+    return vocab.canonicalize(accounts, "status", load_table(spark, source_dir, "status_vocabulary"))
+
+
+def extract_contact_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifecycle labels read exactly from CRM contact descriptions, and their canonical form."""
+    contacts = _src(spark, source_dir)["crm_contact"].select(
+        "id", vocab.contact_status_label(F.col("description")).alias("status_label"))
+    return vocab.canonicalize(contacts, "status_label", load_table(spark, source_dir, "status_vocabulary"))
+
+
+# --- profiling and data quality -------------------------------------------------
+
+def profile_columns(spark: SparkSession, source_dir: str, cap: int = 50, k: int = 20) -> DataFrame:
+    """Exact profile of every column of the CRM accounts and marketing contacts."""
+    return pf.profile_columns(_src(spark, source_dir), {"crm_account": None, "marketing_contact": None}, cap, k)
+
+
+def onboarding_profile_run(spark: SparkSession, source_dir: str, max_columns: int = 5) -> DataFrame:
+    """Onboarding scan: profile up to five categorical columns per table and write the profile."""
+    configure(spark)
+    profile = pf.onboarding_profile(spark, lambda t: load_table(spark, source_dir, t), SOURCE_TABLES,
+                                    max_columns)
+    return reread(spark, profile, f"{run_folder(spark, 'onboarding')}/profile")
+
+
+def distinct_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact row, NULL and distinct counts of every source column."""
+    return pf.distinct_counts(_src(spark, source_dir))
+
+
+def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency table of the categorical status and type columns."""
+    return pf.categorical_value_counts(_src(spark, source_dir))
+
+
+def top_values(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """Most frequent raw email values per system."""
+    return pf.email_top_values(_src(spark, source_dir), k)
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct counts of every source column."""
+    return pf.approx_column_profile(_src(spark, source_dir))
+
+
+def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values holding at least one percent of a key column's rows."""
+    return pf.approx_heavy_keys(spark, _src(spark, source_dir))
+
+
+def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed schemas compared with the declared ones."""
+    return pf.schema_drift(spark, _src(spark, source_dir))
+
+
+def suggest_mappings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each column's fitness as entity id or email field."""
+    return pf.suggest_mappings(_src(spark, source_dir))
+
+
+def key_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Email-key overlap between each pair of systems."""
+    return pf.key_overlap(_src(spark, source_dir))
+
+
+def suggest_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label spellings grouped under their commonest form."""
+    return pf.suggest_vocabulary(_src(spark, source_dir))
+
+
+def email_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fitness of each system's email column as a join key."""
+    return pf.email_quality(_src(spark, source_dir))
+
+
+def duplicate_records_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Re-delivered rows and repeated or conflicting ids per source table."""
+    return pf.duplicate_records(_src(spark, source_dir))
+
+
+def history_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions with a broken current flag; their rows go to quarantine.
+
+    Writes the quarantined rows and the validated history as two tables of
+    this run and returns the list of problem subscriptions.
+    """
+    history = _src(spark, source_dir)["billing_subscription_history"]
+    folder = run_folder(spark, "history-check")
+    problems = reread(spark, pf.history_integrity(history), f"{folder}/problems")
+    quarantine, validated = pf.split_history(history, problems)
+    quarantine.write.parquet(f"{folder}/quarantine")
+    validated.write.parquet(f"{folder}/validated")
+    return problems
