@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.operators import audit as aud
 from concord.operators import vocabulary as vocab
 from concord.plans import entities as ent
 from concord.plans import profiles as pf
@@ -338,3 +339,38 @@ def history_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantine.write.parquet(f"{folder}/quarantine")
     validated.write.parquet(f"{folder}/validated")
     return problems
+
+
+# --- action audit -----------------------------------------------------------------
+
+def _audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    return load_table(spark, source_dir, "action_audit")
+
+
+def action_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State of every logged corrective action by its newest attempt."""
+    return aud.action_state(_audit(spark, source_dir))
+
+
+def approval_history(spark: SparkSession, source_dir: str, company_id: str = "northbeam") -> DataFrame:
+    """Approval attempts of one company's violations, oldest first."""
+    return aud.approval_history(_audit(spark, source_dir), company_id)
+
+
+def action_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success and failure counts per company, target system and action type."""
+    return aud.outcome_summary(_audit(spark, source_dir))
+
+
+def retry_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logged actions that failed and never succeeded."""
+    return aud.retry_queue(_audit(spark, source_dir))
+
+
+def spec_upsert_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fold submitted tenant configurations into a new snapshot of the versioned spec table."""
+    from concord.plans.specs import fold_submissions
+    configure(spark)
+    specs = fold_submissions(load_table(spark, source_dir, "spec_submissions"))
+    return reread(spark, specs, f"{run_folder(spark, 'specs')}/specs")
