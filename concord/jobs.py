@@ -374,3 +374,56 @@ def spec_upsert_run(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
     specs = fold_submissions(load_table(spark, source_dir, "spec_submissions"))
     return reread(spark, specs, f"{run_folder(spark, 'specs')}/specs")
+
+
+# --- explanations -------------------------------------------------------------------
+
+def build_prompts(spark: SparkSession, source_dir: str, company_id: str = "demo", n: int = 3) -> DataFrame:
+    """One model prompt per sampled violation."""
+    from concord.plans import inference as inf
+    src = _src(spark, source_dir)
+    prompts = inf.build_prompts(spark, src, load_table(spark, source_dir, "status_vocabulary"), company_id, n)
+    return prompts.select("company_id", "rule_id", "violation_id", "prompt")
+
+
+def parse_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Structured explanations read out of raw model replies; failures flagged."""
+    from concord.plans import inference as inf
+    configure(spark)
+    parsed = inf.parse_responses(load_table(spark, source_dir, "reasoning_responses"))
+    return parsed.select("response_id", "parsed_ok", "explanation", "likely_cause", "impact_eur", "action_count")
+
+
+def backfill_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model-drafted action parameters overridden by values resolved from the violations."""
+    from concord.plans import inference as inf
+    src = _src(spark, source_dir)
+    parsed = inf.parse_responses(load_table(spark, source_dir, "reasoning_responses"))
+    drafted = rc.draft_actions(rc.reconcile(spark, src))
+    return inf.backfill_parameters(parsed, drafted)
+
+
+def explain_violations_run(spark: SparkSession, source_dir: str, model=None, company_id: str = "demo",
+                           n: int = 3) -> DataFrame:
+    """Explain sampled violations: prompt, reply (``model`` or the catalog templates), parse, attach.
+
+    Replies are written before they are parsed.  Returns one row per sampled
+    violation with the explanation, cause, impact estimate and the actions
+    whose parameters were backfilled from the violation.
+    """
+    from concord.plans import inference as inf
+    src = _src(spark, source_dir)
+    folder = run_folder(spark, "explain")
+    env = reread(spark, rc.reconcile(spark, src, company_id=company_id), f"{folder}/envelope")
+    prompts = inf.build_prompts(spark, src, load_table(spark, source_dir, "status_vocabulary"), company_id, n)
+    replies = inf.template_replies(prompts, env) if model is None else inf.model_replies(prompts, model)
+    replies = reread(spark, replies.withColumn("response_id", F.concat_ws(":", "company_id", "rule_id",
+                                                                          "violation_id")), f"{folder}/replies")
+    parsed = inf.parse_responses(replies)
+    actions = (inf.backfill_parameters(parsed, rc.draft_actions(env))
+               .groupBy("response_id")
+               .agg(F.array_sort(F.collect_list(F.struct("action_pos", "action_type", "parameters_json",
+                                                         "backfilled"))).alias("checked_actions")))
+    return (parsed.drop("actions").join(actions, "response_id", "left")
+            .select("company_id", "rule_id", "violation_id", "parsed_ok", "explanation", "likely_cause",
+                    "impact_eur", "action_count", "checked_actions"))

@@ -187,6 +187,20 @@ CATALOG: tuple[Rule, ...] = (
     ),
 )
 
+# How each business entity maps to tables: (system, table, id field, email
+# field, status field, current-row filter).  Prompts include the mappings of
+# the tables a rule reads.
+ENTITY_MODEL: dict[str, tuple[tuple[str, str, str, str | None, str | None, str | None], ...]] = {
+    "Customer": (("salesforce", "crm_contact", "id", "email", None, None),
+                 ("stripe", "billing_customer", "id", "email", None, None),
+                 ("hubspot", "marketing_contact", "id", "property_email", None, None)),
+    "Account": (("salesforce", "crm_account", "id", None, "status", None),),
+    "Subscription": (("stripe", "billing_subscription_history", "id", None, "status", "is_current"),),
+    "Invoice": (("stripe", "billing_invoice", "id", None, "status", None),),
+    "Charge": (("stripe", "billing_charge", "id", None, None, None),),
+    "Refund": (("stripe", "billing_refund", "id", None, "status", None),),
+}
+
 RULES_BY_ID: dict[str, Rule] = {r.id: r for r in CATALOG}
 
 
