@@ -236,6 +236,13 @@ def entity_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return ent.entity_view(_src(spark, source_dir))
 
 
+def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People resolved across the three systems by shared emails and identity fractures."""
+    src = _src(spark, source_dir)
+    folder = run_folder(spark, "clusters")
+    return reread(spark, ent.identity_clusters(spark, src, f"{folder}/rounds"), f"{folder}/clusters")
+
+
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per billing customer with what all three systems say."""
     return ent.customer_360(_src(spark, source_dir))

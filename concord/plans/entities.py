@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.functions.text import email_domain, email_key
+from concord.operators.graph import connected_components
 from concord.operators.relational import (
     current_rows,
     invoice_facts_per_subscription,
@@ -143,3 +144,41 @@ def customer_360(src: Tables) -> DataFrame:
         F.coalesce("paid_total_cents", F.lit(0)).cast("bigint").alias("paid_total_cents"),
         F.coalesce("open_invoice_count", F.lit(0)).cast("bigint").alias("open_invoice_count"),
         F.coalesce("refunded_cents", F.lit(0)).cast("bigint").alias("refunded_cents"))
+
+
+# Email hubs get labels that sort after every record label, so a component's
+# smallest label is always a record.
+_HUB_PREFIX = "~email:"
+
+
+def identity_nodes(src: Tables) -> DataFrame:
+    """Every person record as ``(node, email)``: CRM contacts, billing customers, distinct marketing ids."""
+    crm = src["crm_contact"].select(F.concat(F.lit("salesforce:"), "id").alias("node"), "email")
+    billing = src["billing_customer"].select(F.concat(F.lit("stripe:"), "id").alias("node"), "email")
+    mkt = src["marketing_contact"].select(F.concat(F.lit("hubspot:"), F.col("id").cast("string")).alias("node"),
+                                          F.col("property_email").alias("email")).distinct()
+    return crm.unionByName(billing).unionByName(mkt)
+
+
+def identity_clusters(spark: SparkSession, src: Tables, work_folder: str) -> DataFrame:
+    """People resolved across systems: components linked by shared emails and identity fractures.
+
+    Records sharing a lower-cased email (NULL and empty never link) are
+    joined through one hub per email rather than pairwise, so a shared inbox
+    on a third of all records adds one edge per record, not a quadratic
+    number.  Identity-fracture pairs add direct edges.
+    """
+    from concord.plans.rules import identity_fracture
+
+    nodes = identity_nodes(src)
+    key = email_key(F.col("email"))
+    hub_edges = nodes.where(F.col("email").isNotNull() & (F.col("email") != "")).select(
+        F.col("node").alias("a"), F.concat(F.lit(_HUB_PREFIX), key).alias("b"))
+    fracture = identity_fracture(src).select(
+        F.concat(F.lit("salesforce:"), "salesforce_contact_id").alias("a"),
+        F.concat(F.lit("hubspot:"), F.col("hubspot_contact_id").cast("string")).alias("b"))
+    comps = connected_components(spark, hub_edges.unionByName(fracture), work_folder)
+    labelled = (nodes.select("node").distinct().join(comps, "node", "left")
+                .select("node", F.coalesce("component", "node").alias("cluster_id")))
+    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
+    return labelled.join(sizes, "cluster_id").select("node", "cluster_id", "cluster_size")
