@@ -2,8 +2,8 @@
 SELECT violation_id,
        CAST(row_number() OVER (PARTITION BY violation_id ORDER BY executed_at, id) AS INTEGER) AS attempt_no,
        id AS approval_id, action_idx, target_system, action_type, status, external_id, message, error,
-       strftime(executed_at, '%Y-%m-%dT%H:%M:%S')
-         || CASE WHEN microsecond(executed_at) % 1000000 <> 0
-                 THEN '.' || lpad(CAST(microsecond(executed_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+       strftime(ts, '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN microsecond(ts) % 1000000 <> 0
+                 THEN '.' || lpad(CAST(microsecond(ts) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
          || '+00:00' AS executed_at_text
-FROM action_audit WHERE company_id = 'northbeam'
+FROM (SELECT *, executed_at AT TIME ZONE 'UTC' AS ts FROM action_audit) WHERE company_id = 'northbeam'
