@@ -434,3 +434,10 @@ def explain_violations_run(spark: SparkSession, source_dir: str, model=None, com
     return (parsed.drop("actions").join(actions, "response_id", "left")
             .select("company_id", "rule_id", "violation_id", "parsed_ok", "explanation", "likely_cause",
                     "impact_eur", "action_count", "checked_actions"))
+
+
+def source_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the landings with declared types, drop re-delivered rows, write one snapshot per table."""
+    from concord.sources.snapshot import load_snapshots
+    configure(spark)
+    return load_snapshots(spark, source_dir, f"{run_folder(spark, 'snapshots')}/snapshots")
