@@ -72,3 +72,12 @@ def normalize_for_json(df: DataFrame, columns: list[str]) -> list[Column]:
         else:
             out.append(F.col(name))
     return out
+
+
+def email_block(c: Column) -> Column:
+    """The block an email belongs to: its lower-cased domain, or the whole lower-cased email without '@'.
+
+    Equal lower-cased emails share a block, and so do emails whose domains
+    are equal; every catalog violation therefore lies within one block.
+    """
+    return F.coalesce(F.lower(email_domain(c)), F.lower(c))

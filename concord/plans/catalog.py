@@ -55,6 +55,7 @@ class Rule:
     actions: tuple[ActionTemplate, ...] = field(default_factory=tuple)
     impact_formula: str | None = None
     tables: tuple[str, ...] = ()
+    block_column: str | None = None
 
 
 def _priced(build, impact_column):
@@ -99,6 +100,7 @@ CATALOG: tuple[Rule, ...] = (
         impact_formula="last_stripe_invoice_total_eur",
         tables=("crm_account", "crm_contact", "billing_customer", "billing_subscription_history",
                 "billing_invoice"),
+        block_column="contact_email",
     ),
     Rule(
         id="D2",
@@ -122,6 +124,7 @@ CATALOG: tuple[Rule, ...] = (
         ),
         impact_formula="last_stripe_invoice_total_eur",
         tables=("crm_contact", "billing_customer", "billing_subscription_history", "billing_invoice"),
+        block_column="contact_email",
     ),
     Rule(
         id="D3",
@@ -142,6 +145,7 @@ CATALOG: tuple[Rule, ...] = (
                            "Merge HubSpot contact {hubspot_email} into the canonical Salesforce email {sf_email}"),
         ),
         tables=("crm_contact", "marketing_contact"),
+        block_column="sf_email",
     ),
     Rule(
         id="D4",
@@ -164,6 +168,7 @@ CATALOG: tuple[Rule, ...] = (
                            "Add {property_email} to HubSpot 'Recent Refunds — Win Back' sequence"),
         ),
         tables=("marketing_contact", "billing_customer", "billing_charge", "billing_refund"),
+        block_column="property_email",
     ),
     Rule(
         id="D5",
@@ -184,6 +189,7 @@ CATALOG: tuple[Rule, ...] = (
         ),
         impact_formula="sum_paid_invoice_total_eur",
         tables=("billing_customer", "billing_invoice", "marketing_contact"),
+        block_column="email",
     ),
 )
 

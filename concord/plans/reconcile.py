@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from concord.functions.evidence import with_fingerprint
+from concord.functions.text import email_block
 from concord.functions.templates import parameters_json, render_template
 from concord.plans.catalog import CATALOG, Rule, select_rules
 
@@ -39,6 +40,25 @@ ENVELOPE_SCHEMA = T.StructType([
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
 
+def with_shared_facts(spark: SparkSession, src: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """The sources plus the invoice aggregates the rules share, each written once to ``folder``.
+
+    Several rules need the newest invoice per subscription or paid invoices
+    per customer; computing them once and reading them back means the
+    invoice table is scanned twice in total instead of once per rule.
+    """
+    from concord.operators.relational import invoice_facts_per_subscription, paid_invoices_per_customer
+    from concord.plans.rules import CUSTOMER_PAID, SUBSCRIPTION_FACTS
+
+    tables = {name: src[name] for name in src}
+    for name, df in ((SUBSCRIPTION_FACTS, invoice_facts_per_subscription(src["billing_invoice"])),
+                     (CUSTOMER_PAID, paid_invoices_per_customer(src["billing_invoice"]))):
+        path = f"{folder}/{name}"
+        df.write.parquet(path)
+        tables[name] = spark.read.parquet(path)
+    return tables
+
+
 def fingerprinted(rule: Rule, src: Mapping[str, DataFrame]) -> DataFrame:
     """A rule's rows with ``rule_id``, ``evidence_json`` and ``violation_id`` added."""
     return with_fingerprint(rule.build(src), rule.id, list(rule.columns))
@@ -56,12 +76,13 @@ def actions_column(df: DataFrame, rule: Rule):
     return F.array(*items).cast(T.ArrayType(ACTION_TYPE))
 
 
-def rule_envelope(rule: Rule, src: Mapping[str, DataFrame], company_id: str) -> DataFrame:
-    """One rule's violations in the common envelope."""
+def rule_envelope(rule: Rule, src: Mapping[str, DataFrame], company_id: str, with_block: bool = False) -> DataFrame:
+    """One rule's violations in the common envelope (plus their email ``block`` if asked)."""
     df = fingerprinted(rule, src)
+    extra = [email_block(F.col(rule.block_column)).alias("block")] if with_block else []
     return df.select(F.lit(company_id).alias("company_id"), "rule_id", F.lit(rule.severity).alias("severity"),
                      "violation_id", "evidence_json", F.col("impact_cents").cast("bigint"),
-                     actions_column(df, rule).alias("actions"))
+                     actions_column(df, rule).alias("actions"), *extra)
 
 
 def empty_envelope(spark: SparkSession) -> DataFrame:
@@ -69,15 +90,16 @@ def empty_envelope(spark: SparkSession) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, src: Mapping[str, DataFrame], rule_ids: Iterable[str] | None = None,
-              company_id: str = "demo", catalog=CATALOG) -> DataFrame:
+              company_id: str = "demo", catalog=CATALOG, with_block: bool = False) -> DataFrame:
     """Every violation of the selected rules, in one envelope.
 
     ``rule_ids=None`` selects the whole catalog; unknown ids are ignored and
     an empty selection gives no rows.  Repeated rows are kept.
     """
-    parts = [rule_envelope(r, src, company_id) for r in select_rules(rule_ids, catalog)]
+    parts = [rule_envelope(r, src, company_id, with_block) for r in select_rules(rule_ids, catalog)]
     if not parts:
-        return empty_envelope(spark)
+        empty = empty_envelope(spark)
+        return empty.withColumn("block", F.lit(None).cast("string")) if with_block else empty
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

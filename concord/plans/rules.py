@@ -44,6 +44,24 @@ LIVE_STATUSES = ("active", "trialing", "past_due")
 ONBOARDING_SEQUENCES = ("Paying Customer Onboarding", "Engaged Trial")
 
 
+# Names under which a job may pass precomputed invoice aggregates, so that the
+# largest table is scanned once for all rules instead of once per rule.
+SUBSCRIPTION_FACTS = "invoice_facts_per_subscription"
+CUSTOMER_PAID = "paid_invoices_per_customer"
+
+
+def subscription_facts(src: Tables) -> DataFrame:
+    """Newest, newest paid and count of invoices per subscription (shared if precomputed)."""
+    shared = src.get(SUBSCRIPTION_FACTS)
+    return shared if shared is not None else invoice_facts_per_subscription(src["billing_invoice"])
+
+
+def customer_paid(src: Tables) -> DataFrame:
+    """Paid invoice count and total per customer id (shared if precomputed)."""
+    shared = src.get(CUSTOMER_PAID)
+    return shared if shared is not None else paid_invoices_per_customer(src["billing_invoice"])
+
+
 def _customers(src: Tables) -> DataFrame:
     return with_email_key(src["billing_customer"], "email").select(
         F.col("id").alias("stripe_customer_id"), "_ek")
@@ -75,7 +93,7 @@ def churned_still_billed(src: Tables, account_tag: str | None = "[seed:",
                 .where(F.col("description").contains(status_marker))
                 .select(F.col("account_id").alias("salesforce_account_id"),
                         F.col("email").alias("contact_email"), "_ek"))
-    latest = invoice_facts_per_subscription(src["billing_invoice"]).select(
+    latest = subscription_facts(src).select(
         F.col("subscription_id").alias("stripe_subscription_id"),
         F.col("latest.total").alias("recent_invoice_total_cents"),
         F.col("latest.created").alias("recent_invoice_created_at"))
@@ -96,7 +114,7 @@ def trial_but_paid(src: Tables, status_marker: str = "status=Trial", status: str
                 .where(F.col("description").contains(status_marker))
                 .select(F.col("email").alias("contact_email"), F.col("description").alias("sf_status_note"),
                         F.col("id").alias("salesforce_contact_id"), "_ek"))
-    paid = (invoice_facts_per_subscription(src["billing_invoice"])
+    paid = (subscription_facts(src)
             .where(F.col("latest_paid").isNotNull())
             .select(F.col("subscription_id").alias("stripe_subscription_id"),
                     F.col("latest_paid.total").alias("last_paid_invoice_total_cents"),
@@ -163,7 +181,7 @@ def orphan_by_marker_priced(src: Tables, marker: str = "D005") -> DataFrame:
                 .dropDuplicates())
     customers = with_email_key(src["billing_customer"], "email").select(
         "email", F.col("id").alias("stripe_customer_id"), "_ek")
-    paid = paid_invoices_per_customer(src["billing_invoice"]).withColumnRenamed("customer_id", "stripe_customer_id")
+    paid = customer_paid(src).withColumnRenamed("customer_id", "stripe_customer_id")
     rows = (customers.join(contacts, "_ek")
             .join(paid, "stripe_customer_id", "left")
             .fillna(0, subset=["paid_invoice_count", "paid_total_cents"]))
@@ -183,7 +201,7 @@ def orphan_by_absence(src: Tables, email_like: str = "%.example.com") -> DataFra
     customers = src["billing_customer"].where(F.col("email").like(email_like))
     crm_keys = src["crm_contact"].where(F.col("email").isNotNull()).select(email_key(F.col("email")).alias("_ck"))
     orphans = customers.join(crm_keys, email_key(customers["email"]) == crm_keys["_ck"], "left_anti")
-    paid = paid_invoices_per_customer(src["billing_invoice"]).select("customer_id", "paid_invoice_count")
+    paid = customer_paid(src).select("customer_id", "paid_invoice_count")
     rows = (orphans.join(paid, orphans["id"] == paid["customer_id"], "left")
             .fillna(0, subset=["paid_invoice_count"]))
     return rows.select("email", F.col("id").alias("stripe_customer_id"),

@@ -105,6 +105,8 @@ class Sources(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
+            if name not in SOURCE_TABLES and name not in WORKFLOW_TABLES:
+                raise KeyError(name)
             self._cache[name] = load_table(self.spark, self.root, name)
         return self._cache[name]
 

@@ -6,13 +6,22 @@ a single checkpoint cover all of them.  Each micro-batch:
 
 1. appends its rows to a per-table landed table, in a partition named by the
    batch id (rewritten whole on replay, so a replayed batch adds nothing);
-2. runs the catalog rules over everything landed so far;
-3. publishes the resulting envelope as store version ``batch_id``.
-
-Violations that disappear are gone from the next version.  Because the
-store is recomputed from all landed rows, it does not depend on batch sizes,
-arrival order or restarts; and because violation ids are content hashes,
-approvals recorded against an id attach again when it reappears.
+2. finds the email blocks the batch touches (see below);
+3. runs the catalog rules over the landed rows of those blocks only;
+4. publishes the previous store minus those blocks plus the new result as
+   store version ``batch_id``.
+
+Every catalog violation lies within one email block: D1, D2, D4 and D5 join
+records on equal lower-cased emails, and D3 on equal domains, so all records
+of a violation share the lower-cased domain (or, without an '@', the whole
+lower-cased email).  Records without an email belong to the blocks of the
+customers, contacts and charges they point to.  A block the batch does not
+touch keeps its violations, so the work per batch follows the blocks it
+changes, not everything landed.  Violations that disappear are gone from the
+next version.  The result after each batch equals the rules over all rows
+landed so far, whatever the batch sizes, arrival order or restarts; and
+because violation ids are content hashes, approvals recorded against an id
+attach again when it reappears.
 """
 
 from __future__ import annotations
@@ -21,8 +30,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from concord.plans.reconcile import ENVELOPE_SCHEMA, reconcile
+from concord.functions.text import email_block
+from concord.plans.reconcile import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, reconcile
 from concord.sources.catalog import SOURCE_TABLES, landing_schema
 from concord.streaming.snapshots import path_exists, read_latest, write_version
 from concord.streaming.state import file_stream
@@ -59,21 +70,38 @@ class ContinuousReconciler:
         return f"{self.root}/landed/{table}"
 
     def landed(self, table: str) -> DataFrame:
+        """Rows landed so far, with the ``batch_id`` that brought them."""
         path = self.landed_path(table)
-        schema = landing_schema(table)
+        schema = T.StructType(landing_schema(table).fields + [T.StructField("batch_id", T.LongType())])
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
+        new = {}
         for table in self.landings:
             rows = batch.where(F.col("table_name") == table).select(f"{table}.*")
             (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(self.landed_path(table)))
-        sources = {t: self.landed(t) for t in SOURCE_TABLES}
-        env = reconcile(self.spark, sources, self.rule_ids, self.company_id)
-        write_version(env, self.store_root, batch_id)
+            new[table] = self.landed(table).where(F.col("batch_id") == batch_id)
+        for table in SOURCE_TABLES:
+            new.setdefault(table, self.landed(table).where(F.lit(False)))
+        landed = {t: self.landed(t).where(F.col("batch_id") <= batch_id) for t in SOURCE_TABLES}
+        blocks = affected_blocks(new, landed)
+        blocks = self.spark.read.parquet(_stage(blocks, f"{self.root}/blocks/batch={batch_id}"))
+        fresh = reconcile(self.spark, scope_sources(landed, blocks), self.rule_ids, self.company_id,
+                          with_block=True)
+        previous = self._previous(batch_id)
+        kept = previous.join(blocks, "block", "left_anti")
+        write_version(kept.unionByName(fresh), self.store_root, batch_id)
+
+    def _previous(self, batch_id: int) -> DataFrame:
+        from concord.streaming.snapshots import version_path, versions
+        earlier = [v for v in versions(self.spark, self.store_root) if v < batch_id]
+        if not earlier:
+            return self.spark.createDataFrame([], ENVELOPE_SCHEMA).withColumn("block", F.lit(None).cast("string"))
+        return self.spark.read.parquet(version_path(self.store_root, earlier[-1]))
 
     def run(self, checkpoint: str, max_files: int | None = 1) -> None:
         """Process every landed file not yet seen, then stop."""
@@ -84,4 +112,89 @@ class ContinuousReconciler:
 
     def store(self) -> DataFrame:
         """The current violation store."""
-        return read_latest(self.spark, self.store_root, ENVELOPE_SCHEMA)
+        from concord.streaming.snapshots import versions
+        if not versions(self.spark, self.store_root):
+            return self.spark.createDataFrame([], ENVELOPE_SCHEMA)
+        return read_latest(self.spark, self.store_root).select(*ENVELOPE_COLUMNS)
+
+
+def _stage(df: DataFrame, path: str) -> str:
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def _ids(df: DataFrame, column: str, alias: str = "_id") -> DataFrame:
+    return df.where(F.col(column).isNotNull()).select(F.col(column).alias(alias)).distinct()
+
+
+def _blocks_of(df: DataFrame, email_col: str) -> DataFrame:
+    return df.where(F.col(email_col).isNotNull()).select(email_block(F.col(email_col)).alias("block"))
+
+
+def affected_blocks(new: Mapping[str, DataFrame], landed: Mapping[str, DataFrame]) -> DataFrame:
+    """Email blocks whose violations can change because of the ``new`` rows.
+
+    Rows with an email name their block; subscriptions, invoices, charges and
+    refunds reach it through the customer they point to, accounts through
+    their contacts.  Only ids travel: every step is a semi-join of landed
+    rows against the (distinct) ids the batch mentions.
+    """
+    customers = landed["billing_customer"]
+    charges = landed["billing_charge"]
+    subs = landed["billing_subscription_history"]
+    inv = new["billing_invoice"]
+    customer_ids = (_ids(new["billing_subscription_history"], "customer_id")
+                    .unionByName(_ids(inv, "customer_id"))
+                    .unionByName(_ids(subs.join(_ids(inv, "subscription_id"), subs["id"] == F.col("_id"), "left_semi"),
+                                      "customer_id"))
+                    .unionByName(_ids(new["billing_charge"], "customer_id"))
+                    .unionByName(_ids(charges.join(_ids(new["billing_refund"], "charge_id"),
+                                                   charges["id"] == F.col("_id"), "left_semi"), "customer_id"))
+                    .distinct())
+    contacts = landed["crm_contact"]
+    parts = [
+        _blocks_of(new["crm_contact"], "email"),
+        _blocks_of(new["billing_customer"], "email"),
+        _blocks_of(new["marketing_contact"], "property_email"),
+        _blocks_of(contacts.join(_ids(new["crm_account"], "id"), contacts["account_id"] == F.col("_id"), "left_semi"),
+                   "email"),
+        _blocks_of(customers.join(customer_ids, customers["id"] == F.col("_id"), "left_semi"), "email"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
+def scope_sources(landed: Mapping[str, DataFrame], blocks: DataFrame) -> dict[str, DataFrame]:
+    """The landed rows that belong to ``blocks``, table by table.
+
+    Contacts, customers and marketing records by their email's block;
+    accounts by their contacts; subscriptions, charges and invoices by their
+    customer (invoices also by subscription); refunds by their charge.
+    Every record a violation of these blocks reads is kept, so the rules over
+    the scoped tables give exactly those blocks' violations.
+    """
+    def in_blocks(df, email_col):
+        return df.join(blocks, email_block(df[email_col]) == blocks["block"], "left_semi")
+
+    contacts = in_blocks(landed["crm_contact"], "email")
+    customers = in_blocks(landed["billing_customer"], "email")
+    marketing = in_blocks(landed["marketing_contact"], "property_email")
+    accounts = landed["crm_account"].join(_ids(contacts, "account_id"), F.col("id") == F.col("_id"), "left_semi")
+    cust_ids = _ids(customers, "id")
+    subs = landed["billing_subscription_history"]
+    subs = subs.join(cust_ids, subs["customer_id"] == F.col("_id"), "left_semi")
+    charges = landed["billing_charge"]
+    charges = charges.join(cust_ids, charges["customer_id"] == F.col("_id"), "left_semi")
+    refunds = landed["billing_refund"]
+    refunds = refunds.join(_ids(charges, "id"), refunds["charge_id"] == F.col("_id"), "left_semi")
+    inv = landed["billing_invoice"]
+    by_customer = cust_ids.select(F.col("_id").alias("_c"), F.lit(True).alias("_by_c"))
+    by_sub = _ids(subs, "id").select(F.col("_id").alias("_s"), F.lit(True).alias("_by_s"))
+    inv = (inv.join(by_customer, inv["customer_id"] == F.col("_c"), "left")
+           .join(by_sub, inv["subscription_id"] == F.col("_s"), "left")
+           .where(F.col("_by_c") | F.col("_by_s")).drop("_c", "_by_c", "_s", "_by_s"))
+    return {"crm_account": accounts, "crm_contact": contacts, "billing_customer": customers,
+            "billing_subscription_history": subs, "billing_invoice": inv, "billing_charge": charges,
+            "billing_refund": refunds, "marketing_contact": marketing}
