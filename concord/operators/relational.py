@@ -37,8 +37,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.groupBy(*keys).agg(F.max_by(F.struct(*values), newest_first_key(order)).alias(alias))
 
 
-def invoice_facts_per_subscription(invoices: DataFrame) -> DataFrame:
-    """Per subscription: newest invoice, newest paid invoice and invoice count.
+def invoice_facts_per_subscription(invoices: DataFrame, with_count: bool = True) -> DataFrame:
+    """Per subscription: newest invoice, newest paid invoice and (optionally) invoice count.
 
     One pass over the invoice table serves both the any-status and the
     paid-only rules.  Repeated deliveries of an invoice are the same invoice:
@@ -47,11 +47,10 @@ def invoice_facts_per_subscription(invoices: DataFrame) -> DataFrame:
     order = newest_first_key(["created", "id"])
     paid_order = F.when(F.col("status") == "paid", order)
     rec = F.struct("id", "status", "total", "created")
-    return (invoices.where(F.col("subscription_id").isNotNull())
-            .groupBy("subscription_id")
-            .agg(F.max_by(rec, order).alias("latest"),
-                 F.max_by(rec, paid_order).alias("latest_paid"),
-                 F.count_distinct("id").alias("invoice_count")))
+    aggs = [F.max_by(rec, order).alias("latest"), F.max_by(rec, paid_order).alias("latest_paid")]
+    if with_count:
+        aggs.append(F.count_distinct("id").alias("invoice_count"))
+    return invoices.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id").agg(*aggs)
 
 
 def paid_invoices_per_customer(invoices: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def with_shared_facts(spark: SparkSession, src: Mapping[str, DataFrame], folder:
     from concord.plans.rules import CUSTOMER_PAID, SUBSCRIPTION_FACTS
 
     tables = {name: src[name] for name in src}
-    for name, df in ((SUBSCRIPTION_FACTS, invoice_facts_per_subscription(src["billing_invoice"])),
+    for name, df in ((SUBSCRIPTION_FACTS, invoice_facts_per_subscription(src["billing_invoice"], with_count=False)),
                      (CUSTOMER_PAID, paid_invoices_per_customer(src["billing_invoice"]))):
         path = f"{folder}/{name}"
         df.write.parquet(path)

@@ -66,35 +66,38 @@ class ContinuousReconciler:
     def store_root(self) -> str:
         return f"{self.root}/store"
 
-    def landed_path(self, table: str) -> str:
-        return f"{self.root}/landed/{table}"
+    @property
+    def landed_root(self) -> str:
+        return f"{self.root}/landed"
 
     def landed(self, table: str) -> DataFrame:
-        """Rows landed so far, with the ``batch_id`` that brought them."""
-        path = self.landed_path(table)
+        """Rows of one table landed so far, with the ``batch_id`` that brought them."""
         schema = T.StructType(landing_schema(table).fields + [T.StructField("batch_id", T.LongType())])
-        if not path_exists(self.spark, path):
+        if not path_exists(self.spark, self.landed_root):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        merged = T.StructType([T.StructField(table, landing_schema(table)), T.StructField("table_name", T.StringType()),
+                               T.StructField("batch_id", T.LongType())])
+        rows = self.spark.read.schema(merged).parquet(self.landed_root).where(F.col("table_name") == table)
+        return rows.select(f"{table}.*", "batch_id")
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = {}
-        for table in self.landings:
-            rows = batch.where(F.col("table_name") == table).select(f"{table}.*")
-            (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(self.landed_path(table)))
-            new[table] = self.landed(table).where(F.col("batch_id") == batch_id)
-        for table in SOURCE_TABLES:
-            new.setdefault(table, self.landed(table).where(F.lit(False)))
+        # One write per batch: every table's rows land in partition (table_name, batch_id),
+        # rewritten whole if the batch is replayed.
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "batch_id")
+         .parquet(self.landed_root))
         landed = {t: self.landed(t).where(F.col("batch_id") <= batch_id) for t in SOURCE_TABLES}
+        new = {t: df.where(F.col("batch_id") == batch_id) for t, df in landed.items()}
         blocks = affected_blocks(new, landed)
         blocks = self.spark.read.parquet(_stage(blocks, f"{self.root}/blocks/batch={batch_id}"))
-        fresh = reconcile(self.spark, scope_sources(landed, blocks), self.rule_ids, self.company_id,
-                          with_block=True)
-        previous = self._previous(batch_id)
-        kept = previous.join(blocks, "block", "left_anti")
-        write_version(kept.unionByName(fresh), self.store_root, batch_id)
+        scoped = {t: df.persist() for t, df in scope_sources(landed, blocks).items()}
+        try:
+            fresh = reconcile(self.spark, scoped, self.rule_ids, self.company_id, with_block=True)
+            kept = self._previous(batch_id).join(blocks, "block", "left_anti")
+            write_version(kept.unionByName(fresh), self.store_root, batch_id)
+        finally:
+            for df in scoped.values():
+                df.unpersist()
 
     def _previous(self, batch_id: int) -> DataFrame:
         from concord.streaming.snapshots import version_path, versions
