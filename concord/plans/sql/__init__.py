@@ -8,10 +8,12 @@ from importlib import resources
 def reference_sql() -> dict[str, str]:
     """Every ``<name>.sql`` in this folder and the envelope queries, keyed by job name."""
     from concord.plans.sql.envelope import ENVELOPE_SQL
+    from concord.plans.sql.mappings import SUGGEST_MAPPINGS
 
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text()
     out.update(ENVELOPE_SQL)
+    out["suggest_mappings"] = SUGGEST_MAPPINGS
     return out
