@@ -58,6 +58,15 @@ def route_actions(spark: SparkSession, resolved: DataFrame, envelope: DataFrame)
             .withColumn("supported", F.coalesce(F.col("supported"), F.lit(False))))
 
 
+def write_outbox(routed: DataFrame, path: str) -> None:
+    """Write routed actions as an outbox, one folder per target system and action type.
+
+    Each executor reads only its own partition of the outbox.
+    """
+    (routed.select("violation_id", "action_idx", "target_system", "action_type", "parameters_json", "supported")
+     .write.partitionBy("target_system", "action_type").parquet(path))
+
+
 @dataclass
 class ApplyResult:
     """Outcome rows, the audit rows appended and the corrected snapshots."""

@@ -93,6 +93,33 @@ class AuditLog:
         return staged
 
 
+def keyed_upsert(target: DataFrame, updates: DataFrame, keys: list[str], on_match: str = "replace",
+                 version: str = "version") -> DataFrame:
+    """A new snapshot of ``target`` with ``updates`` applied by key.
+
+    Keys absent from ``target`` are inserted at version 1.  On a match,
+    ``on_match="replace"`` takes the update's values and adds 1 to the
+    version; ``"keep"`` leaves the stored row as it is.  ``updates`` must hold
+    at most one row per key (fold earlier versions first); write the result
+    to a new folder, never over the one ``target`` was read from.
+    """
+    if on_match not in ("replace", "keep"):
+        raise ValueError("on_match must be 'replace' or 'keep'")
+    values = [c for c in target.columns if c not in keys and c != version]
+    old = target.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in values + [version]],
+                        F.lit(True).alias("_old"))
+    new = updates.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in values], F.lit(True).alias("_new"))
+    joined = old.join(new, keys, "full_outer")
+    take_new = F.col("_old").isNull() | (F.lit(on_match == "replace") & F.col("_new").isNotNull())
+    bumped = (F.when(F.col("_old").isNull(), F.lit(1))
+              .when(F.lit(on_match == "replace") & F.col("_new").isNotNull(), F.col(f"_o_{version}") + 1)
+              .otherwise(F.col(f"_o_{version}")))
+    out = joined.select(*keys, *[F.when(take_new, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).alias(c)
+                                 for c in values],
+                        bumped.cast(target.schema[version].dataType).alias(version))
+    return out.select(*target.columns)
+
+
 def write_snapshot(df: DataFrame, folder: str, partitions: int | None = None) -> str:
     """Write ``df`` as a new snapshot folder and return its path."""
     out = df if partitions is None else df.repartition(partitions)
