@@ -134,6 +134,12 @@ def reconcile_all_rules(spark: SparkSession, source_dir: str, rule_ids=None, com
     return env
 
 
+def customer_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations by rule and money at stake per billing customer."""
+    src = _src(spark, source_dir)
+    return rc.customer_exposure(rc.reconcile(spark, src), src)
+
+
 def rule_summary(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
     """Per catalog rule: name, severity, full count and sampled count."""
     env = rc.reconcile(spark, _src(spark, source_dir))

@@ -208,3 +208,37 @@ def nested_report(spark: SparkSession, envelope: DataFrame, n: int = 3, catalog=
     return (out.select("position", "rule_id", "name", "severity", "violation_count", "sampled_count",
                        F.coalesce("samples", F.array().cast(T.ArrayType(SAMPLE_TYPE))).alias("samples"))
             .orderBy("position"))
+
+
+def customer_exposure(envelope: DataFrame, src: Mapping[str, DataFrame]) -> DataFrame:
+    """Per billing customer with catalog violations: counts by rule and money at stake.
+
+    Rows of D1, D4 and D5 name their customer; D2 rows reach it through their
+    subscription.  D3 involves no billing record and is not counted.  Each
+    violation id counts once; ``impact_cents`` sums the impacts of the
+    customer's distinct violations.  Ranks clean-up work by what it is worth.
+    """
+    ev = envelope.dropDuplicates(["rule_id", "violation_id"])
+    direct = ev.where(F.col("rule_id").isin("D1", "D4", "D5")).select(
+        "rule_id", "violation_id", "impact_cents",
+        F.get_json_object("evidence_json", "$.stripe_customer_id").alias("customer_id"))
+    owners = (src["billing_subscription_history"].select(F.col("id").alias("_sub"), "customer_id").distinct())
+    via_sub = (ev.where(F.col("rule_id") == "D2")
+               .select("rule_id", "violation_id", "impact_cents",
+                       F.get_json_object("evidence_json", "$.stripe_subscription_id").alias("_sub"))
+               .join(owners, "_sub").drop("_sub"))
+    rows = direct.unionByName(via_sub)
+
+    def n(rule_id):
+        return F.count(F.when(F.col("rule_id") == rule_id, 1)).cast("bigint")
+
+    per_customer = rows.groupBy("customer_id").agg(
+        n("D1").alias("churned_still_billed"), n("D2").alias("trial_but_paid"),
+        n("D4").alias("refunded_still_marketed"), n("D5").alias("orphan_by_marker"),
+        F.count(F.lit(1)).cast("bigint").alias("violation_count"),
+        F.sum("impact_cents").cast("bigint").alias("impact_cents"))
+    customers = src["billing_customer"].select(F.col("id").alias("customer_id"), "email")
+    return (per_customer.join(customers, "customer_id", "left")
+            .select("customer_id", "email", "churned_still_billed", "trial_but_paid", "refunded_still_marketed",
+                    "orphan_by_marker", "violation_count", "impact_cents",
+                    (F.col("impact_cents") / F.lit(100.0)).alias("impact_eur")))

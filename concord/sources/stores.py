@@ -78,16 +78,26 @@ class AuditLog:
         df = _read_or_none(self.spark, self.path)
         return None if df is None else df.drop("batch")
 
+    # A batch with at most this many attempt ids is broadcast when matched against the log.
+    BROADCAST_LIMIT_IDS = 1_000_000
+
     def append(self, attempts: DataFrame, batch: str) -> str:
         """Append attempts whose ids are not logged yet; returns the batch folder.
 
-        The log's file list is fixed when the plan is built, so the rows
-        written here are never read back by the same append.
+        The log is only scanned, never shuffled: its ids are filtered against
+        the batch's ids (broadcast when the batch is small enough), and the
+        few that match are removed from the batch.  The log's file list is
+        fixed when the plan is built, so the rows written here are never read
+        back by the same append.
         """
         new = attempts.dropDuplicates(["id"])
         logged = self.read()
         if logged is not None:
-            new = new.join(logged.select("id"), "id", "left_anti")
+            batch_ids = new.select("id")
+            if batch_ids.count() <= self.BROADCAST_LIMIT_IDS:
+                batch_ids = F.broadcast(batch_ids)
+            seen = logged.select("id").join(batch_ids, "id", "left_semi").distinct()
+            new = new.join(seen, "id", "left_anti")
         staged = f"{self.path}/batch={batch}"
         new.select(*attempts.columns).write.mode("append").parquet(staged)
         return staged

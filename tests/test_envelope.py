@@ -123,3 +123,31 @@ def test_impact_follows_rule_columns(spark, sf_mid):
         want = {"D1": ev.get("recent_invoice_total_cents"), "D2": ev.get("last_paid_invoice_total_cents"),
                 "D5": paid.get(ev.get("stripe_customer_id"), 0)}.get(r.rule_id)
         assert r.impact_cents == want
+
+
+def test_customer_exposure_matches_python(spark, sf_mid):
+    src = load_sources(spark, sf_mid)
+    env = rc.reconcile(spark, src)
+    owners = {}
+    for r in src["billing_subscription_history"].select("id", "customer_id").distinct().collect():
+        owners.setdefault(r.id, set()).add(r.customer_id)
+    seen, want = set(), {}
+    for r in env.collect():
+        if (r.rule_id, r.violation_id) in seen or r.rule_id == "D3":
+            continue
+        seen.add((r.rule_id, r.violation_id))
+        ev = json.loads(r.evidence_json)
+        custs = owners.get(ev["stripe_subscription_id"], set()) if r.rule_id == "D2" else {ev["stripe_customer_id"]}
+        for c in custs:
+            w = want.setdefault(c, Counter())
+            w[r.rule_id] += 1
+            w["n"] += 1
+            w["cents"] += r.impact_cents or 0
+            w["priced"] += r.impact_cents is not None
+    got = {r.customer_id: r for r in jobs.customer_exposure(spark, sf_mid).collect()}
+    assert set(got) == set(want) and want
+    for c, w in want.items():
+        g = got[c]
+        assert (g.churned_still_billed, g.trial_but_paid, g.refunded_still_marketed, g.orphan_by_marker,
+                g.violation_count) == (w["D1"], w["D2"], w["D4"], w["D5"], w["n"])
+        assert g.impact_cents == (w["cents"] if w["priced"] else None)
