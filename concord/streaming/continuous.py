@@ -55,12 +55,16 @@ class ContinuousReconciler:
     """Keeps ``store_root`` equal to the catalog rules over all landed rows."""
 
     def __init__(self, spark: SparkSession, landings: Mapping[str, str], work_root: str,
-                 company_id: str = "demo", rule_ids=None):
+                 company_id: str = "demo", rule_ids=None, full_share: float | None = 0.2):
+        """``full_share``: a batch holding at least this share of all landed rows (an
+        initial load or a backfill) is reconciled in full instead of by block;
+        ``None`` always reconciles by block."""
         self.spark = spark
         self.landings = dict(landings)
         self.root = work_root.rstrip("/")
         self.company_id = company_id
         self.rule_ids = rule_ids
+        self.full_share = full_share
 
     @property
     def store_root(self) -> str:
@@ -87,6 +91,11 @@ class ContinuousReconciler:
          .option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "batch_id")
          .parquet(self.landed_root))
         landed = {t: self.landed(t).where(F.col("batch_id") <= batch_id) for t in SOURCE_TABLES}
+        if self._is_large(batch_id):
+            full = reconcile(self.spark, {t: df.drop("batch_id") for t, df in landed.items()}, self.rule_ids,
+                             self.company_id, with_block=True)
+            write_version(full, self.store_root, batch_id)
+            return
         new = {t: df.where(F.col("batch_id") == batch_id) for t, df in landed.items()}
         blocks = affected_blocks(new, landed)
         blocks = self.spark.read.parquet(_stage(blocks, f"{self.root}/blocks/batch={batch_id}"))
@@ -99,6 +108,19 @@ class ContinuousReconciler:
             for df in scoped.values():
                 df.unpersist()
 
+    def _is_large(self, batch_id: int) -> bool:
+        """Whether this batch holds at least ``full_share`` of all rows landed so far.
+
+        Only the partition column is read, so the counts come from file metadata.
+        """
+        if self.full_share is None:
+            return False
+        counts = (self.spark.read.parquet(self.landed_root).select("batch_id")
+                  .where(F.col("batch_id") <= batch_id)
+                  .agg(F.count(F.lit(1)).alias("all"), F.count(F.when(F.col("batch_id") == batch_id, 1)).alias("new"))
+                  .collect()[0])
+        return counts["all"] == 0 or counts["new"] >= self.full_share * counts["all"]
+
     def _previous(self, batch_id: int) -> DataFrame:
         from concord.streaming.snapshots import version_path, versions
         earlier = [v for v in versions(self.spark, self.store_root) if v < batch_id]
