@@ -161,7 +161,7 @@ def rule_summary(spark: SparkSession, envelope: DataFrame, n: int = 3, catalog=C
     out = (catalog_frame(spark, catalog).join(counts, "rule_id", "left")
            .fillna(0, subset=["violation_count", "_distinct"]))
     return out.select("position", "rule_id", "name", "severity", "violation_count",
-                      F.least(F.col("_distinct"), F.lit(n)).cast("bigint").alias("sampled_count"))
+                      F.least(F.col("_distinct"), F.lit(n)).cast("bigint").alias("sampled_count")).orderBy("position")
 
 
 def report_totals(summary: DataFrame) -> DataFrame:
