@@ -78,6 +78,3 @@ def missing_in(left: DataFrame, right: DataFrame, left_key: Column, right_key: C
     return left.join(right, left_key == right_key, "left_anti")
 
 
-def count_or_zero(df: DataFrame, *columns: str) -> DataFrame:
-    """Replace NULL counts and sums from an outer join with 0."""
-    return df.fillna(0, subset=list(columns))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,12 +62,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder, unique to this run, for one job's written tables."""
     root = checkpoint_root(spark)
     return f"{root}/concord-runs/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The file-system path behind a local URI, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -138,9 +138,10 @@ def write_snapshot(df: DataFrame, folder: str, partitions: int | None = None) ->
 
 
 def reread(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Materialize ``df`` once into ``folder`` and read it back.
+    """Materialize ``df`` once into a new ``folder`` and read it back.
 
-    Cuts the lineage and lets several consumers share one computation.
+    Cuts the lineage and lets several consumers share one computation.  The
+    folder must not exist yet; nothing is overwritten.
     """
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
