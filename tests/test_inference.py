@@ -146,3 +146,10 @@ def test_explain_with_user_model(spark, sf_small):
         return ['{"explanation": "x", "likely_cause": "y", "drafted_actions": []}' for _ in prompts]
     rows = jobs.explain_violations_run(spark, sf_small, model=model).collect()
     assert rows and all(r.parsed_ok and r.explanation == "x" for r in rows)
+
+
+def test_template_replies_always_parse(spark, sf_mid):
+    rows = jobs.explain_violations_run(spark, sf_mid).collect()
+    assert rows and all(r.parsed_ok for r in rows)
+    for r in rows:
+        assert r.checked_actions is None or all(a.backfilled for a in r.checked_actions)
