@@ -58,8 +58,11 @@ def connected_components(spark: SparkSession, edges: DataFrame, work_folder: str
         path = f"{work_folder}/round-{i}"
         nxt.write.parquet(path)
         nxt = spark.read.parquet(path)
-        same = (nxt.count() == current.count()
-                and nxt.join(current, ["hi", "lo"], "left_anti").limit(1).count() == 0)
+        # Edge sets are distinct pairs, so they are equal when the full outer
+        # join has no row missing on either side.
+        diff = (nxt.withColumn("_n", F.lit(True)).join(current.withColumn("_c", F.lit(True)), ["hi", "lo"], "full_outer")
+                .where(F.col("_n").isNull() | F.col("_c").isNull()))
+        same = diff.limit(1).count() == 0
         current = nxt
         if same:
             break

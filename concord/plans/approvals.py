@@ -85,7 +85,6 @@ def apply_approvals(spark: SparkSession, src: Mapping[str, DataFrame], envelope:
     """Validate, route and apply approval requests to the source snapshots."""
     resolved = resolve_approvals(spark, requests, envelope)
     routed = route_actions(spark, resolved, envelope)
-    done = None
     logged = audit_log.read() if audit_log is not None else None
     if logged is not None:
         done = aud.succeeded_actions(logged).withColumn("_done", F.lit(True))
