@@ -430,7 +430,8 @@ def explain_violations_run(spark: SparkSession, source_dir: str, model=None, com
     folder = run_folder(spark, "explain")
     env = reread(spark, rc.reconcile(spark, src, company_id=company_id), f"{folder}/envelope")
     prompts = inf.build_prompts(spark, src, load_table(spark, source_dir, "status_vocabulary"), company_id, n)
-    replies = inf.template_replies(prompts, env) if model is None else inf.model_replies(prompts, model)
+    replies = (inf.template_replies(prompts, env).withColumn("model_error", F.lit(None).cast("string"))
+               if model is None else inf.model_replies(prompts, model))
     replies = reread(spark, replies.withColumn("response_id", F.concat_ws(":", "company_id", "rule_id",
                                                                           "violation_id")), f"{folder}/replies")
     parsed = inf.parse_responses(replies)
@@ -440,7 +441,7 @@ def explain_violations_run(spark: SparkSession, source_dir: str, model=None, com
                                                          "backfilled"))).alias("checked_actions")))
     return (parsed.drop("actions").join(actions, "response_id", "left")
             .select("company_id", "rule_id", "violation_id", "parsed_ok", "explanation", "likely_cause",
-                    "impact_eur", "action_count", "checked_actions"))
+                    "impact_eur", "action_count", "checked_actions", "model_error"))
 
 
 def source_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -153,3 +153,10 @@ def test_template_replies_always_parse(spark, sf_mid):
     assert rows and all(r.parsed_ok for r in rows)
     for r in rows:
         assert r.checked_actions is None or all(a.backfilled for a in r.checked_actions)
+
+
+def test_failing_model_flags_rows(spark, sf_small):
+    def model(prompts):
+        raise RuntimeError("service unavailable")
+    rows = jobs.explain_violations_run(spark, sf_small, model=model).collect()
+    assert rows and all(not r.parsed_ok and "service unavailable" in r.model_error for r in rows)
