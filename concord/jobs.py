@@ -77,6 +77,11 @@ def orphan_alias_aware(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules.orphan_alias_aware(_src(spark, source_dir))
 
 
+def sequence_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marketing sequences that contradict the customer's billing state."""
+    return rules.sequence_status_mismatch(_src(spark, source_dir))
+
+
 # Example of a user-written rule: the churned-still-billed check in Spark SQL.
 CHURNED_STILL_BILLED_SPARK_SQL = """
 WITH latest AS (

@@ -233,6 +233,40 @@ def orphan_alias_aware(src: Tables, email_like: str = "%.example.com") -> DataFr
     return orphans.join(aliases, email_key(orphans["email"]) == aliases["_ak"], "left_anti")
 
 
+SEQUENCE_MISMATCH_COLUMNS = ["property_email", "property_tk_current_sequence", "hubspot_contact_id",
+                             "stripe_customer_id", "current_statuses", "mismatch"]
+# Subscription states in which a customer is paying.
+PAYING_STATUSES = ("active", "past_due")
+
+
+def sequence_status_mismatch(src: Tables, onboarding: str = "Paying Customer Onboarding",
+                             trial: str = "Engaged Trial") -> DataFrame:
+    """Marketing sequences that contradict the billing state of the email-matched customer.
+
+    An onboarding sequence while no current subscription is paying, or a
+    trial sequence while a current subscription is already active.  One row
+    per distinct (marketing id, billing customer), with the customer's
+    current subscription statuses.
+    """
+    contacts = (with_email_key(src["marketing_contact"], "property_email")
+                .where(F.col("property_tk_current_sequence").isin(onboarding, trial))
+                .select("property_email", "property_tk_current_sequence",
+                        F.col("id").alias("hubspot_contact_id"), "_ek")
+                .dropDuplicates())
+    statuses = (current_rows(src["billing_subscription_history"])
+                .groupBy(F.col("customer_id").alias("stripe_customer_id"))
+                .agg(F.array_sort(F.collect_set("status")).alias("current_statuses")))
+    rows = (contacts.join(_customers(src), "_ek").join(statuses, "stripe_customer_id", "left")
+            .withColumn("current_statuses", F.coalesce("current_statuses", F.array().cast("array<string>"))))
+    paying = F.exists("current_statuses", lambda s: s.isin(*PAYING_STATUSES))
+    mismatch = (F.when((F.col("property_tk_current_sequence") == onboarding) & ~paying,
+                       "onboarding_without_paying_subscription")
+                .when((F.col("property_tk_current_sequence") == trial)
+                      & F.array_contains("current_statuses", "active"), "trial_sequence_but_paying"))
+    return rows.withColumn("mismatch", mismatch).where(F.col("mismatch").isNotNull()).select(
+        SEQUENCE_MISMATCH_COLUMNS)
+
+
 def sql_rule(spark: SparkSession, src: Tables, sql: str) -> DataFrame:
     """Run a user-written Spark SQL query as a rule; every returned row is a violation.
 
