@@ -8,8 +8,10 @@ a single checkpoint cover all of them.  Each micro-batch:
    batch id (rewritten whole on replay, so a replayed batch adds nothing);
 2. finds the email blocks the batch touches (see below);
 3. runs the catalog rules over the landed rows of those blocks only;
-4. publishes the previous store minus those blocks plus the new result as
-   store version ``batch_id``.
+4. appends the touched blocks and their new violations to the store's change
+   log under ``batch_id``; every few batches the whole store is compacted into
+   a base snapshot.  A batch holding a large share of all landed rows (an
+   initial load) is reconciled in full and written as a base snapshot.
 
 Every catalog violation lies within one email block: D1, D2, D4 and D5 join
 records on equal lower-cased emails, and D3 on equal domains, so all records
@@ -35,7 +37,7 @@ from pyspark.sql import types as T
 from concord.functions.text import email_block
 from concord.plans.reconcile import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, reconcile
 from concord.sources.catalog import SOURCE_TABLES, landing_schema
-from concord.streaming.snapshots import path_exists, read_latest, write_version
+from concord.streaming.snapshots import path_exists, version_path, versions, write_version
 from concord.streaming.state import file_stream
 
 
@@ -55,16 +57,19 @@ class ContinuousReconciler:
     """Keeps ``store_root`` equal to the catalog rules over all landed rows."""
 
     def __init__(self, spark: SparkSession, landings: Mapping[str, str], work_root: str,
-                 company_id: str = "demo", rule_ids=None, full_share: float | None = 0.2):
+                 company_id: str = "demo", rule_ids=None, full_share: float | None = 0.2,
+                 compact_every: int = 10):
         """``full_share``: a batch holding at least this share of all landed rows (an
         initial load or a backfill) is reconciled in full instead of by block;
-        ``None`` always reconciles by block."""
+        ``None`` always reconciles by block.  ``compact_every``: write a base
+        snapshot of the store after this many batches."""
         self.spark = spark
         self.landings = dict(landings)
         self.root = work_root.rstrip("/")
         self.company_id = company_id
         self.rule_ids = rule_ids
         self.full_share = full_share
+        self.compact_every = compact_every
 
     @property
     def store_root(self) -> str:
@@ -94,19 +99,20 @@ class ContinuousReconciler:
         if self._is_large(batch_id):
             full = reconcile(self.spark, {t: df.drop("batch_id") for t, df in landed.items()}, self.rule_ids,
                              self.company_id, with_block=True)
-            write_version(full, self.store_root, batch_id)
+            write_version(full, f"{self.store_root}/base", batch_id)
             return
         new = {t: df.where(F.col("batch_id") == batch_id) for t, df in landed.items()}
-        blocks = affected_blocks(new, landed)
-        blocks = self.spark.read.parquet(_stage(blocks, f"{self.root}/blocks/batch={batch_id}"))
-        scoped = {t: df.persist() for t, df in scope_sources(landed, blocks).items()}
+        _write_batch(affected_blocks(new, landed), f"{self.store_root}/touched", batch_id)
+        blocks = self.spark.read.parquet(f"{self.store_root}/touched").where(F.col("batch_id") == batch_id)
+        scoped = {t: df.persist() for t, df in scope_sources(landed, blocks.select("block")).items()}
         try:
             fresh = reconcile(self.spark, scoped, self.rule_ids, self.company_id, with_block=True)
-            kept = self._previous(batch_id).join(blocks, "block", "left_anti")
-            write_version(kept.unionByName(fresh), self.store_root, batch_id)
+            _write_batch(fresh, f"{self.store_root}/changes", batch_id)
         finally:
             for df in scoped.values():
                 df.unpersist()
+        if batch_id % self.compact_every == self.compact_every - 1:
+            write_version(self.store_at(batch_id, keep_block=True), f"{self.store_root}/base", batch_id)
 
     def _is_large(self, batch_id: int) -> bool:
         """Whether this batch holds at least ``full_share`` of all rows landed so far.
@@ -121,13 +127,6 @@ class ContinuousReconciler:
                   .collect()[0])
         return counts["all"] == 0 or counts["new"] >= self.full_share * counts["all"]
 
-    def _previous(self, batch_id: int) -> DataFrame:
-        from concord.streaming.snapshots import version_path, versions
-        earlier = [v for v in versions(self.spark, self.store_root) if v < batch_id]
-        if not earlier:
-            return self.spark.createDataFrame([], ENVELOPE_SCHEMA).withColumn("block", F.lit(None).cast("string"))
-        return self.spark.read.parquet(version_path(self.store_root, earlier[-1]))
-
     def run(self, checkpoint: str, max_files: int | None = 1) -> None:
         """Process every landed file not yet seen, then stop."""
         stream = merged_stream(self.spark, self.landings, max_files)
@@ -135,17 +134,48 @@ class ContinuousReconciler:
              .queryName("continuous_reconcile").trigger(availableNow=True).start())
         q.awaitTermination()
 
+    def store_at(self, upto: int | None = None, keep_block: bool = False) -> DataFrame:
+        """The violation store as of batch ``upto`` (default: the latest).
+
+        The newest base snapshot, minus the blocks touched after it, plus each
+        touched block's violations from the latest batch that touched it.
+        """
+        empty = self.spark.createDataFrame([], ENVELOPE_SCHEMA).withColumn("block", F.lit(None).cast("string"))
+        bases = [v for v in versions(self.spark, f"{self.store_root}/base") if upto is None or v <= upto]
+        base = (self.spark.read.parquet(version_path(f"{self.store_root}/base", bases[-1])) if bases else empty)
+        after = bases[-1] if bases else -1
+
+        def window(df):
+            df = df.where(F.col("batch_id") > after)
+            return df if upto is None else df.where(F.col("batch_id") <= upto)
+
+        out = base
+        if path_exists(self.spark, f"{self.store_root}/touched"):
+            latest = (window(self.spark.read.parquet(f"{self.store_root}/touched"))
+                      .groupBy("block").agg(F.max("batch_id").alias("batch_id")))
+            out = base.join(latest.select("block"), "block", "left_anti")
+            if path_exists(self.spark, f"{self.store_root}/changes"):
+                changes = window(self.spark.read.parquet(f"{self.store_root}/changes"))
+                out = out.unionByName(changes.join(latest, ["block", "batch_id"], "left_semi").drop("batch_id"))
+        out = out.select(*ENVELOPE_COLUMNS, "block")
+        return out if keep_block else out.drop("block")
+
+    def batches(self) -> list[int]:
+        """Batch ids processed so far (read from the landed partitions)."""
+        if not path_exists(self.spark, self.landed_root):
+            return []
+        rows = self.spark.read.parquet(self.landed_root).select("batch_id").distinct().collect()
+        return sorted(r[0] for r in rows)
+
     def store(self) -> DataFrame:
         """The current violation store."""
-        from concord.streaming.snapshots import versions
-        if not versions(self.spark, self.store_root):
-            return self.spark.createDataFrame([], ENVELOPE_SCHEMA)
-        return read_latest(self.spark, self.store_root).select(*ENVELOPE_COLUMNS)
+        return self.store_at()
 
 
-def _stage(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
+def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's rows to ``root`` partition ``batch_id``, replacing a replayed batch's rows."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(root))
 
 
 def _ids(df: DataFrame, column: str, alias: str = "_id") -> DataFrame:
