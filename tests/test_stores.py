@@ -69,3 +69,25 @@ def test_violation_store_keeps_newest_run(spark):
     assert got == {("c", "v1"): ("D1", 1), ("c", "v2"): ("D3", 2), ("d", "v1"): ("D1", 2)}
     ids = spark.createDataFrame([("v2",)], "violation_id string")
     assert [r.rule_id for r in store.lookup("c", ids).collect()] == ["D3"]
+
+
+def test_snapshot_load_skips_finished_tables_and_needs_keys(spark, sf_small):
+    import os
+
+    import pytest
+
+    from concord.sources.snapshot import MissingKeyColumn, load_snapshots, snapshot_path
+
+    out = tempfile.mkdtemp() + "/snap"
+    first = {r.table_name: tuple(r) for r in load_snapshots(spark, sf_small, out).collect()}
+    marker = os.path.join(snapshot_path(out, "billing_invoice"), "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    second = {r.table_name: tuple(r) for r in load_snapshots(spark, sf_small, out).collect()}
+    assert first == second and os.path.getmtime(marker) == stamp
+    assert first["billing_invoice"][3] == first["billing_invoice"][1] - first["billing_invoice"][2]
+
+    # A made-up landing without its key column.
+    bad = tempfile.mkdtemp()
+    spark.createDataFrame([("x",)], "name string").write.parquet(f"{bad}/crm_account.parquet")
+    with pytest.raises(MissingKeyColumn):
+        load_snapshots(spark, bad, tempfile.mkdtemp() + "/snap", ["crm_account"])
