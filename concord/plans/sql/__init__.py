@@ -8,6 +8,7 @@ from importlib import resources
 def reference_sql() -> dict[str, str]:
     """Every ``<name>.sql`` in this folder and the envelope queries, keyed by job name."""
     from concord.plans.sql.envelope import ENVELOPE_SQL
+    from concord.plans.sql.drift import SCHEMA_DRIFT_REPORT
     from concord.plans.sql.mappings import SUGGEST_MAPPINGS
 
     out = {}
@@ -16,4 +17,7 @@ def reference_sql() -> dict[str, str]:
             out[entry.name[:-4]] = entry.read_text()
     out.update(ENVELOPE_SQL)
     out["suggest_mappings"] = SUGGEST_MAPPINGS
+    out["schema_drift_report"] = SCHEMA_DRIFT_REPORT
+    # The default user-written rule is the churned-still-billed check.
+    out["sql_rule"] = out["churned_still_billed"]
     return out
