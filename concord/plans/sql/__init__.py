@@ -10,6 +10,7 @@ def reference_sql() -> dict[str, str]:
     from concord.plans.sql.envelope import ENVELOPE_SQL
     from concord.plans.sql.drift import SCHEMA_DRIFT_REPORT
     from concord.plans.sql.mappings import SUGGEST_MAPPINGS
+    from concord.plans.sql.onboarding import ONBOARDING_PROFILE_RUN
 
     out = {}
     for entry in resources.files(__name__).iterdir():
@@ -18,6 +19,7 @@ def reference_sql() -> dict[str, str]:
     out.update(ENVELOPE_SQL)
     out["suggest_mappings"] = SUGGEST_MAPPINGS
     out["schema_drift_report"] = SCHEMA_DRIFT_REPORT
+    out["onboarding_profile_run"] = ONBOARDING_PROFILE_RUN
     # The default user-written rule is the churned-still-billed check.
     out["sql_rule"] = out["churned_still_billed"]
     return out
