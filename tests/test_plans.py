@@ -82,3 +82,10 @@ def test_hot_email_key_is_split(spark, sf_small):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_rule_filters_reach_the_scan(spark, sf_small):
+    plan = rules.churned_still_billed(load_sources(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert "StringContains(description,status=Churned)" in plan
+    assert "StringContains(description,[seed:)" in plan
+    assert "EqualTo(is_current,true)" in plan
