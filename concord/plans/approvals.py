@@ -21,7 +21,7 @@ from concord.operators import audit as aud
 from concord.operators import corrections as fix
 from concord.plans.catalog import CATALOG, SUPPORTED_ACTIONS
 from concord.plans.reconcile import catalog_frame, draft_actions
-from concord.sources.stores import AuditLog
+from concord.sources.stores import AuditLog, reread
 
 OUTCOME_COLUMNS = ["violation_id", "action_idx", "outcome", "target_system", "action_type"]
 
@@ -81,9 +81,16 @@ def _param(name: str):
 
 
 def apply_approvals(spark: SparkSession, src: Mapping[str, DataFrame], envelope: DataFrame, requests: DataFrame,
-                    audit_log: AuditLog | None = None) -> ApplyResult:
-    """Validate, route and apply approval requests to the source snapshots."""
+                    audit_log: AuditLog | None = None, work_folder: str | None = None) -> ApplyResult:
+    """Validate, route and apply approval requests to the source snapshots.
+
+    With ``work_folder`` (a new folder), the resolved and routed requests are
+    written once there, so the outcomes, audit rows and snapshots that all
+    derive from them do not each redo the validation joins.
+    """
     resolved = resolve_approvals(spark, requests, envelope)
+    if work_folder is not None:
+        resolved = reread(spark, resolved, f"{work_folder}/resolved")
     routed = route_actions(spark, resolved, envelope)
     logged = audit_log.read() if audit_log is not None else None
     if logged is not None:
@@ -91,6 +98,8 @@ def apply_approvals(spark: SparkSession, src: Mapping[str, DataFrame], envelope:
         routed = routed.join(done, ["company_id", "violation_id", "action_idx"], "left")
     else:
         routed = routed.withColumn("_done", F.lit(None).cast("boolean"))
+    if work_folder is not None:
+        routed = reread(spark, routed, f"{work_folder}/routed")
     to_run = routed.where(F.col("_done").isNull())
 
     def wanted(system, action):
