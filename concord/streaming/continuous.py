@@ -131,7 +131,7 @@ class ContinuousReconciler:
         """Process every landed file not yet seen, then stop."""
         stream = merged_stream(self.spark, self.landings, max_files)
         q = (stream.writeStream.foreachBatch(self._batch).option("checkpointLocation", checkpoint)
-             .queryName("continuous_reconcile").trigger(availableNow=True).start())
+             .trigger(availableNow=True).start())
         q.awaitTermination()
 
     def store_at(self, upto: int | None = None, keep_block: bool = False) -> DataFrame:
