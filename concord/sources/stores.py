@@ -56,6 +56,16 @@ class ViolationStore:
         w = Window.partitionBy("company_id", "violation_id").orderBy(F.col("run_no").desc())
         return df.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")
 
+    def trend(self) -> DataFrame:
+        """Per company, run and rule: distinct violations stored and their money at stake."""
+        df = self.runs()
+        if df is None:
+            raise FileNotFoundError(self.path)
+        return (df.groupBy("company_id", "run_no", "rule_id")
+                .agg(F.count(F.lit(1)).cast("bigint").alias("violations"),
+                     F.count("impact_cents").cast("bigint").alias("priced"),
+                     F.sum("impact_cents").cast("bigint").alias("impact_cents")))
+
     def lookup(self, company_id: str, violation_ids: DataFrame) -> DataFrame:
         """Newest stored rows of the given ids (a DataFrame with ``violation_id``) for one company."""
         latest = self.latest().where(F.col("company_id") == company_id)
