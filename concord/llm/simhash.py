@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.tables import column, with_text_columns, written
+from concord.llm.tables import column, smallest_reached, with_text_columns, written
 from concord.operators.graph import connected_components
 from concord.session import run_folder
 
@@ -98,17 +98,9 @@ def _beyond(ones: np.ndarray, twos: np.ndarray, over: np.ndarray, radius: int) -
 def links_in_block(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Each value linked to a smaller one, with the smallest value that it reaches in the block."""
     values = np.unique(values)
-    query, near = np.nonzero(within_radius(values, values, radius))
-    label = np.arange(len(values))
-    while True:
-        best = label.copy()
-        np.minimum.at(best, query, label[near])
-        best = best[best]
-        if (best == label).all():
-            break
-        label = best
-    moved = label != np.arange(len(values))
-    return values[moved], values[label[moved]]
+    reached = smallest_reached(len(values), *np.nonzero(within_radius(values, values, radius)))
+    moved = reached != np.arange(len(values))
+    return values[moved], values[reached[moved]]
 
 
 def _compare_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
@@ -70,3 +71,16 @@ def with_text_columns(df: DataFrame, text: str, fields: pa.Schema,
                  *[pa.array(v, f.type) for v, f in zip(values, fields)]], [*kept, *fields.names])
 
     return df.select(*[column(c) for c in dict.fromkeys([*kept, text])]).mapInArrow(worked_out, schema)
+
+
+def smallest_reached(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` items, the smallest one that it reaches over the links from ``a`` to ``b`` and back."""
+    label = np.arange(count)
+    while True:
+        best = label.copy()
+        np.minimum.at(best, a, label[b])
+        np.minimum.at(best, b, label[a])
+        best = best[best]
+        if (best == label).all():
+            return label
+        label = best
