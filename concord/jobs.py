@@ -125,10 +125,9 @@ def monetary_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _materialized_envelope(spark: SparkSession, source_dir: str, job: str, rule_ids=None,
                            company_id: str = "demo") -> DataFrame:
-    """The envelope written once to this run's folder, invoice aggregates shared by the rules."""
-    folder = run_folder(spark, job)
-    src = rc.with_shared_facts(spark, _src(spark, source_dir), f"{folder}/facts")
-    return reread(spark, rc.reconcile(spark, src, rule_ids, company_id), f"{folder}/envelope")
+    """The envelope, written once to this run's folder."""
+    envelope = rc.reconcile(spark, _src(spark, source_dir), rule_ids, company_id)
+    return reread(spark, envelope, f"{run_folder(spark, job)}/envelope")
 
 
 def reconcile_all_rules(spark: SparkSession, source_dir: str, rule_ids=None, company_id: str = "demo") -> DataFrame:
@@ -197,8 +196,7 @@ def reconcile_report_run(spark: SparkSession, source_dir: str, n: int = 3) -> Da
     Parquet beside it, then returns the report as read back.
     """
     folder = run_folder(spark, "report")
-    src = rc.with_shared_facts(spark, _src(spark, source_dir), f"{folder}/facts")
-    env = reread(spark, rc.reconcile(spark, src), f"{folder}/envelope")
+    env = reread(spark, rc.reconcile(spark, _src(spark, source_dir)), f"{folder}/envelope")
     report = rc.nested_report(spark, env, n)
     report.coalesce(1).write.json(f"{folder}/report")
     rc.rule_summary(spark, env, n).write.parquet(f"{folder}/summary")

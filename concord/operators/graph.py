@@ -12,6 +12,8 @@ the lineage so a lost executor recomputes one round, not all of them.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +46,15 @@ def small_star(edges: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(centre))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, work_folder: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, work_folder: str) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the smallest node.
 
-    ``edges`` has string columns ``a`` and ``b``.
+    ``edges`` has columns ``a`` and ``b`` of one type.
     """
     current = _canonical(edges)
     current.write.parquet(f"{work_folder}/round-0")
     current = spark.read.parquet(f"{work_folder}/round-0")
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         nxt = small_star(large_star(current))
         path = f"{work_folder}/round-{i}"
         nxt.write.parquet(path)
@@ -66,7 +67,5 @@ def connected_components(spark: SparkSession, edges: DataFrame, work_folder: str
         current = nxt
         if same:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     d = _both_ways(current)
     return d.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("component"))

@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A vocabulary larger than this is joined with a shuffle instead of broadcast.
-BROADCAST_LIMIT_ROWS = 100_000
-
 # Exact form of a CRM contact description that carries a lifecycle label:
-# "[seed:<marker>] status=<label>", the label running to the end.
-_CONTACT_STATUS = r"^\[seed:[^\]]*\] status=(.+)\z"
+# "[seed:<marker>] status=<label>", the label running to the end, over line breaks too.
+_CONTACT_STATUS = r"(?s)^\[seed:[^\]]*\] status=(.+)\z"
 
 
 def status_aliases(vocabulary: DataFrame, kind: str = "status") -> DataFrame:
@@ -19,16 +16,10 @@ def status_aliases(vocabulary: DataFrame, kind: str = "status") -> DataFrame:
             .dropDuplicates(["alias"]))
 
 
-def _sized(aliases: DataFrame) -> DataFrame:
-    """Broadcast the alias table only when its row count is under the limit."""
-    n = aliases.count()
-    return F.broadcast(aliases) if n <= BROADCAST_LIMIT_ROWS else aliases
-
-
 def canonicalize(df: DataFrame, column: str, vocabulary: DataFrame, out: str = "canonical_status",
                  kind: str = "status") -> DataFrame:
     """Add ``out``: the canonical label of ``column`` (exact alias match); unknown labels pass through."""
-    aliases = _sized(status_aliases(vocabulary, kind)).withColumnRenamed("canonical", "_canon")
+    aliases = status_aliases(vocabulary, kind).withColumnRenamed("canonical", "_canon")
     joined = df.join(aliases, df[column] == aliases["alias"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_canon"), F.col(column))).drop("alias", "_canon")
 

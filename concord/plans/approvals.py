@@ -6,7 +6,8 @@ rule's templates) are reported and not audited.  Accepted ones are routed by
 ``(target_system, action_type)``; supported actions are applied to table
 snapshots, unsupported ones fail.  Every executed or unsupported attempt gets
 one audit row whose id and time come from the request, so replaying a batch
-is harmless.  Actions that already succeeded are not run again.
+is harmless.  Actions that already succeeded are not run again, and an action
+requested several times in one batch runs once, for the first request.
 """
 
 from __future__ import annotations
@@ -14,16 +15,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concord.operators import audit as aud
 from concord.operators import corrections as fix
 from concord.plans.catalog import CATALOG, SUPPORTED_ACTIONS
-from concord.plans.reconcile import catalog_frame, draft_actions
+from concord.plans.reconcile import catalog_frame
 from concord.sources.stores import AuditLog, reread
 
-OUTCOME_COLUMNS = ["violation_id", "action_idx", "outcome", "target_system", "action_type"]
+VIOLATION = ["company_id", "violation_id"]
+ACTION = [*VIOLATION, "action_idx"]
 
 
 def executor_registry(spark: SparkSession, supported=SUPPORTED_ACTIONS) -> DataFrame:
@@ -35,13 +37,13 @@ def executor_registry(spark: SparkSession, supported=SUPPORTED_ACTIONS) -> DataF
 def resolve_approvals(spark: SparkSession, requests: DataFrame, violations: DataFrame, catalog=CATALOG) -> DataFrame:
     """Match requests to known violations and templates.
 
-    ``resolution`` is 'unknown_violation' when the id is not among
-    ``violations``, else 'bad_index' when the index is negative or not below
+    ``resolution`` is 'unknown_violation' when the request's company has no
+    such id among ``violations``, else 'bad_index' when the index is negative or not below
     the rule's template count, else 'ok'.
     """
-    known = violations.select("violation_id", "rule_id").dropDuplicates(["violation_id"])
+    known = violations.select(*VIOLATION, "rule_id").dropDuplicates(VIOLATION)
     counts = F.broadcast(catalog_frame(spark, catalog).select("rule_id", "action_count"))
-    joined = requests.join(known, "violation_id", "left").join(counts, "rule_id", "left")
+    joined = requests.join(known, VIOLATION, "left").join(counts, "rule_id", "left")
     resolution = (F.when(F.col("rule_id").isNull(), "unknown_violation")
                   .when((F.col("action_idx") < 0) | (F.col("action_idx") >= F.col("action_count")), "bad_index")
                   .otherwise("ok"))
@@ -50,9 +52,9 @@ def resolve_approvals(spark: SparkSession, requests: DataFrame, violations: Data
 
 def route_actions(spark: SparkSession, resolved: DataFrame, envelope: DataFrame) -> DataFrame:
     """Accepted requests with their drafted action and whether an executor exists."""
-    drafted = draft_actions(envelope).select("violation_id", "action_idx", "target_system", "action_type",
-                                             "parameters_json")
-    ok = resolved.where(F.col("resolution") == "ok").join(drafted, ["violation_id", "action_idx"])
+    drafted = (envelope.dropDuplicates(VIOLATION).select(*VIOLATION, F.explode("actions").alias("a"))
+               .select(*VIOLATION, "a.action_idx", "a.target_system", "a.action_type", "a.parameters_json"))
+    ok = resolved.where(F.col("resolution") == "ok").join(drafted, ACTION)
     registry = F.broadcast(executor_registry(spark))
     return (ok.join(registry, ["target_system", "action_type"], "left")
             .withColumn("supported", F.coalesce(F.col("supported"), F.lit(False))))
@@ -95,12 +97,13 @@ def apply_approvals(spark: SparkSession, src: Mapping[str, DataFrame], envelope:
     logged = audit_log.read() if audit_log is not None else None
     if logged is not None:
         done = aud.succeeded_actions(logged).withColumn("_done", F.lit(True))
-        routed = routed.join(done, ["company_id", "violation_id", "action_idx"], "left")
+        routed = routed.join(done, ACTION, "left")
     else:
         routed = routed.withColumn("_done", F.lit(None).cast("boolean"))
     if work_folder is not None:
         routed = reread(spark, routed, f"{work_folder}/routed")
-    to_run = routed.where(F.col("_done").isNull())
+    first = F.row_number().over(Window.partitionBy(*ACTION).orderBy("requested_at", "request_id"))
+    to_run = routed.where(F.col("_done").isNull()).withColumn("_turn", first).where("_turn = 1").drop("_turn")
 
     def wanted(system, action):
         return to_run.where((F.col("target_system") == system) & (F.col("action_type") == action))
@@ -125,9 +128,9 @@ def apply_approvals(spark: SparkSession, src: Mapping[str, DataFrame], envelope:
         F.col("request_id").alias("id"), "company_id", "rule_id", "violation_id", "action_idx", "target_system",
         "action_type", "parameters_json", "status", "external_id", "message", "error",
         F.col("requested_at").alias("executed_at"))
-    executed = attempts.select("id", F.col("status").alias("_status"))
+    executed = attempts.select(*ACTION, F.col("status").alias("_status"))
     outcomes = (resolved.join(routed.select("request_id", "target_system", "action_type", "_done"), "request_id", "left")
-                .join(executed, resolved["request_id"] == executed["id"], "left")
+                .join(executed, ACTION, "left")
                 .select("violation_id", "action_idx",
                         F.when(F.col("resolution") != "ok", F.col("resolution"))
                         .when(F.col("_done"), F.lit("succeeded"))

@@ -40,25 +40,6 @@ ENVELOPE_SCHEMA = T.StructType([
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
 
-def with_shared_facts(spark: SparkSession, src: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """The sources plus the invoice aggregates the rules share, each written once to ``folder``.
-
-    Several rules need the newest invoice per subscription or paid invoices
-    per customer; computing them once and reading them back means the
-    invoice table is scanned twice in total instead of once per rule.
-    """
-    from concord.operators.relational import invoice_facts_per_subscription, paid_invoices_per_customer
-    from concord.plans.rules import CUSTOMER_PAID, SUBSCRIPTION_FACTS
-
-    tables = {name: src[name] for name in src}
-    for name, df in ((SUBSCRIPTION_FACTS, invoice_facts_per_subscription(src["billing_invoice"], with_count=False)),
-                     (CUSTOMER_PAID, paid_invoices_per_customer(src["billing_invoice"]))):
-        path = f"{folder}/{name}"
-        df.write.parquet(path)
-        tables[name] = spark.read.parquet(path)
-    return tables
-
-
 def fingerprinted(rule: Rule, src: Mapping[str, DataFrame]) -> DataFrame:
     """A rule's rows with ``rule_id``, ``evidence_json`` and ``violation_id`` added."""
     return with_fingerprint(rule.build(src), rule.id, list(rule.columns))

@@ -44,22 +44,21 @@ LIVE_STATUSES = ("active", "trialing", "past_due")
 ONBOARDING_SEQUENCES = ("Paying Customer Onboarding", "Engaged Trial")
 
 
-# Names under which a job may pass precomputed invoice aggregates, so that the
-# largest table is scanned once for all rules instead of once per rule.
-SUBSCRIPTION_FACTS = "invoice_facts_per_subscription"
-CUSTOMER_PAID = "paid_invoices_per_customer"
+def subscription_facts(src: Tables, subscriptions: DataFrame) -> DataFrame:
+    """Newest and newest paid invoice of each id in ``stripe_subscription_id`` of ``subscriptions``.
 
-
-def subscription_facts(src: Tables) -> DataFrame:
-    """Newest, newest paid and count of invoices per subscription (shared if precomputed)."""
-    shared = src.get(SUBSCRIPTION_FACTS)
-    return shared if shared is not None else invoice_facts_per_subscription(src["billing_invoice"])
+    Other invoices are left out before anything is grouped, so the work
+    follows the subscriptions in question, not the largest table.
+    """
+    wanted = subscriptions.select(F.col("stripe_subscription_id").alias("subscription_id"))
+    invoices = src["billing_invoice"].join(wanted, "subscription_id", "left_semi")
+    return invoice_facts_per_subscription(invoices, with_count=False)
 
 
-def customer_paid(src: Tables) -> DataFrame:
-    """Paid invoice count and total per customer id (shared if precomputed)."""
-    shared = src.get(CUSTOMER_PAID)
-    return shared if shared is not None else paid_invoices_per_customer(src["billing_invoice"])
+def customer_paid(src: Tables, customers: DataFrame) -> DataFrame:
+    """Paid invoice count and total of each id in ``stripe_customer_id`` of ``customers``."""
+    wanted = customers.select(F.col("stripe_customer_id").alias("customer_id"))
+    return paid_invoices_per_customer(src["billing_invoice"].join(wanted, "customer_id", "left_semi"))
 
 
 def _customers(src: Tables) -> DataFrame:
@@ -93,15 +92,14 @@ def churned_still_billed(src: Tables, account_tag: str | None = "[seed:",
                 .where(F.col("description").contains(status_marker))
                 .select(F.col("account_id").alias("salesforce_account_id"),
                         F.col("email").alias("contact_email"), "_ek"))
-    latest = subscription_facts(src).select(
+    billed = (contacts.join(accounts, "salesforce_account_id")
+              .join(_customers(src), "_ek")
+              .join(_current_subscriptions(src, live_statuses), "stripe_customer_id"))
+    latest = subscription_facts(src, billed).select(
         F.col("subscription_id").alias("stripe_subscription_id"),
         F.col("latest.total").alias("recent_invoice_total_cents"),
         F.col("latest.created").alias("recent_invoice_created_at"))
-    rows = (contacts.join(accounts, "salesforce_account_id")
-            .join(_customers(src), "_ek")
-            .join(_current_subscriptions(src, live_statuses), "stripe_customer_id")
-            .join(latest, "stripe_subscription_id", "left"))
-    return rows.select(CHURNED_COLUMNS)
+    return billed.join(latest, "stripe_subscription_id", "left").select(CHURNED_COLUMNS)
 
 
 def trial_but_paid(src: Tables, status_marker: str = "status=Trial", status: str = "active") -> DataFrame:
@@ -114,16 +112,15 @@ def trial_but_paid(src: Tables, status_marker: str = "status=Trial", status: str
                 .where(F.col("description").contains(status_marker))
                 .select(F.col("email").alias("contact_email"), F.col("description").alias("sf_status_note"),
                         F.col("id").alias("salesforce_contact_id"), "_ek"))
-    paid = (subscription_facts(src)
+    billed = (contacts.join(_customers(src), "_ek")
+              .join(_current_subscriptions(src, [status]), "stripe_customer_id"))
+    paid = (subscription_facts(src, billed)
             .where(F.col("latest_paid").isNotNull())
             .select(F.col("subscription_id").alias("stripe_subscription_id"),
                     F.col("latest_paid.total").alias("last_paid_invoice_total_cents"),
                     F.col("latest_paid.id").alias("last_paid_invoice_id"),
                     F.col("latest_paid.created").alias("last_paid_invoice_created_at")))
-    rows = (contacts.join(_customers(src), "_ek")
-            .join(_current_subscriptions(src, [status]), "stripe_customer_id")
-            .join(paid, "stripe_subscription_id"))
-    return rows.select(TRIAL_PAID_COLUMNS)
+    return billed.join(paid, "stripe_subscription_id").select(TRIAL_PAID_COLUMNS)
 
 
 def _match_keys_crm(contacts: DataFrame) -> DataFrame:
@@ -181,9 +178,9 @@ def orphan_by_marker_priced(src: Tables, marker: str = "D005") -> DataFrame:
                 .dropDuplicates())
     customers = with_email_key(src["billing_customer"], "email").select(
         "email", F.col("id").alias("stripe_customer_id"), "_ek")
-    paid = customer_paid(src).withColumnRenamed("customer_id", "stripe_customer_id")
-    rows = (customers.join(contacts, "_ek")
-            .join(paid, "stripe_customer_id", "left")
+    marked = customers.join(contacts, "_ek")
+    paid = customer_paid(src, marked).withColumnRenamed("customer_id", "stripe_customer_id")
+    rows = (marked.join(paid, "stripe_customer_id", "left")
             .fillna(0, subset=["paid_invoice_count", "paid_total_cents"]))
     return rows.select(*MARKER_COLUMNS, "paid_total_cents")
 
@@ -201,7 +198,8 @@ def orphan_by_absence(src: Tables, email_like: str = "%.example.com") -> DataFra
     customers = src["billing_customer"].where(F.col("email").like(email_like))
     crm_keys = src["crm_contact"].where(F.col("email").isNotNull()).select(email_key(F.col("email")).alias("_ck"))
     orphans = customers.join(crm_keys, email_key(customers["email"]) == crm_keys["_ck"], "left_anti")
-    paid = customer_paid(src).select("customer_id", "paid_invoice_count")
+    paid = customer_paid(src, orphans.select(F.col("id").alias("stripe_customer_id"))).select(
+        "customer_id", "paid_invoice_count")
     rows = (orphans.join(paid, orphans["id"] == paid["customer_id"], "left")
             .fillna(0, subset=["paid_invoice_count"]))
     return rows.select("email", F.col("id").alias("stripe_customer_id"),
@@ -217,13 +215,13 @@ def trial_with_active_subscription(src: Tables, status_marker: str = "status=Tri
     contacts = (with_email_key(src["crm_contact"], "email")
                 .where(F.col("description").contains(status_marker))
                 .select(F.col("email").alias("contact_email"), F.col("description").alias("sf_status_note"), "_ek"))
-    invoices = (src["billing_invoice"].where(F.col("subscription_id").isNotNull())
+    active = (contacts.join(_customers(src), "_ek")
+              .join(_current_subscriptions(src, [status]), "stripe_customer_id"))
+    wanted = active.select(F.col("stripe_subscription_id").alias("subscription_id"))
+    invoices = (src["billing_invoice"].join(wanted, "subscription_id", "left_semi")
                 .groupBy("subscription_id", "id").agg(F.max("total").alias("last_stripe_invoice_total"))
                 .select(F.col("subscription_id").alias("stripe_subscription_id"), "last_stripe_invoice_total"))
-    rows = (contacts.join(_customers(src), "_ek")
-            .join(_current_subscriptions(src, [status]), "stripe_customer_id")
-            .join(invoices, "stripe_subscription_id", "left"))
-    return rows.select(LOOSE_TRIAL_COLUMNS)
+    return active.join(invoices, "stripe_subscription_id", "left").select(LOOSE_TRIAL_COLUMNS)
 
 
 def orphan_alias_aware(src: Tables, email_like: str = "%.example.com") -> DataFrame:

@@ -12,14 +12,10 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from concord.plans.reconcile import ENVELOPE_SCHEMA
+from concord.streaming.snapshots import path_exists
 
 
 class ViolationStore:
@@ -31,6 +27,8 @@ class ViolationStore:
     """
 
     COLUMNS = ["violation_id", "rule_id", "severity", "evidence_json", "impact_cents", "actions"]
+    # Stated, as Spark would read the company folders 0042 and 42 as one number.
+    SCHEMA = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("run_no", T.LongType())])
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -46,13 +44,18 @@ class ViolationStore:
         return run_no
 
     def runs(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.path)
+        """Every stored row; None if nothing has been stored."""
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path) if path_exists(self.spark, self.path) else None
 
     def latest(self) -> DataFrame:
         """One row per (company_id, violation_id): the newest run's row."""
         df = self.runs()
         if df is None:
             raise FileNotFoundError(self.path)
+        return self._newest(df)
+
+    @staticmethod
+    def _newest(df: DataFrame) -> DataFrame:
         w = Window.partitionBy("company_id", "violation_id").orderBy(F.col("run_no").desc())
         return df.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")
 
@@ -68,8 +71,11 @@ class ViolationStore:
 
     def lookup(self, company_id: str, violation_ids: DataFrame) -> DataFrame:
         """Newest stored rows of the given ids (a DataFrame with ``violation_id``) for one company."""
-        latest = self.latest().where(F.col("company_id") == company_id)
-        return latest.join(violation_ids.select("violation_id").distinct(), "violation_id", "left_semi")
+        df = self.runs()
+        if df is None:
+            raise FileNotFoundError(self.path)
+        own = df.where(F.col("company_id") == company_id)
+        return self._newest(own.join(violation_ids.select("violation_id"), "violation_id", "left_semi"))
 
 
 class AuditLog:
@@ -85,28 +91,21 @@ class AuditLog:
         self.path = path.rstrip("/")
 
     def read(self) -> DataFrame | None:
-        df = _read_or_none(self.spark, self.path)
-        return None if df is None else df.drop("batch")
-
-    # A batch with at most this many attempt ids is broadcast when matched against the log.
-    BROADCAST_LIMIT_IDS = 1_000_000
+        """Every logged attempt; None if there is no log yet. A log that cannot be read is an error."""
+        return self.spark.read.parquet(self.path).drop("batch") if path_exists(self.spark, self.path) else None
 
     def append(self, attempts: DataFrame, batch: str) -> str:
         """Append attempts whose ids are not logged yet; returns the batch folder.
 
-        The log is only scanned, never shuffled: its ids are filtered against
-        the batch's ids (broadcast when the batch is small enough), and the
-        few that match are removed from the batch.  The log's file list is
+        The log's ids are filtered against the batch's ids, and the few that
+        match are removed from the batch.  The log's file list is
         fixed when the plan is built, so the rows written here are never read
         back by the same append.
         """
         new = attempts.dropDuplicates(["id"])
         logged = self.read()
         if logged is not None:
-            batch_ids = new.select("id")
-            if batch_ids.count() <= self.BROADCAST_LIMIT_IDS:
-                batch_ids = F.broadcast(batch_ids)
-            seen = logged.select("id").join(batch_ids, "id", "left_semi").distinct()
+            seen = logged.select("id").join(new.select("id"), "id", "left_semi").distinct()
             new = new.join(seen, "id", "left_anti")
         staged = f"{self.path}/batch={batch}"
         new.select(*attempts.columns).write.mode("append").parquet(staged)

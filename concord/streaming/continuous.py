@@ -10,8 +10,12 @@ a single checkpoint cover all of them.  Each micro-batch:
 3. runs the catalog rules over the landed rows of those blocks only;
 4. appends the touched blocks and their new violations to the store's change
    log under ``batch_id``; every few batches the whole store is compacted into
-   a base snapshot.  A batch holding a large share of all landed rows (an
-   initial load) is reconciled in full and written as a base snapshot.
+   a base snapshot;
+5. marks the batch as committed.  Readers see committed batches only, so they
+   never meet one that is half written, and a stop between steps loses nothing.
+
+``initial_load`` takes everything landed as one batch, reconciles it in full
+and writes it as a base snapshot; it saves a first load the search for blocks.
 
 Every catalog violation lies within one email block: D1, D2, D4 and D5 join
 records on equal lower-cased emails, and D3 on equal domains, so all records
@@ -35,12 +39,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from concord.functions.text import email_block
-from concord.plans.reconcile import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, reconcile
+from concord.plans.reconcile import ENVELOPE_SCHEMA, reconcile
 from concord.sources.catalog import SOURCE_TABLES, landing_schema
 from concord.streaming.snapshots import path_exists, version_path, versions, write_version
 from concord.streaming.state import file_stream
 
 
+_BATCH = T.StructField("batch_id", T.LongType())
+TOUCHED = T.StructType([T.StructField("block", T.StringType()), _BATCH])
+STORED = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("block", T.StringType())])
+CHANGES = T.StructType([*STORED.fields, _BATCH])
+
+
 def merged_stream(spark: SparkSession, landings: Mapping[str, str], max_files: int | None = 1) -> DataFrame:
     """One stream of ``(table_name, <table>: struct)`` rows over all landings."""
     parts = []
@@ -57,18 +67,14 @@ class ContinuousReconciler:
     """Keeps ``store_root`` equal to the catalog rules over all landed rows."""
 
     def __init__(self, spark: SparkSession, landings: Mapping[str, str], work_root: str,
-                 company_id: str = "demo", rule_ids=None, full_share: float | None = 0.2,
-                 compact_every: int = 10):
-        """``full_share``: a batch holding at least this share of all landed rows (an
-        initial load or a backfill) is reconciled in full instead of by block;
-        ``None`` always reconciles by block.  ``compact_every``: write a base
-        snapshot of the store after this many batches."""
+                 company_id: str = "demo", rule_ids=None, compact_every: int = 10):
+        """``compact_every``: write a base snapshot of the store after this many batches."""
         self.spark = spark
         self.landings = dict(landings)
         self.root = work_root.rstrip("/")
         self.company_id = company_id
         self.rule_ids = rule_ids
-        self.full_share = full_share
+        self.in_full = False
         self.compact_every = compact_every
 
     @property
@@ -89,21 +95,31 @@ class ContinuousReconciler:
         rows = self.spark.read.schema(merged).parquet(self.landed_root).where(F.col("table_name") == table)
         return rows.select(f"{table}.*", "batch_id")
 
+    def _committed(self) -> int:
+        """The newest committed batch; -1 if there is none."""
+        return max(versions(self.spark, f"{self.store_root}/committed"), default=-1)
+
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self._committed():
+            return  # replayed after a stop that came once the store was complete
+        self._reconcile_batch(batch, batch_id)
+        write_version(self.spark.range(1), f"{self.store_root}/committed", batch_id)
+
+    def _reconcile_batch(self, batch: DataFrame, batch_id: int) -> None:
         # One write per batch: every table's rows land in partition (table_name, batch_id),
         # rewritten whole if the batch is replayed.
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "batch_id")
          .parquet(self.landed_root))
         landed = {t: self.landed(t).where(F.col("batch_id") <= batch_id) for t in SOURCE_TABLES}
-        if self._is_large(batch_id):
+        if self.in_full:
             full = reconcile(self.spark, {t: df.drop("batch_id") for t, df in landed.items()}, self.rule_ids,
                              self.company_id, with_block=True)
             write_version(full, f"{self.store_root}/base", batch_id)
             return
         new = {t: df.where(F.col("batch_id") == batch_id) for t, df in landed.items()}
         _write_batch(affected_blocks(new, landed), f"{self.store_root}/touched", batch_id)
-        blocks = self.spark.read.parquet(f"{self.store_root}/touched").where(F.col("batch_id") == batch_id)
+        blocks = self._logged("touched", TOUCHED).where(F.col("batch_id") == batch_id)
         scoped = {t: df.persist() for t, df in scope_sources(landed, blocks.select("block")).items()}
         try:
             fresh = reconcile(self.spark, scoped, self.rule_ids, self.company_id, with_block=True)
@@ -112,20 +128,22 @@ class ContinuousReconciler:
             for df in scoped.values():
                 df.unpersist()
         if batch_id % self.compact_every == self.compact_every - 1:
-            write_version(self.store_at(batch_id, keep_block=True), f"{self.store_root}/base", batch_id)
+            write_version(self._store_after(batch_id), f"{self.store_root}/base", batch_id)
 
-    def _is_large(self, batch_id: int) -> bool:
-        """Whether this batch holds at least ``full_share`` of all rows landed so far.
+    def _logged(self, name: str, schema: T.StructType) -> DataFrame:
+        """One of the store's logs; empty if no batch has written to it."""
+        path = f"{self.store_root}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
-        Only the partition column is read, so the counts come from file metadata.
-        """
-        if self.full_share is None:
-            return False
-        counts = (self.spark.read.parquet(self.landed_root).select("batch_id")
-                  .where(F.col("batch_id") <= batch_id)
-                  .agg(F.count(F.lit(1)).alias("all"), F.count(F.when(F.col("batch_id") == batch_id, 1)).alias("new"))
-                  .collect()[0])
-        return counts["all"] == 0 or counts["new"] >= self.full_share * counts["all"]
+    def initial_load(self, checkpoint: str) -> None:
+        """Process everything landed and not yet seen as one batch, reconciled in full."""
+        self.in_full = True
+        try:
+            self.run(checkpoint, max_files=None)
+        finally:
+            self.in_full = False
 
     def run(self, checkpoint: str, max_files: int | None = 1) -> None:
         """Process every landed file not yet seen, then stop."""
@@ -134,31 +152,21 @@ class ContinuousReconciler:
              .trigger(availableNow=True).start())
         q.awaitTermination()
 
-    def store_at(self, upto: int | None = None, keep_block: bool = False) -> DataFrame:
-        """The violation store as of batch ``upto`` (default: the latest).
-
-        The newest base snapshot, minus the blocks touched after it, plus each
-        touched block's violations from the latest batch that touched it.
-        """
-        empty = self.spark.createDataFrame([], ENVELOPE_SCHEMA).withColumn("block", F.lit(None).cast("string"))
-        bases = [v for v in versions(self.spark, f"{self.store_root}/base") if upto is None or v <= upto]
-        base = (self.spark.read.parquet(version_path(f"{self.store_root}/base", bases[-1])) if bases else empty)
-        after = bases[-1] if bases else -1
-
-        def window(df):
-            df = df.where(F.col("batch_id") > after)
-            return df if upto is None else df.where(F.col("batch_id") <= upto)
-
-        out = base
-        if path_exists(self.spark, f"{self.store_root}/touched"):
-            latest = (window(self.spark.read.parquet(f"{self.store_root}/touched"))
-                      .groupBy("block").agg(F.max("batch_id").alias("batch_id")))
-            out = base.join(latest.select("block"), "block", "left_anti")
-            if path_exists(self.spark, f"{self.store_root}/changes"):
-                changes = window(self.spark.read.parquet(f"{self.store_root}/changes"))
-                out = out.unionByName(changes.join(latest, ["block", "batch_id"], "left_semi").drop("batch_id"))
-        out = out.select(*ENVELOPE_COLUMNS, "block")
-        return out if keep_block else out.drop("block")
+    def store_at(self, upto: int | None = None) -> DataFrame:
+        """The violation store as of committed batch ``upto`` (default: the latest)."""
+        last = self._committed()
+        return self._store_after(last if upto is None else min(upto, last)).drop("block")
+
+    def _store_after(self, batch_id: int) -> DataFrame:
+        """The newest base snapshot, minus the blocks touched after it, plus each touched
+        block's violations from the latest batch that touched it; with their ``block``."""
+        bases = [v for v in versions(self.spark, f"{self.store_root}/base") if v <= batch_id]
+        base = (self.spark.read.schema(STORED).parquet(version_path(f"{self.store_root}/base", bases[-1])) if bases
+                else self.spark.createDataFrame([], STORED))
+        since = F.col("batch_id").between(bases[-1] + 1 if bases else 0, batch_id)
+        latest = self._logged("touched", TOUCHED).where(since).groupBy("block").agg(F.max("batch_id").alias("batch_id"))
+        changed = self._logged("changes", CHANGES).where(since).join(latest, ["block", "batch_id"], "left_semi")
+        return base.join(latest, "block", "left_anti").select(*STORED.names).unionByName(changed.select(*STORED.names))
 
     def batches(self) -> list[int]:
         """Batch ids processed so far (read from the landed partitions)."""
