@@ -36,8 +36,8 @@ _SHAPES_HELD = 20_000
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(script|style|template|noscript|textarea|title|iframe|svg|select|object)\b.*?(?:</\1\s*>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
-    |</?[a-z!?][^>]*>""", re.S | re.I | re.X)
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>(?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>
+    |</?[a-z!?][^<>]*+>""", re.S | re.I | re.X)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 

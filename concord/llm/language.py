@@ -86,6 +86,8 @@ def count_contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
     """The model of each language from its counted runs."""
     languages = sorted(counts)
+    if not languages:
+        return Model([], np.zeros(256, np.int64), 1, np.zeros(1, np.int64), np.zeros((1, 0), np.float32))
     runs = np.concatenate([np.zeros(0, np.int64), *[counts[n][0] for n in languages]])
     seen = np.unique(np.concatenate([runs >> 8 * k & 255 for k in range(ORDER + 1)]))
     # Symbol 0 stands for every byte that no training text has.
