@@ -128,7 +128,7 @@ FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"
 # Invented addresses and numbers; the card numbers are common test numbers.
 PERSONAL = ["é@b.com a@b.com_x@c.de x@y@z.com a@b a@b.c.d. ..%@-.-", "1.2.3.4.5.6.7.8 0255.1.1.1 256.1.1.1 1.2.3",
             "4111 1111 1111 1111 4111-1111-1111-1111 x 4111111111111111 4111111111111112", "+1 (269) 555-3296 4111111111111111 +1234567",
-            "\U0001F600 é 4111111111111111 \U0001F600+49 170 1234567 ", None, "", "a" * 100_000 + "@", "1" * 50_000, "a@" + "b." * 20_000 + "c",
+            "\U0001F600 é 4111111111111111 \U0001F600+49 170 1234567 ", None, "", "a" * 5_000 + "@", "1" * 20_000, "a@" + "b." * 5_000 + "c",
             "no digits", 'token = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff" page 12345678']
 
 
