@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concord.plans.reconcile import ENVELOPE_SCHEMA
+from concord.session import run_folder
+from concord.sources.stores import ViolationStore
 from concord.operators import profiling as prof
 from concord.plans import approvals as appr
 from concord.plans import reconcile as rc
@@ -67,3 +70,19 @@ def test_resolution_order_unknown_before_bad_index(spark):
     got = {r.request_id: (r.resolution, r.rule_id) for r in appr.resolve_approvals(spark, reqs, env).collect()}
     assert got == {"r1": ("bad_index", "D2"), "r2": ("ok", "D2"), "r3": ("bad_index", "D2"),
                    "r4": ("unknown_violation", None)}
+
+
+def test_company_codes_stay_apart_and_another_companys_request_is_unknown(spark):
+    # Made-up violations of two companies whose codes are equal as numbers.
+    actions = [(0, "stripe", "cancel_subscription", "{}", "d")]
+    env = spark.createDataFrame([("0042", "D1", "critical", "v1", "{}", 1, actions), ("42", "D1", "critical", "v2", "{}", 2, actions)],
+                                ENVELOPE_SCHEMA)
+    store = ViolationStore(spark, run_folder(spark, "store"))
+    store.write_run(env, 1)
+    assert {(r.company_id, r.violation_id) for r in store.latest().collect()} == {("0042", "v1"), ("42", "v2")}
+    asked = spark.createDataFrame([("v1",), ("v1",), ("v2",), ("none",)], "violation_id string")
+    assert [(r.violation_id, r.run_no) for r in store.lookup("0042", asked).collect()] == [("v1", 1)]
+    reqs = spark.createDataFrame([("a", "0042", "v1", 0), ("b", "42", "v1", 0)],
+                                 "request_id string, company_id string, violation_id string, action_idx int")
+    got = {r.request_id: r.resolution for r in appr.resolve_approvals(spark, reqs, env).collect()}
+    assert got == {"a": "ok", "b": "unknown_violation"}
