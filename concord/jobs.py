@@ -8,20 +8,24 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.operators import audit as aud
 from concord.operators import vocabulary as vocab
+from concord.plans import company_rules as own
 from concord.plans import entities as ent
 from concord.plans import inference as inf
 from concord.plans import profiles as pf
 from concord.plans import reconcile as rc
-from concord.plans import rules
+from concord.plans import rules, timelines
+from concord.plans.catalog import CATALOG, Rule
 from concord.plans.specs import fold_submissions
 from concord.sources.snapshot import load_snapshots
 from concord.session import checkpoint_root, configure, run_folder
-from concord.sources.catalog import SOURCE_TABLES, load_sources, load_table
+from concord.sources.catalog import SOURCE_TABLES, landed_parts, load_sources, load_table
 from concord.sources.stores import ViolationStore, reread
 
 
@@ -82,33 +86,24 @@ def sequence_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules.sequence_status_mismatch(_src(spark, source_dir))
 
 
-# Example of a user-written rule: the churned-still-billed check in Spark SQL.
-CHURNED_STILL_BILLED_SPARK_SQL = """
-WITH latest AS (
-  SELECT subscription_id,
-         max_by(struct(total, created), struct(created IS NOT NULL, created, id)) AS inv
-  FROM billing_invoice
-  WHERE subscription_id IS NOT NULL
-  GROUP BY subscription_id
-)
-SELECT a.name AS account_name, c.email AS contact_email, s.status AS stripe_subscription_status,
-       s.id AS stripe_subscription_id, cu.id AS stripe_customer_id, a.id AS salesforce_account_id,
-       s.billing AS stripe_billing_mode, l.inv.total AS recent_invoice_total_cents,
-       l.inv.created AS recent_invoice_created_at
-FROM crm_contact c
-JOIN crm_account a ON c.account_id = a.id
-JOIN billing_customer cu ON lower(c.email) = lower(cu.email)
-JOIN billing_subscription_history s ON s.customer_id = cu.id
-LEFT JOIN latest l ON l.subscription_id = s.id
-WHERE a.description LIKE '%[seed:%' AND c.description LIKE '%status=Churned%'
-  AND s.is_current AND s.status IN ('active', 'trialing', 'past_due')
-"""
+def sql_rule(spark: SparkSession, source_dir: str, sql: str = own.ORPHANS_SQL) -> DataFrame:
+    """Run a user-written Spark SQL rule over the source tables (default: billing customers unknown to the CRM)."""
+    return rules.sql_rule(spark, _src(spark, source_dir), sql)
 
 
-def sql_rule(spark: SparkSession, source_dir: str, sql: str = CHURNED_STILL_BILLED_SPARK_SQL) -> DataFrame:
-    """Run a user-written Spark SQL rule over the source tables (default: the churn check)."""
-    src = _src(spark, source_dir)
-    return rules.sql_rule(spark, {name: src[name] for name in src}, sql)
+def company_rules_run(spark: SparkSession, source_dir: str, own_rules: Sequence[Rule] = own.EXAMPLE_RULES,
+                      company_id: str = "demo") -> DataFrame:
+    """Every violation of the catalog rules and a company's own rules, in one envelope.
+
+    Also writes a summary with one row per rule and stores the violations, so
+    that actions drafted for any of them can be approved.
+    """
+    folder = run_folder(spark, "company-rules")
+    catalog = (*CATALOG, *own_rules)
+    env = reread(spark, rc.reconcile(spark, _src(spark, source_dir), None, company_id, catalog), f"{folder}/envelope")
+    rc.rule_summary(spark, env, catalog=catalog).write.parquet(f"{folder}/summary")
+    ViolationStore(spark, violation_store_path(spark)).write_run(env)
+    return env
 
 
 # --- envelope, fingerprints, reports -----------------------------------------
@@ -251,6 +246,26 @@ def entity_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return ent.entity_view(_src(spark, source_dir))
 
 
+def entity_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The records of all mapped entities across the three systems."""
+    return ent.entity_records(_src(spark, source_dir))
+
+
+def lifecycle_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People and paid money by what the three systems say about them."""
+    return timelines.lifecycle_agreement(_src(spark, source_dir), load_table(spark, source_dir, "status_vocabulary"))
+
+
+def customer_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dated billing events, in order, of every customer that a violation concerns."""
+    src = _src(spark, source_dir)
+    folder = run_folder(spark, "timeline")
+    customers = reread(spark, timelines.customers_concerned(rc.reconcile(spark, src), src), f"{folder}/customers")
+    events = reread(spark, timelines.billing_events(customers, src), f"{folder}/events")
+    return timelines.number_events(events).select("customer_id", "event_no", "event_at", "kind", "record_id", "status",
+                                                  "amount_cents", "rule_ids")
+
+
 def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """People resolved across the three systems by shared emails and identity fractures."""
     src = _src(spark, source_dir)
@@ -320,7 +335,8 @@ def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed schemas compared with the declared ones."""
-    return pf.schema_drift(spark, _src(spark, source_dir))
+    configure(spark)
+    return pf.schema_drift(spark, {t: [p.schema for p in landed_parts(spark, source_dir, t)] for t in SOURCE_TABLES})
 
 
 def suggest_mappings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -401,8 +417,9 @@ def spec_upsert_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_prompts(spark: SparkSession, source_dir: str, company_id: str = "demo", n: int = 3) -> DataFrame:
     """One model prompt per sampled violation."""
-    src = _src(spark, source_dir)
-    prompts = inf.build_prompts(spark, src, load_table(spark, source_dir, "status_vocabulary"), company_id, n)
+    env = rc.reconcile(spark, _src(spark, source_dir), company_id=company_id)
+    sampled = reread(spark, rc.sample_per_rule(env, n), f"{run_folder(spark, 'prompts')}/sampled")
+    prompts = inf.build_prompts(sampled, load_table(spark, source_dir, "status_vocabulary"))
     return prompts.select("company_id", "rule_id", "violation_id", "prompt")
 
 
@@ -432,7 +449,8 @@ def explain_violations_run(spark: SparkSession, source_dir: str, model=None, com
     src = _src(spark, source_dir)
     folder = run_folder(spark, "explain")
     env = reread(spark, rc.reconcile(spark, src, company_id=company_id), f"{folder}/envelope")
-    prompts = inf.build_prompts(spark, src, load_table(spark, source_dir, "status_vocabulary"), company_id, n)
+    sampled = reread(spark, rc.sample_per_rule(env, n), f"{folder}/sampled")
+    prompts = inf.build_prompts(sampled, load_table(spark, source_dir, "status_vocabulary"))
     replies = (inf.template_replies(prompts, env).withColumn("model_error", F.lit(None).cast("string"))
                if model is None else inf.model_replies(prompts, model))
     replies = reread(spark, replies.withColumn("response_id", F.concat_ws(":", "company_id", "rule_id",
@@ -447,7 +465,10 @@ def explain_violations_run(spark: SparkSession, source_dir: str, model=None, com
                     "impact_eur", "action_count", "checked_actions", "model_error"))
 
 
-def source_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the landings with declared types, drop re-delivered rows, write one snapshot per table."""
+def source_snapshot_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the landings with declared types, drop re-delivered rows, write one snapshot per table.
+
+    A load that was stopped goes on where it was if given the same ``out_dir``; by default each load has its own.
+    """
     configure(spark)
-    return load_snapshots(spark, source_dir, f"{run_folder(spark, 'snapshots')}/snapshots")
+    return load_snapshots(spark, source_dir, out_dir or f"{run_folder(spark, 'snapshots')}/snapshots")

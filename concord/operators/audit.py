@@ -37,6 +37,17 @@ def action_state(audit: DataFrame) -> DataFrame:
                          shown_error(F.col("n.status"), F.col("n.error")).alias("last_error"))
 
 
+def action_worklist(drafted: DataFrame, audit: DataFrame, company_id: str) -> DataFrame:
+    """One company's drafted actions with their state: 'idle' if never attempted, else the newest attempt's status."""
+    state = audit.where(F.col("company_id") == company_id).groupBy("violation_id", "action_idx").agg(
+        F.max_by("status", _newest()).alias("state"), F.count(F.lit(1)).alias("attempts"),
+        F.max("executed_at").alias("last_attempt_at"))
+    return drafted.join(state, ["violation_id", "action_idx"], "left").select(
+        "rule_id", "violation_id", "action_idx", "target_system", "action_type", "parameters_json",
+        F.coalesce("state", F.lit("idle")).alias("state"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        "last_attempt_at")
+
+
 def approval_history(audit: DataFrame, company_id: str) -> DataFrame:
     """Attempts on one company's violations, numbered per violation, oldest first."""
     w = Window.partitionBy("violation_id").orderBy("executed_at", "id")

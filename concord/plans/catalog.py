@@ -40,7 +40,8 @@ class Rule:
     """A catalog rule.
 
     ``build`` returns the evidence columns and, for priced rules, an
-    ``impact_cents`` column; ``columns`` lists the evidence columns only.
+    ``impact_cents`` column; ``columns`` lists the evidence columns only, and
+    is empty where all that ``build`` returns is evidence.
     ``tables`` names the sources the rule reads.
     """
 
@@ -179,18 +180,41 @@ CATALOG: tuple[Rule, ...] = (
     ),
 )
 
-# How each business entity maps to tables: (system, table, id field, email
-# field, status field, current-row filter).  Prompts include the mappings of
-# the tables a rule reads.
-ENTITY_MODEL: dict[str, tuple[tuple[str, str, str, str | None, str | None, str | None], ...]] = {
-    "Customer": (("salesforce", "crm_contact", "id", "email", None, None),
-                 ("stripe", "billing_customer", "id", "email", None, None),
-                 ("hubspot", "marketing_contact", "id", "property_email", None, None)),
-    "Account": (("salesforce", "crm_account", "id", None, "status", None),),
-    "Subscription": (("stripe", "billing_subscription_history", "id", None, "status", "is_current"),),
-    "Invoice": (("stripe", "billing_invoice", "id", None, "status", None),),
-    "Charge": (("stripe", "billing_charge", "id", None, None, None),),
-    "Refund": (("stripe", "billing_refund", "id", None, "status", None),),
+
+@dataclass(frozen=True)
+class EntityMapping:
+    """Where one system keeps an entity: its table and the columns for email, status and extra fields.
+
+    ``current`` names a flag that only current rows have set.  ``extras`` maps
+    the names of extra fields to columns.
+    """
+
+    system: str
+    table: str
+    email: str | None = None
+    status: str | None = None
+    current: str | None = None
+    extras: Mapping[str, str] = field(default_factory=dict)
+
+
+# Prompts include the mappings of the tables a rule reads.
+ENTITY_MODEL: dict[str, tuple[EntityMapping, ...]] = {
+    "Customer": (
+        EntityMapping("salesforce", "crm_contact", email="email", extras={
+            "account_id": "account_id", "first_name": "first_name", "last_name": "last_name",
+            "lifecycle_status_note": "description"}),
+        EntityMapping("stripe", "billing_customer", email="email"),
+        EntityMapping("hubspot", "marketing_contact", email="property_email", extras={
+            "first_name": "property_firstname", "last_name": "property_lastname", "seed_id": "property_tk_seed_id",
+            "current_sequence": "property_tk_current_sequence"})),
+    "Account": (EntityMapping("salesforce", "crm_account", extras={
+        "name": "name", "lifecycle_status_note": "description"}),),
+    "Subscription": (EntityMapping("stripe", "billing_subscription_history", status="status", current="is_current",
+                                   extras={"customer_id": "customer_id"}),),
+    "Invoice": (EntityMapping("stripe", "billing_invoice", status="status", extras={
+        "customer_id": "customer_id", "subscription_id": "subscription_id", "amount": "total"}),),
+    "Charge": (EntityMapping("stripe", "billing_charge", extras={"customer_id": "customer_id"}),),
+    "Refund": (EntityMapping("stripe", "billing_refund", status="status", extras={"charge_id": "charge_id"}),),
 }
 
 RULES_BY_ID: dict[str, Rule] = {r.id: r for r in CATALOG}

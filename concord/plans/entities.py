@@ -7,10 +7,12 @@ analysts can inspect one link or one aggregate at a time.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.functions.evidence import evidence_json
 from concord.functions.text import email_domain, email_key
 from concord.operators.graph import connected_components
 from concord.operators.relational import (
@@ -18,6 +20,7 @@ from concord.operators.relational import (
     invoice_facts_per_subscription,
     paid_invoices_per_customer,
 )
+from concord.plans.catalog import ENTITY_MODEL
 
 Tables = Mapping[str, DataFrame]
 
@@ -104,6 +107,25 @@ def entity_view(src: Tables) -> DataFrame:
     return crm.unionByName(billing).unionByName(mkt)
 
 
+def entity_records(src: Tables) -> DataFrame:
+    """Every record of every mapped entity: its email, status and extra fields as the mapping names them."""
+    parts = []
+    for entity, mappings in ENTITY_MODEL.items():
+        for m in mappings:
+            rows = src[m.table].dropDuplicates()
+            if m.current:
+                rows = current_rows(rows, m.current)
+            extras = rows.select(
+                F.col("id").cast("string").alias("_id"), (F.col(m.email) if m.email else F.lit(None).cast("string")).alias("_email"),
+                (F.col(m.status) if m.status else F.lit(None).cast("string")).alias("_status"),
+                *[F.col(c).alias(name) for name, c in m.extras.items()])
+            parts.append(extras.select(
+                F.lit(entity).alias("entity"), F.lit(m.system).alias("system"), F.col("_id").alias("record_id"),
+                F.col("_email").alias("email"), F.col("_status").alias("status"),
+                (evidence_json(extras, list(m.extras)) if m.extras else F.lit("{}")).alias("extras_json")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def customer_360(src: Tables) -> DataFrame:
     """One row per billing customer with what all three systems say about them.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,16 +66,17 @@ def onboarding_profile(spark: SparkSession, read_table, tables: Sequence[str] =
                        max_columns: int = 5, cap: int = 50, k: int = 20) -> DataFrame:
     """Pick up to ``max_columns`` categorical columns per table and profile them.
 
-    ``read_table(name)`` loads a table; a table that cannot be read is
-    skipped and the scan goes on.
+    ``read_table(name)`` loads a table; one that is missing or has no readable
+    schema is named in the log and skipped.  Errors while scanning fail the job.
     """
     picked: dict[str, tuple[DataFrame, list[str]]] = {}
     for name in tables:
         try:
             df = read_table(name)
-            cols = categorical_candidates(df, max_columns)
-        except Exception:  # an unreadable table is skipped, as onboarding must go on
+        except PySparkException as error:
+            logging.getLogger(__name__).warning("onboarding skips table %s: %s", name, error)
             continue
+        cols = categorical_candidates(df, max_columns)
         if cols:
             picked[name] = (df, cols)
     if not picked:
@@ -124,17 +127,26 @@ def approx_heavy_keys(spark: SparkSession, src: Tables, columns: Mapping[str, Se
     return out
 
 
-def schema_drift(spark: SparkSession, src: Tables, declared=DECLARED_SCHEMAS) -> DataFrame:
-    """Added, missing and retyped columns of each landed table against its declared schema."""
+def schema_drift(spark: SparkSession, landed_schemas: Mapping[str, Sequence[T.StructType]],
+                 declared=DECLARED_SCHEMAS) -> DataFrame:
+    """Added, missing and retyped columns of each landed table against its declared schema.
+
+    ``landed_schemas`` gives the schemas found in each table's files.  A column
+    that only some files have retyped is reported too; several new types are
+    listed with commas.
+    """
     rows = []
     for table, fields in declared.items():
-        landed = {f.name: f.dataType for f in src[table].schema.fields} if table in src else {}
+        landed: dict[str, set[str]] = {}
+        for schema in landed_schemas.get(table, ()):
+            for field in schema.fields:
+                landed.setdefault(field.name, set()).add(field.dataType.simpleString())
         want = dict(fields)
-        for name, dtype in landed.items():
+        for name, types in landed.items():
             if name not in want:
-                rows.append((table, name, "added", dtype.simpleString()))
-            elif want[name] != dtype:
-                rows.append((table, name, "retyped", dtype.simpleString()))
+                rows.append((table, name, "added", ", ".join(sorted(types))))
+            elif other := types - {want[name].simpleString()}:
+                rows.append((table, name, "retyped", ", ".join(sorted(other))))
         for name in want:
             if name not in landed:
                 rows.append((table, name, "missing", None))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,8 @@ ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
 def fingerprinted(rule: Rule, src: Mapping[str, DataFrame]) -> DataFrame:
     """A rule's rows with ``rule_id``, ``evidence_json`` and ``violation_id`` added."""
-    return with_fingerprint(rule.build(src), rule.id, list(rule.columns))
+    rows = rule.build(src)
+    return with_fingerprint(rows, rule.id, list(rule.columns) or [c for c in rows.columns if c != "impact_cents"])
 
 
 def actions_column(df: DataFrame, rule: Rule):
@@ -191,35 +192,51 @@ def nested_report(spark: SparkSession, envelope: DataFrame, n: int = 3, catalog=
             .orderBy("position"))
 
 
+def _invoice_key(subscription: Column, created: Column, total: Column) -> Column:
+    """Names an invoice by what violations record of it."""
+    return F.concat_ws("|", subscription, F.unix_micros(created), total)
+
+
 def customer_exposure(envelope: DataFrame, src: Mapping[str, DataFrame]) -> DataFrame:
     """Per billing customer with catalog violations: counts by rule and money at stake.
 
     Rows of D1, D4 and D5 name their customer; D2 rows reach it through their
     subscription.  D3 involves no billing record and is not counted.  Each
-    violation id counts once; ``impact_cents`` sums the impacts of the
-    customer's distinct violations.  Ranks clean-up work by what it is worth.
+    violation id counts once.  ``impact_cents`` sums the invoices at stake,
+    each once however many violations concern it: those that D1 and D2 name
+    and, for D5, every paid one.  Ranks clean-up work by what it is worth.
     """
-    ev = envelope.dropDuplicates(["rule_id", "violation_id"])
-    direct = ev.where(F.col("rule_id").isin("D1", "D4", "D5")).select(
-        "rule_id", "violation_id", "impact_cents",
-        F.get_json_object("evidence_json", "$.stripe_customer_id").alias("customer_id"))
+    def evidence(name: str) -> Column:
+        return F.get_json_object("evidence_json", f"$.{name}")
+
+    created = F.coalesce(evidence("recent_invoice_created_at"), evidence("last_paid_invoice_created_at"))
+    ev = envelope.dropDuplicates(["rule_id", "violation_id"]).select(
+        "rule_id", "violation_id", "impact_cents", evidence("stripe_customer_id").alias("customer_id"),
+        evidence("stripe_subscription_id").alias("_sub"),
+        _invoice_key(evidence("stripe_subscription_id"), created.cast("timestamp"), F.col("impact_cents")).alias("invoice"))
+    direct = ev.where(F.col("rule_id").isin("D1", "D4", "D5")).drop("_sub")
     owners = (src["billing_subscription_history"].select(F.col("id").alias("_sub"), "customer_id").distinct())
-    via_sub = (ev.where(F.col("rule_id") == "D2")
-               .select("rule_id", "violation_id", "impact_cents",
-                       F.get_json_object("evidence_json", "$.stripe_subscription_id").alias("_sub"))
-               .join(owners, "_sub").drop("_sub"))
+    via_sub = ev.where(F.col("rule_id") == "D2").drop("customer_id").join(owners, "_sub").drop("_sub")
     rows = direct.unionByName(via_sub)
 
+    orphans = rows.where("rule_id = 'D5'").select("customer_id", "impact_cents").distinct()
+    named = rows.where("rule_id in ('D1', 'D2')").select("customer_id", "invoice", "impact_cents").distinct()
+    # What an orphan has paid is in its total already.
+    paid = src["billing_invoice"].where("status = 'paid'").select(
+        "customer_id", _invoice_key(F.col("subscription_id"), F.col("created"), F.col("total")).alias("invoice"))
+    counted = paid.join(orphans, "customer_id", "left_semi")
+    money = (named.join(counted, ["customer_id", "invoice"], "left_anti").drop("invoice").unionByName(orphans)
+             .groupBy("customer_id").agg(F.sum("impact_cents").cast("bigint").alias("impact_cents")))
+
     def n(rule_id):
         return F.count(F.when(F.col("rule_id") == rule_id, 1)).cast("bigint")
 
     per_customer = rows.groupBy("customer_id").agg(
         n("D1").alias("churned_still_billed"), n("D2").alias("trial_but_paid"),
         n("D4").alias("refunded_still_marketed"), n("D5").alias("orphan_by_marker"),
-        F.count(F.lit(1)).cast("bigint").alias("violation_count"),
-        F.sum("impact_cents").cast("bigint").alias("impact_cents"))
+        F.count(F.lit(1)).cast("bigint").alias("violation_count"))
     customers = src["billing_customer"].select(F.col("id").alias("customer_id"), "email")
-    return (per_customer.join(customers, "customer_id", "left")
+    return (per_customer.join(money, "customer_id", "left").join(customers, "customer_id", "left")
             .select("customer_id", "email", "churned_still_billed", "trial_but_paid", "refunded_still_marketed",
                     "orphan_by_marker", "violation_count", "impact_cents",
                     (F.col("impact_cents") / F.lit(100.0)).alias("impact_eur")))

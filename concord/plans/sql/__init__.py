@@ -20,6 +20,6 @@ def reference_sql() -> dict[str, str]:
     out["suggest_mappings"] = SUGGEST_MAPPINGS
     out["schema_drift_report"] = SCHEMA_DRIFT_REPORT
     out["onboarding_profile_run"] = ONBOARDING_PROFILE_RUN
-    # The default user-written rule is the churned-still-billed check.
-    out["sql_rule"] = out["churned_still_billed"]
+    # The default user-written rule finds orphans by absence.
+    out["sql_rule"] = out["orphan_by_absence"]
     return out

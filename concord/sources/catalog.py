@@ -3,13 +3,17 @@
 A connected system lands one folder (or file) per table under a root, named
 ``<system>_<table>``.  Landings may gain columns over time, so reads merge
 schemas and keep any column they find; the declared columns are cast to their
-declared types so that rules always see the same types.
+declared types so that rules always see the same types, also where only some
+files of a landing have changed a type.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,10 +84,34 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(cols)
 
 
+def landed_parts(spark: SparkSession, root: str, table: str) -> list[DataFrame]:
+    """A landing with the types in its files: one DataFrame, or one per schema if files disagree on a type."""
+    path = table_path(root, table)
+    reader = spark.read.option("mergeSchema", "true")
+    try:
+        return [reader.parquet(path)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    by_schema: dict[str, list[str]] = {}
+    for file in spark.read.schema(landing_schema(table)).parquet(path).inputFiles():
+        by_schema.setdefault(spark.read.parquet(unquote(file)).schema.json(), []).append(unquote(file))
+    return [spark.read.parquet(*files) for files in by_schema.values()]
+
+
 def load_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one landed table, merging schemas across its files."""
-    df = spark.read.option("mergeSchema", "true").parquet(table_path(root, table))
-    return _conform(df, table)
+    """Read one landed table, merging schemas across its files.
+
+    Where files disagree on the type of a column that is not declared, it becomes text.
+    """
+    parts = [_conform(part, table) for part in landed_parts(spark, root, table)]
+    types: dict[str, set[str]] = {}
+    for part in parts:
+        for name, dtype in part.dtypes:
+            types.setdefault(name, set()).add(dtype)
+    mixed = {name: F.col(name).cast("string") for name, found in types.items() if len(found) > 1}
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [p.withColumns({n: c for n, c in mixed.items() if n in p.columns}) for p in parts] if mixed else parts)
 
 
 def source_scan(spark: SparkSession, root: str, system: str, table: str) -> DataFrame:

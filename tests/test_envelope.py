@@ -131,7 +131,11 @@ def test_customer_exposure_matches_python(spark, sf_mid):
     owners = {}
     for r in src["billing_subscription_history"].select("id", "customer_id").distinct().collect():
         owners.setdefault(r.id, set()).add(r.customer_id)
-    seen, want = set(), {}
+    # Invoices at stake by customer, each once; those of orphans are all that were paid.
+    paid = {}
+    for r in src["billing_invoice"].where("status = 'paid'").dropDuplicates(["id"]).collect():
+        paid.setdefault(r.customer_id, []).append((r.subscription_id, _iso(r.created), r.total))
+    seen, want, stakes = set(), {}, {}
     for r in env.collect():
         if (r.rule_id, r.violation_id) in seen or r.rule_id == "D3":
             continue
@@ -142,12 +146,18 @@ def test_customer_exposure_matches_python(spark, sf_mid):
             w = want.setdefault(c, Counter())
             w[r.rule_id] += 1
             w["n"] += 1
-            w["cents"] += r.impact_cents or 0
-            w["priced"] += r.impact_cents is not None
+            if r.rule_id in ("D1", "D2"):
+                at = ev.get("recent_invoice_created_at") or ev.get("last_paid_invoice_created_at")
+                stakes.setdefault(c, set()).add((ev["stripe_subscription_id"], at, r.impact_cents))
     got = {r.customer_id: r for r in jobs.customer_exposure(spark, sf_mid).collect()}
     assert set(got) == set(want) and want
     for c, w in want.items():
         g = got[c]
         assert (g.churned_still_billed, g.trial_but_paid, g.refunded_still_marketed, g.orphan_by_marker,
                 g.violation_count) == (w["D1"], w["D2"], w["D4"], w["D5"], w["n"])
-        assert g.impact_cents == (w["cents"] if w["priced"] else None)
+        named = stakes.get(c, set())
+        if w["D5"]:
+            assert g.impact_cents == sum(i[2] for i in paid.get(c, [])) + sum(i[2] or 0 for i in named - set(paid.get(c, [])))
+        else:
+            priced = [i[2] for i in named if i[2] is not None]
+            assert g.impact_cents == (sum(priced) if priced else None)
