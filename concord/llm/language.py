@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.tables import column, with_text_columns
+from concord.llm.tables import column, free_name, with_text_columns
 
 ORDER = 3
 # Texts sampled per language for training; whole texts, so a few megabytes in all.
@@ -161,12 +161,12 @@ def identify(df: DataFrame, text: str, model: Model, keep_text: bool = True) ->
     """
     parts = (model.languages, model.symbol, model.symbols, model.node, model.bits)
     shared = df.sparkSession.sparkContext.broadcast(parts)
-    letters = F.coalesce(F.col(column(text)).rlike(r"\p{L}"), F.lit(False))
+    letters = free_name(df, "has_letters")
+    lettered = df.withColumn(letters, F.coalesce(F.col(column(text)).rlike(r"\p{L}"), F.lit(False)))
 
     def start():
         return Model(*shared.value).classify
 
-    found = with_text_columns(df.withColumn("_letters", letters), text,
-                              pa.schema([("lang_pred", pa.string()), ("score", pa.float64())]), start, keep_text)
-    return (found.withColumn("lang_pred", F.when(F.col("_letters"), F.col("lang_pred")).otherwise(UNDETERMINED))
-            .withColumn("score", F.when(F.col("_letters"), F.col("score")).otherwise(0.0)).drop("_letters"))
+    found = with_text_columns(lettered, text, pa.schema([("lang_pred", pa.string()), ("score", pa.float64())]), start, keep_text)
+    return (found.withColumn("lang_pred", F.when(F.col(letters), F.col("lang_pred")).otherwise(UNDETERMINED))
+            .withColumn("score", F.when(F.col(letters), F.col("score")).otherwise(0.0)).drop(letters))

@@ -142,6 +142,18 @@ def _valid(kind, text):
             "card": lambda: 14 <= len(digits) <= 19 and _luhn(digits), "phone": lambda: 10 <= len(digits) <= 15}[kind]()
 
 
+def test_odd_rows_get_a_language_or_none(spark):
+    rows = [(1, "the cat sat on the mat", "en", "kept"), (2, "die Katze sitzt auf der Matte", "de", None),
+            (3, None, "en", "a"), (4, "", None, "b"), (5, "12 + 34", None, "c"), (5, "the cat", None, "c")] * 20
+    df = spark.createDataFrame(rows, "doc_id int, text string, lang string, has_letters string")
+    model = language.train(df, "text", "lang")
+    found = language.identify(df, "text", model)
+    assert {(r.doc_id, r.has_letters, r.lang_pred) for r in found.collect()} == {
+        (1, "kept", "en"), (2, None, "de"), (3, "a", "und"), (4, "b", "und"), (5, "c", "und"), (5, "c", "en")}
+    assert found.count() == len(rows)
+    assert language.identify(df.limit(0), "text", language.train(df.limit(0), "text", "lang")).count() == 0
+
+
 def test_personal_data_matches_plain_patterns(spark):
     df = spark.createDataFrame(list(enumerate(PERSONAL)), "id int, text string")
     for row in pii.find_personal_data(df, "text").collect():
