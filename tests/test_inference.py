@@ -4,79 +4,73 @@ from __future__ import annotations
 
 import json
 import os
-import re
 
 import pytest
 
 from concord import jobs
 from concord.plans import inference as inf
 
-SYSTEMS = {"salesforce", "stripe", "hubspot"}
+def _text(value):
+    return isinstance(value, str)
 
 
-def _is_num(v):
-    return isinstance(v, (int, float)) and not isinstance(v, bool)
+def _number(value):
+    return type(value) in (int, float)
 
 
-def _valid(text):
+def _texts_by_name(value):
+    return isinstance(value, dict) and all(map(_text, value.values()))
+
+
+def _fits(value, required, optional):
+    """Whether ``value`` is an object with all required fields, and no others than the optional ones, of the right kind."""
+    kinds = required | optional
+    return (isinstance(value, dict) and required.keys() <= value.keys() <= kinds.keys()
+            and all(kinds[name](v) for name, v in value.items()))
+
+
+def _action(value):
+    return _fits(value, {"target_system": lambda v: v in ("salesforce", "stripe", "hubspot"), "action_type": _text,
+                         "description": _text}, {"parameters": _texts_by_name})
+
+
+def _explanation(text):
+    """The explanation that ``text`` is, or None. A repeated key makes it invalid."""
+    repeated = []
+
+    def pairs(items):
+        repeated.extend(range(len(items) - len(dict(items))))
+        return dict(items)
+
     try:
-        obj = json.loads(text, object_pairs_hook=_no_dupes)
-    except (ValueError, TypeError):
-        return None
-    if not isinstance(obj, dict):
-        return None
-    keys = set(obj)
-    if not {"explanation", "likely_cause", "drafted_actions"} <= keys:
+        value = json.loads(text, object_pairs_hook=pairs)
+    except ValueError:
         return None
-    if keys - {"explanation", "likely_cause", "drafted_actions", "monetary_impact_estimate_eur",
-               "monetary_impact_explanation"}:
-        return None
-    if not isinstance(obj["explanation"], str) or not isinstance(obj["likely_cause"], str):
-        return None
-    imp = obj.get("monetary_impact_estimate_eur")
-    if imp is not None and not _is_num(imp):
-        return None
-    if obj.get("monetary_impact_explanation") is not None and not isinstance(obj["monetary_impact_explanation"], str):
-        return None
-    acts = obj["drafted_actions"]
-    if not isinstance(acts, list):
-        return None
-    for a in acts:
-        if not isinstance(a, dict) or not {"target_system", "action_type", "description"} <= set(a):
-            return None
-        if set(a) - {"target_system", "action_type", "description", "parameters"}:
-            return None
-        if a["target_system"] not in SYSTEMS or not isinstance(a["target_system"], str):
-            return None
-        if not isinstance(a["action_type"], str) or not isinstance(a["description"], str):
-            return None
-        if "parameters" in a and (not isinstance(a["parameters"], dict)
-                                  or not all(isinstance(v, str) for v in a["parameters"].values())):
-            return None
-    return obj
-
-
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
+    fits = _fits(value, {"explanation": _text, "likely_cause": _text,
+                         "drafted_actions": lambda v: isinstance(v, list) and all(map(_action, v))},
+                 {"monetary_impact_estimate_eur": lambda v: v is None or _number(v),
+                  "monetary_impact_explanation": lambda v: v is None or _text(v)})
+    return value if fits and not repeated else None
+
+
+def _embedded(text):
+    """The first object between code fences; without one, all from the first opening to the last closing brace."""
+    parts = text.split("```")
+    for first in range(1, len(parts) - 1):
+        if parts[first].removeprefix("json").lstrip().startswith("{"):
+            for last in range(first, len(parts) - 1):
+                if parts[last].rstrip().endswith("}"):
+                    return "```".join(parts[first:last + 1]).removeprefix("json")
+    return text[max(0, text.find("{")):text.rfind("}") + 1]
 
 
 def python_parse(text):
-    obj = _valid(text)
-    if obj is None:
-        fence = re.search(r"```(?:json)?\s*(\{.*?\})\s*```", text, re.DOTALL)
-        if fence:
-            obj = _valid(fence.group(1))
-        else:
-            brace = re.search(r"(\{.*\})", text, re.DOTALL)
-            obj = _valid(brace.group(1)) if brace else None
-    if obj is None:
+    found = _explanation(text) or _explanation(_embedded(text))
+    if found is None:
         return (False, None, None, None, None)
-    imp = obj.get("monetary_impact_estimate_eur")
-    return (True, obj["explanation"], obj["likely_cause"], None if imp is None else float(imp),
-            len(obj["drafted_actions"]))
+    impact = found.get("monetary_impact_estimate_eur")
+    return (True, found["explanation"], found["likely_cause"], impact if impact is None else float(impact),
+            len(found["drafted_actions"]))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -141,6 +135,17 @@ def test_prompts_cover_samples(spark, sf_mid):
         assert "Vocabulary:" in p.prompt and f"Rule {p.rule_id}" in p.prompt
 
 
+def test_prompts_hold_the_vocabulary_of_their_evidence(spark):
+    # Made-up violation and vocabulary.
+    sampled = spark.createDataFrame([("acme", "D2", "v1", '{"sf_status_note":"status=Trial"}', None, [])],
+                                    "company_id string, rule_id string, violation_id string, evidence_json string, "
+                                    "impact_cents bigint, actions array<string>")
+    words = spark.createDataFrame([("status", "Trial", "trial"), ("status", "Gone", "churned")], "kind string, alias string, canonical string")
+    [row] = inf.build_prompts(sampled, words).collect()
+    assert "status: Trial -> trial" in row.prompt and "Gone" not in row.prompt
+    assert "status=Trial" in row.template_explanation
+
+
 def test_explain_with_user_model(spark, sf_small):
     def model(prompts):
         return ['{"explanation": "x", "likely_cause": "y", "drafted_actions": []}' for _ in prompts]
