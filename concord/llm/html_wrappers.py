@@ -5,7 +5,7 @@ streams of a host are aligned one after another into a wrapper, a regular
 expression without unions: blocks that repeat become a repeated group, blocks
 that some pages lack an optional group, and blocks whose text differs between
 pages a text slot; the others are template text.  A page is then aligned with
-its host's wrapper, and the text of the groups that hold content is the page's
+its host's wrapper, and the text of the blocks that hold content is the page's
 main text.  Streams of equal shape are folded into one before anything is
 shuffled, so a host with very many pages costs as little as its templates vary.
 """
@@ -217,18 +217,17 @@ def infer_wrappers(pages: DataFrame, url: str, html: str) -> DataFrame:
     return parts.groupBy("host").applyInArrow(_align_all, "host string, wrapper string")
 
 
-def content_groups(wrapper: list[Group], page: list[Group]) -> list[bool]:
-    """Which groups of a page hold content, by the groups of the wrapper that they align with."""
-    content = [g.names[0][0] != AROUND for g in page]
+def content_blocks(wrapper: list[Group], page: list[Group]) -> list[list[bool]]:
+    """Which names of each group of a page hold content, by the groups of the wrapper that they align with."""
+    template = [False] * len(page)
     matcher = SequenceMatcher(None, [g.names for g in wrapper], [g.names for g in page], autojunk=False)
     for w, p, size in matcher.get_matching_blocks():
         for k in range(size):
             slot = wrapper[w + k]
-            content[p + k] = slot.names[0][0] != AROUND and not (slot.fixed and slot.pages >= TEMPLATE_PAGES)
+            template[p + k] = bool(slot.fixed) and slot.pages >= TEMPLATE_PAGES
     # Where the template marks an article, the rest of the page is not part of it.
-    if any(g.names[0][0] == MAIN for g in page):
-        content = [c and g.names[0][0] == MAIN for c, g in zip(content, page)]
-    return content
+    marked = any(n[0] == MAIN for g in page for n in g.names)
+    return [[not fixed and (n[0] == MAIN if marked else n[0] != AROUND) for n in g.names] for fixed, g in zip(template, page)]
 
 
 def extract_text(pages: DataFrame, url: str, html: str, keep_html: bool = False) -> DataFrame:
@@ -245,7 +244,7 @@ def extract_text(pages: DataFrame, url: str, html: str, keep_html: bool = False)
     joined = joined.withColumn(both, F.concat(F.coalesce(wrapper, F.lit("[]")), F.lit("\n"), F.coalesce(html, F.lit(""))))
 
     def start():
-        plans: dict[tuple, list[bool]] = {}
+        plans: dict[tuple, list[list[bool]]] = {}
 
         def text_of(value: bytes) -> str:
             template, _, page = value.decode().partition("\n")
@@ -255,10 +254,10 @@ def extract_text(pages: DataFrame, url: str, html: str, keep_html: bool = False)
             if key not in plans:
                 if len(plans) >= _SHAPES_HELD:
                     plans.clear()
-                plans[key] = content_groups(_load(template), [Group(names, repeated) for names, repeated, _ in form])
+                plans[key] = content_blocks(_load(template), [Group(names, repeated) for names, repeated, _ in form])
             ends = [at for _, _, at in form[1:]] + [len(found)]
-            return "\n".join(text for (_, _, at), end, content in zip(form, ends, plans[key]) if content
-                             for _, text in found[at:end])
+            return "\n".join(text for (_, _, at), end, content in zip(form, ends, plans[key])
+                             for i, (_, text) in enumerate(found[at:end]) if content[i % len(content)])
 
         return lambda values: [[text_of(v) for v in values]]
 

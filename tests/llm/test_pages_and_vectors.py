@@ -30,6 +30,19 @@ def test_text_is_the_article_alone(spark):
     assert got[9] == got[10] == "" and got[11] == "only text < here"
 
 
+def _texts(spark, *pages):
+    """The texts of made-up pages of one host."""
+    df = spark.createDataFrame([(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)], "id int, url string, html string")
+    return [r.text for r in html_wrappers.extract_text(df, "url", "html").orderBy("id").collect()]
+
+
+def test_paragraphs_between_adverts_are_kept_without_the_adverts(spark):
+    advert, words = '<div class="ad">Buy</div>', ["<p>One</p>", "<p>Two</p>", "<p>Three</p>"]
+    assert _texts(spark, "<article><h1>T</h1>" + "".join(advert + w for w in words) + "</article>",
+                  "<article><h1>T</h1>" + "".join(w + advert for w in words) + "</article>",
+                  "".join(advert + w for w in words)) == ["T\nOne\nTwo\nThree"] * 2 + ["One\nTwo\nThree"]
+
+
 def test_alignment_finds_repeats_options_slots_and_template_text():
     def groups(*names, fixed=None):
         return [html_wrappers.Group(n, r, fixed=fixed) for n, r, _ in html_wrappers.shape(list(names))]
