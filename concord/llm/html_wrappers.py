@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from concord.llm.tables import free_name, with_text_columns, written
 
-# Text that this many pages of a host share, without exception, belongs to the template.
+# Text that this many different pages of a host share, without exception, belongs to the template.
 TEMPLATE_PAGES = 3
 # Streams of one host are aligned in this many parts, whose wrappers are then aligned.
 PARTS = 64
@@ -120,13 +120,18 @@ def blocks(html: str) -> list[tuple[str, str]]:
 
 @dataclass(frozen=True)
 class Group:
-    """Consecutive blocks of a wrapper. ``fixed`` is the digest of template text, None for a text slot."""
+    """Consecutive blocks of a wrapper.
+
+    ``fixed`` is the digest of template text, None for a text slot.  ``pages``
+    are the smallest digests of the pages that share this text, at most
+    ``TEMPLATE_PAGES``; copies of a page have the same digest and count once.
+    """
 
     names: tuple[str, ...]
     repeated: bool = False
     optional: bool = False
     fixed: str | None = None
-    pages: int = 1
+    pages: tuple[str, ...] = ()
 
 
 def shape(names: list[str]) -> list[tuple[tuple[str, ...], bool, int]]:
@@ -148,6 +153,13 @@ def shape(names: list[str]) -> list[tuple[tuple[str, ...], bool, int]]:
     return out
 
 
+def _same_place(x: Group, y: Group) -> Group:
+    """The group that accepts what either of two groups with the same names accepts."""
+    fixed = x.fixed if x.fixed == y.fixed else None
+    pages = x.pages if x.pages == y.pages else tuple(sorted({*x.pages, *y.pages})[:TEMPLATE_PAGES])
+    return Group(x.names, x.repeated or y.repeated, x.optional or y.optional, fixed, pages if fixed else ())
+
+
 def align(a: list[Group], b: list[Group]) -> list[Group]:
     """The wrapper that accepts what either accepts."""
     out: list[Group] = []
@@ -155,8 +167,7 @@ def align(a: list[Group], b: list[Group]) -> list[Group]:
     same = [("equal", 0, len(a), 0, len(b))] if left == right else None
     for kind, a1, a2, b1, b2 in same or SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [Group(x.names, x.repeated or y.repeated, x.optional or y.optional,
-                          x.fixed if x.fixed == y.fixed else None, x.pages + y.pages) for x, y in zip(a[a1:a2], b[b1:b2])]
+            out += [_same_place(x, y) for x, y in zip(a[a1:a2], b[b1:b2])]
         else:
             out += [replace(g, optional=True) for g in [*a[a1:a2], *b[b1:b2]]]
     return out
@@ -167,7 +178,7 @@ def _dump(groups: list[Group]) -> str:
 
 
 def _load(text: str) -> list[Group]:
-    return [Group(tuple(names), *rest) for names, *rest in json.loads(text)]
+    return [Group(tuple(names), *rest, tuple(pages)) for names, *rest, pages in json.loads(text)]
 
 
 def _page_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,9 +193,11 @@ def _page_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
             page = blocks(html.as_py() or "")
-            # An article's own text is never template text, even where pages are copies.
-            groups = [Group(names, repeated, fixed=None if repeated or names[0][0] == MAIN
-                            else md5(page[at][1].encode()).hexdigest()) for names, repeated, at in shape([n for n, _ in page])]
+            own = (md5("\n".join(text for name, text in page if name[0] != AROUND).encode()).hexdigest(),)
+            # An article's own text is never template text, and what surrounds articles is never content.
+            groups = [Group(names, repeated) if repeated or names[0][0] != OTHER
+                      else Group(names, fixed=md5(page[at][1].encode()).hexdigest(), pages=own)
+                      for names, repeated, at in shape([n for n, _ in page])]
             key = (host, *[(g.names, g.repeated) for g in groups])
             known[key] = align(known[key], groups) if key in known else groups
         if len(known) >= _SHAPES_HELD:
@@ -194,12 +207,9 @@ def _page_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _align_all(key: tuple, table: pa.Table) -> pa.Table:
-    wrappers = sorted(set(table["wrapper"].to_pylist()))
-    counts = Counter(table["wrapper"].to_pylist())
     whole: list[Group] | None = None
-    for text in wrappers:
-        own = [replace(g, pages=g.pages * counts[text]) for g in _load(text)]
-        whole = own if whole is None else align(whole, own)
+    for text in sorted(set(table["wrapper"].to_pylist())):
+        whole = _load(text) if whole is None else align(whole, _load(text))
     return pa.table({"host": pa.array([key[0].as_py()], pa.string()), "wrapper": [_dump(whole or [])]})
 
 
@@ -224,7 +234,7 @@ def content_blocks(wrapper: list[Group], page: list[Group]) -> list[list[bool]]:
     for w, p, size in matcher.get_matching_blocks():
         for k in range(size):
             slot = wrapper[w + k]
-            template[p + k] = bool(slot.fixed) and slot.pages >= TEMPLATE_PAGES
+            template[p + k] = bool(slot.fixed) and len(slot.pages) >= TEMPLATE_PAGES
     # Where the template marks an article, the rest of the page is not part of it.
     marked = any(n[0] == MAIN for g in page for n in g.names)
     return [[not fixed and (n[0] == MAIN if marked else n[0] != AROUND) for n in g.names] for fixed, g in zip(template, page)]

@@ -43,6 +43,16 @@ def test_paragraphs_between_adverts_are_kept_without_the_adverts(spark):
                   "".join(advert + w for w in words)) == ["T\nOne\nTwo\nThree"] * 2 + ["One\nTwo\nThree"]
 
 
+def test_copies_of_a_page_do_not_make_its_text_a_template(spark):
+    def page(heading, text, user=""):
+        return f'<div class="nav">Hello {user}</div><h2>{heading}</h2><div><p>{text}</p></div>'
+
+    copies = [page("Title", "Only text", user) for user in "abcd"]
+    assert _texts(spark, *copies) == ["Title\nOnly text"] * 4
+    assert _texts(spark, *copies, "<h3>Other</h3>", "<h3>Page</h3>") == ["Title\nOnly text"] * 4 + ["Other", "Page"]
+    assert _texts(spark, *[page("Our site", text) for text in "abc"]) == ["a", "b", "c"]
+
+
 def test_alignment_finds_repeats_options_slots_and_template_text():
     def groups(*names, fixed=None):
         return [html_wrappers.Group(n, r, fixed=fixed) for n, r, _ in html_wrappers.shape(list(names))]
