@@ -39,7 +39,10 @@ _TOKEN = re.compile(
     |<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>(?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>
     |</?[a-z!?][^<>]*+>""", re.S | re.I | re.X)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as has-sidebar tells what is in an element, not what it is, so it stays one word.
+_WORD = re.compile(r"\b(?:has|with|without|no)(?=[-_A-Z])[\w-]+|[A-Z]?[a-z]+|[A-Z]+")
+# What a form holds if it is wrapped around a page, or else its end.
+_PAGE_PART = re.compile(r"<(?:/form|(header|nav|footer|main|article|h1))(?=[\s/>])", re.I)
 
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var".split())
@@ -53,15 +56,20 @@ _AROUND_WORDS = frozenset(
     "complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar "
     "navigation newsletter notice notices notification overlay pager pagination paywall popup promo promotion "
     "recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar".split())
-MAIN, AROUND, OTHER = "m", "x", "o"
+# Where articles are not the page's own: elements, and words in class, id or role.
+_APART = frozenset("nav footer aside button menu dialog".split())
+_APART_WORDS = frozenset("comment comments disqus recommended related replies".split())
+# INNER is an article within an element that is marked as surroundings, but may be wrapped around the page.
+MAIN, INNER, AROUND, OTHER = "m", "i", "x", "o"
 
 
 def blocks(html: str) -> list[tuple[str, str]]:
     """The text blocks of a page in order, as (name, text); the name starts with the kind of place."""
     found: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, str]] = []  # tag, label, kind
+    stack: list[tuple[str, str, str, bool]] = []  # tag, label, kind, whether articles in it are not the page's own
     open_tags: Counter = Counter()
     text: list[str] = []
+    part, part_at = None, -1  # the next part of a page or end of a form, and its place
 
     def close_block() -> None:
         if not text:
@@ -100,7 +108,11 @@ def blocks(html: str) -> list[tuple[str, str]]:
                     value = value.strip("\"'")
                     main = main or name.lower() in ("role", "itemprop") and value.lower() in _MAIN
                     words += [w.lower() for w in _WORD.findall(value)]
-            around = tag in _AROUND or not main and tag not in ("html", "body") and not _AROUND_WORDS.isdisjoint(words)
+            if tag == "form" and part_at < at:
+                part = _PAGE_PART.search(html, at)
+                part_at = part.start() if part else len(html)
+            wraps_page = tag == "form" and part is not None and part[1] is not None
+            around = tag in _AROUND and not wraps_page or not main and tag not in ("html", "body") and not _AROUND_WORDS.isdisjoint(words)
             if tag in _INLINE and not around:
                 continue
             close_block()
@@ -108,10 +120,15 @@ def blocks(html: str) -> list[tuple[str, str]]:
                 continue
             if stack and (stack[-1][0] == "p" or stack[-1][0] == tag and tag in _CLOSES_ITSELF):
                 open_tags[stack.pop()[0]] -= 1
-            kind = stack[-1][2] if stack else OTHER
-            if kind != AROUND:
-                kind = AROUND if around else MAIN if main else kind
-            stack.append((tag, ".".join([tag, *words[:1]]), kind))
+            kind, apart = stack[-1][2:] if stack else (OTHER, False)
+            apart = apart or around and (tag in _APART or not _APART_WORDS.isdisjoint(words))
+            if around:
+                kind = AROUND
+            elif main and kind == AROUND and (tag == "main" or not apart):
+                kind, apart = INNER, False
+            elif main and kind == OTHER:
+                kind = MAIN
+            stack.append((tag, ".".join([tag, *words[:1]]), kind, apart))
             open_tags[tag] += 1
     text.append(html[at:])
     close_block()

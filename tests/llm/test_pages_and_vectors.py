@@ -53,6 +53,18 @@ def test_copies_of_a_page_do_not_make_its_text_a_template(spark):
     assert _texts(spark, *[page("Our site", text) for text in "abc"]) == ["a", "b", "c"]
 
 
+def test_wrappers_around_a_page_do_not_hide_its_text(spark):
+    comments = '<section class="comments"><article><p>Reader says</p></article></section>'
+    article = f"<article><h1>T</h1><p>One</p>{comments}</article>"
+    assert _texts(
+        spark, f'<div class="sidebar-left">{article}<div class="sidebar">Links</div>{comments}</div>',
+        f'<form action="/"><div class="search"><input>Find</div>{article}</form>',
+        f'<div class="comments-open"><main>{article}</main></div>',
+        '<div class="layout has-sidebar"><h1>T</h1><div><p>One</p></div><div class="sidebar">Links</div></div>',
+        '<form id="page"><div class="search">Find</div><h1>T</h1><div><p>One</p></div></form><form>Mail</form>',
+        f"<h1>T</h1><div><p>One</p></div><aside><article>Another</article></aside>{comments}") == ["T\nOne"] * 6
+
+
 def test_alignment_finds_repeats_options_slots_and_template_text():
     def groups(*names, fixed=None):
         return [html_wrappers.Group(n, r, fixed=fixed) for n, r, _ in html_wrappers.shape(list(names))]
