@@ -35,9 +35,13 @@ _SHAPES_HELD = 20_000
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|template|noscript|textarea|title|iframe|svg|select|object)\b.*?(?:</\1\s*>|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>(?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>
+    |<(?P<odd>script|style|template|noscript|textarea|title|iframe|svg|select|object)(?=[\s/>])[^>]*+>?
     |</?[a-z!?][^<>]*+>""", re.S | re.I | re.X)
+# Elements that are skipped up to their end tag. Without one, only code goes on to the end of the page.
+_SKIPPED = {tag: re.compile(rf"</{tag}\s*+>", re.I) for tag in
+            "script style template noscript textarea title iframe svg select object".split()}
+_CODE = frozenset("script style".split())
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # A class such as has-sidebar tells what is in an element, not what it is, so it stays one word.
 _WORD = re.compile(r"\b(?:has|with|without|no)(?=[-_A-Z])[\w-]+|[A-Z]?[a-z]+|[A-Z]+")
@@ -80,13 +84,25 @@ def blocks(html: str) -> list[tuple[str, str]]:
             kind = stack[-1][2] if stack else OTHER
             found.append((f"{kind}:{'>'.join(s[1] for s in stack[-3:])}", " ".join(words)))
 
+    endless: set[str] = set()  # tags that have no end tag in the rest of the page
     at = 0
-    for token in _TOKEN.finditer(html):
+    while token := _TOKEN.search(html, at):
         if token.start() > at:
             text.append(html[at:token.start()])
         at = token.end()
-        tag = (token["tag"] or "").lower()
-        if not tag:
+        tag = (token["tag"] or token["odd"] or "").lower()
+        if tag in _SKIPPED and not token["end"]:
+            if tag == "svg" and (token["attributes"] or "").endswith("/"):
+                continue
+            if tag not in endless:
+                if end := _SKIPPED[tag].search(html, at):
+                    at = end.end()
+                    continue
+                endless.add(tag)
+            if tag in _CODE:
+                at = len(html)
+                continue
+        if not token["tag"]:
             continue
         if tag == "br":
             text.append(" ")

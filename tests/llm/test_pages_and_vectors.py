@@ -65,6 +65,14 @@ def test_wrappers_around_a_page_do_not_hide_its_text(spark):
         f"<h1>T</h1><div><p>One</p></div><aside><article>Another</article></aside>{comments}") == ["T\nOne"] * 6
 
 
+def test_only_code_without_an_end_hides_the_rest_of_a_page(spark):
+    assert _texts(
+        spark, '<article><p>One<svg class="icon"/></p><p>Two</p><svg><text>Drawn</text></svg></article>',
+        "<article><title-bar>One</title-bar><p>Two</p></article>", "<article><p>One</p><select><p>Two</p></article>",
+        "<article><p>One</p><object data='x'><p>Two</p><script>var x = '<p>Three</p>'") == ["One\nTwo"] * 4
+    assert len(html_wrappers.blocks("<svg><select>x" * 50_000)) == 50_000
+
+
 def test_alignment_finds_repeats_options_slots_and_template_text():
     def groups(*names, fixed=None):
         return [html_wrappers.Group(n, r, fixed=fixed) for n, r, _ in html_wrappers.shape(list(names))]
