@@ -3,14 +3,20 @@
 One classifier sees a document's text (what kinds of characters and words it is
 made of), the other what is recorded about it (its source, language and
 length).  Both start from a sample of labelled documents.  In each round, each
-classifier labels the documents of an unlabelled sample that it is surest of,
-and the other one learns from these.  At the end, both are calibrated on
-labelled documents kept apart, and every document gets the combined score.
+classifier labels those of all unlabelled documents that it is surest of, a
+larger share each time, and the other one learns from these.  At the end, both
+are calibrated on labelled documents kept apart, and every document gets the
+combined score.
+
+The features of all documents are written once.  A round reads them a few times
+and brings only sums to the driver, whose size does not depend on the table's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from zlib import crc32
 
 import numpy as np
@@ -18,14 +24,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.tables import column, free_name, with_text_columns
+from concord.llm.tables import column, free_name, with_text_columns, written
 
-# Documents sampled for training, with and without a label; their features are gathered on the driver, about 20 MB.
+# Labelled documents sampled for training; their features are gathered on the driver, about 12 MB.
 SAMPLE_ROWS = 8_000
 ROUNDS = 5
-# Pseudo-labels that each classifier gives in a round, as a share of the unlabelled sample, and how sure it must be.
+# Steps of Newton's method in a round; each reads the features of all unlabelled documents.
+ROUND_STEPS = 2
+# Pseudo-labels that each classifier adds in a round, as a share of the unlabelled documents, and how sure it must be.
 ROUND_SHARE = 0.05
 SURE = 0.95
+CERTAINTY_STEPS = 600
 WORD_SLOTS = 256
 META_SLOTS = 64
 
@@ -78,16 +87,28 @@ class Classifier:
         return self.slope * (features @ self.weights + self.offset) + self.shift
 
 
-def fit(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 12) -> Classifier:
-    """Newton's method on the regularised likelihood."""
+# Features of the same documents: of their texts, and of what is recorded about them.
+Views = tuple[np.ndarray, np.ndarray]
+# Adds up what a function makes of parts of the unlabelled documents.
+Pool = Callable[[Callable[[Views], np.ndarray]], np.ndarray]
+
+
+def _slopes(features: np.ndarray, labels: np.ndarray, w: np.ndarray, weight: np.ndarray | float = 1.0) -> np.ndarray:
+    """Slope (first row) and curvature (the others) of the negative log-likelihood at ``w``."""
     x = np.column_stack((features, np.ones(len(features)))).astype(np.float64)
-    penalty = np.full(x.shape[1], ridge)
+    p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    return np.vstack((x.T @ (weight * (p - labels)), (x * (weight * (p * (1 - p) + 1e-6))[:, None]).T @ x))
+
+
+def fit(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 12,
+        start: Classifier | None = None, more: np.ndarray | float = 0.0) -> Classifier:
+    """Newton's method on the regularised likelihood. ``more`` are slopes of other rows at ``start``, for a single step."""
+    penalty = np.full(features.shape[1] + 1, ridge)
     penalty[-1] = 1e-3
-    w = np.zeros(x.shape[1])
+    w = np.append(start.weights, start.offset) if start else np.zeros(len(penalty))
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - labels) + penalty * w
-        w -= np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty), slope)
+        sums = _slopes(features, labels, w) + more
+        w = w - np.linalg.solve(sums[1:] + np.diag(penalty), sums[0] + penalty * w)
     return Classifier(w[:-1], float(w[-1]))
 
 
@@ -99,23 +120,64 @@ def calibrate(model: Classifier, features: np.ndarray, labels: np.ndarray) -> Cl
     return Classifier(model.weights, model.offset, max(0.0, float(scale.weights[0])), scale.offset)
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray,
-             rounds: int = ROUNDS) -> tuple[Classifier, Classifier, float]:
-    """A classifier for each view, and the log-odds of a good label. ``labels`` are 1, 0, or -1 for unlabelled rows."""
+def _opinion(model: Classifier, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, whether the model takes it for good, and the step of certainty; step 0 is not sure enough."""
+    odds = model.odds(features)
+    above = (np.abs(odds) - np.log(SURE / (1 - SURE))) * 20
+    return odds > 0, np.clip(np.floor(above) + 1, 0, CERTAINTY_STEPS - 1).astype(int)
+
+
+def _certainty(views: Views, models: list[Classifier]) -> np.ndarray:
+    """How many rows each model is how sure of."""
+    return np.stack([np.bincount(_opinion(m, x)[1], minlength=CERTAINTY_STEPS) for m, x in zip(models, views)]).astype(np.float32)
+
+
+def _lessons(views: Views, teachers: list[Classifier], weights: list[np.ndarray], pupils: list[Classifier]) -> np.ndarray:
+    """Slope and curvature of each pupil's likelihood over the labels that the other view's teacher gives."""
+    out = []
+    for view, pupil in enumerate(pupils):
+        good, step = _opinion(teachers[1 - view], views[1 - view])
+        weight = weights[1 - view][step]
+        taught = weight > 0
+        out.append(_slopes(views[view][taught], good[taught], np.append(pupil.weights, pupil.offset), weight[taught]).ravel())
+    return np.concatenate(out).astype(np.float32)
+
+
+def co_train(views: Views, labels: np.ndarray, rounds: int = ROUNDS, pool: Pool | None = None,
+             sample_rows: int = SAMPLE_ROWS) -> tuple[Classifier, Classifier, float]:
+    """A classifier for each view, and the log-odds of a good label. ``labels`` are 1, 0, or -1 for unlabelled rows.
+
+    ``pool`` adds up what a function makes of all unlabelled rows; without it,
+    these are the unlabelled rows of ``views``.  Their labels weigh as much as
+    those of ``sample_rows`` rows would, so that they never drown the given ones.
+    """
     known = np.flatnonzero(labels >= 0)
     held, taught = known[::4], np.setdiff1d(known, known[::4])
-    given = [np.where(np.isin(np.arange(len(labels)), taught), labels, -1) for _ in views]
-    pool = labels < 0
-    most = max(1, int(ROUND_SHARE * pool.sum()))
-    models = [fit(x[g >= 0], g[g >= 0]) for x, g in zip(views, given)]
-    for _ in range(rounds):
-        for teacher, pupil in ((0, 1), (1, 0)):
-            chance = 1 / (1 + np.exp(-np.clip(models[teacher].odds(views[teacher]), -30, 30)))
-            sure = np.maximum(chance, 1 - chance)
-            free = np.flatnonzero(pool & (given[pupil] < 0) & (sure >= SURE))
-            chosen = free[np.argsort(-sure[free], kind="stable")[:most]]
-            given[pupil][chosen] = chance[chosen] > 0.5
-        models = [fit(x[g >= 0], g[g >= 0]) for x, g in zip(views, given)]
+    if pool is None:
+        rest = (views[0][labels < 0], views[1][labels < 0])
+
+        def pool(work):
+            return work(rest)
+
+    models = [fit(x[taught], labels[taught]) for x in views]
+    for done in range(1, rounds + 1):
+        teachers = models
+        counts = pool(partial(_certainty, models=teachers))
+        rows = counts[0].sum()
+        if not rows:
+            break
+        weights = []
+        for count in counts:
+            # The surest ones first; where the share ends within a step, all rows of the step weigh less.
+            surer = count[::-1].cumsum()[::-1] - count
+            weight = np.clip((done * ROUND_SHARE * rows - surer) / np.maximum(count, 1), 0, 1)
+            weight[0] = 0
+            weights.append(weight * min(1.0, sample_rows / rows))
+        for _ in range(ROUND_STEPS):
+            sums = pool(partial(_lessons, teachers=teachers, weights=weights, pupils=models))
+            ends = np.cumsum([0] + [(x.shape[1] + 1) * (x.shape[1] + 2) for x in views])
+            models = [fit(x[taught], labels[taught], steps=1, start=m, more=sums[i:j].reshape(-1, x.shape[1] + 1))
+                      for x, m, i, j in zip(views, models, ends, ends[1:])]
     text, meta = (calibrate(m, x[held], labels[held]) for m, x in zip(models, views))
     good = int((labels == 1).sum())
     return text, meta, float(np.log((good + 1) / (len(known) - good + 1)))
@@ -130,21 +192,50 @@ def _described(meta: list[str]) -> Column:
         F.coalesce(F.col(column(c)).cast("string"), F.lit("")), "\x1e\x1f", "")) for i, c in enumerate(meta)])
 
 
+def _split(values: list[bytes]) -> Views:
+    """Both views of documents given as their description and text in one."""
+    parts = [v.partition(b"\x1e") for v in values]
+    return (np.array([text_features(t) for _, _, t in parts], np.float32).reshape(-1, TEXT_FEATURES),
+            np.array([meta_features(m.decode()) for m, _, _ in parts], np.float32).reshape(-1, META_SLOTS))
+
+
+def _unpacked(features: pa.Array | pa.ChunkedArray) -> Views:
+    both = np.frombuffer(b"".join(features.to_pylist()), np.float32).reshape(-1, TEXT_FEATURES + META_SLOTS)
+    return both[:, :TEXT_FEATURES], both[:, TEXT_FEATURES:]
+
+
+def _pool(rows: DataFrame) -> Pool:
+    """Adds up what a function makes of the ``features`` of all rows, batch by batch."""
+    def total(work: Callable[[Views], np.ndarray]) -> np.ndarray:
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            out = None
+            for batch in batches:
+                if batch.num_rows:
+                    part = work(_unpacked(batch.column(0)))
+                    out = part if out is None else out + part
+            if out is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary()), pa.array([list(out.shape)])], ["sums", "shape"])
+
+        parts = rows.select("features").mapInArrow(summed, "sums binary, shape array<bigint>").collect()
+        return sum(np.frombuffer(r.sums, np.float32).reshape(r.shape).astype(np.float64) for r in parts)
+
+    return total
+
+
 def train(df: DataFrame, text: str, meta: list[str], label: str, sample_rows: int = SAMPLE_ROWS) -> Models | None:
-    """The two classifiers, from about ``sample_rows`` labelled (1 or 0) and as many unlabelled rows; None without labels."""
-    rows = df.select(F.col(column(text)).alias("text"), _described(meta).alias("meta"),
+    """The two classifiers, from about ``sample_rows`` labelled (1 or 0) and all unlabelled rows; None without labels."""
+    rows = df.select(F.concat(_described(meta), F.lit("\x1e"), F.coalesce(F.col(column(text)), F.lit(""))).alias("text"),
                      F.coalesce(F.col(column(label)).cast("int"), F.lit(-1)).alias("label"))
-    sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
-    labelled = sum(n for k, n in sizes.items() if k >= 0)
-    if not labelled:
+    fields = pa.schema([("features", pa.binary())])
+    rows = written(with_text_columns(
+        rows, "text", fields, lambda: lambda texts: [[x.tobytes() for x in np.hstack(_split(texts))]], keep_text=False), "quality-features")
+    labelled, unlabelled = rows.where("label >= 0"), rows.where("label < 0")
+    count = labelled.count()
+    if not count:
         return None
-    shares = {k: min(1.0, sample_rows / (n if k < 0 else labelled)) for k, n in sizes.items()}
-    fields = pa.schema([("features", pa.list_(pa.float32()))])
-    sample = with_text_columns(rows.sampleBy("label", shares, seed=7), "text", fields,
-                               lambda: lambda texts: [[text_features(t) for t in texts]], keep_text=False).toArrow()
-    views = (np.array(sample["features"].to_pylist(), np.float32).reshape(-1, TEXT_FEATURES),
-             np.array([meta_features(m) for m in sample["meta"].to_pylist()], np.float32).reshape(-1, META_SLOTS))
-    return co_train(views, sample["label"].to_numpy())
+    sample = labelled.sample(min(1.0, sample_rows / count), seed=7).toArrow()
+    return co_train(_unpacked(sample["features"]), sample["label"].to_numpy(),
+                    pool=_pool(unlabelled) if unlabelled.take(1) else None, sample_rows=sample_rows)
 
 
 def score(df: DataFrame, text: str, meta: list[str], models: Models | None) -> DataFrame:
@@ -167,9 +258,7 @@ def score(df: DataFrame, text: str, meta: list[str], models: Models | None) -> D
         of_text, of_meta = (Classifier(*p) for p in parts)
 
         def scored(values: list[bytes]) -> list:
-            split = [v.partition(b"\x1e") for v in values]
-            odds = [of_text.odds(np.array([text_features(t) for _, _, t in split]).reshape(-1, TEXT_FEATURES)),
-                    of_meta.odds(np.array([meta_features(m.decode()) for m, _, _ in split]).reshape(-1, META_SLOTS))]
+            odds = [m.odds(x) for m, x in zip((of_text, of_meta), _split(values))]
             odds.append(odds[0] + odds[1] - usual)
             return [1 / (1 + np.exp(-np.clip(o, -30, 30))) for o in odds]
 

@@ -201,3 +201,12 @@ def test_views_teach_each_other():
     text, meta, usual = quality.co_train(views, labels)
     odds = text.odds(views[0]) + meta.odds(views[1]) - usual
     assert ((odds > 0) == (truth == 1))[60:].mean() > 0.95
+
+
+def test_rare_sources_are_learned_from_unlabelled_documents(spark):
+    texts = ["A plain sentence about the weather in the hills today", "$$$ ### 777 %%% WIN 999 $$$ @@@"]
+    rows = [(texts[i % 2], "web", 1 - i % 2 if i < 200 else None) for i in range(4000)] + [(texts[1], "rare", None)] * 8
+    df = spark.createDataFrame(rows, "text string, source string, label int")
+    _, meta, _ = quality.train(df, "text", ["source"], "label", sample_rows=200)
+    rare, unseen = meta.odds(np.stack([quality.meta_features(f"0={s}") for s in ("rare", "unseen")]))
+    assert rare < unseen - 0.01
