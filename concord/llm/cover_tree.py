@@ -134,7 +134,10 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     trees = [pickle.loads(t.as_py()) for t in table["tree"]]
     units = [unit_vectors(t[2]) for t in trees]
     levels = [[Level(*x) for x in t[3]] for t in trees]
-    within = len(trees) == 1
+    within = key[1] == key[2]
+    if not within and len(trees) == 1:
+        # The other block has no vectors of this length.
+        return pa.table({n: pa.array([], pa.int64()) for n in ("point", "links", "reached")})
     found = list(close_pairs(units[0], levels[0], units[-1], levels[-1], cosine))
     a, b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
     if within:

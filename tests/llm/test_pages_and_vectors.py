@@ -122,6 +122,13 @@ def test_close_vectors_match_all_pairs(spark):
     assert all((got[1000 + i].n_links, got[1000 + i].kept) == (0, True) for i in range(len(odd)))
 
 
+def test_links_of_a_rare_length_are_counted_once(spark):
+    # Three close vectors of each length, over four blocks: some blocks have two of a length, others none.
+    rows = [(10 * n + i, [1.0 + i / 100] + [1.0] * n) for n in range(1, 13) for i in range(3)]
+    df = spark.createDataFrame(rows, "id int, v array<float>")
+    assert {r.n_links for r in cover_tree.near_duplicates(df, "id", "v", 0.99, block_vectors=9).collect()} == {2}
+
+
 JOBS = [jobs.shard_placement, jobs.page_texts, jobs.benchmark_overlap, jobs.document_quality, jobs.near_duplicate_documents,
         jobs.archived_captures, jobs.document_languages, jobs.personal_data, jobs.token_round_trip, jobs.near_duplicate_embeddings]
 
