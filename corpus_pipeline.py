@@ -35,7 +35,10 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without any letters; where ``lang`` is NULL, put the predicted language."""
+    """Drop documents without any letters; where ``lang`` is NULL, put the predicted language.
+
+    A given ``lang`` wins over the prediction, which is learned from the given ones, so wrong ones stay.
+    """
     prepare(spark)
     model = language.train(docs, "text", "lang")
     neutral, names = _neutral(docs)
