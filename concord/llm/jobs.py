@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.llm import bpe, cover_tree, decontamination, html_wrappers, language, pii, quality, sharding, simhash, warc
+from concord.llm import bpe, cover_tree, decontamination, html_wrappers, language, pii, quality, secrets, sharding, simhash, warc
 from concord.llm.tables import prepare, written
 from concord.session import run_folder
 
@@ -27,6 +27,17 @@ def _digest_of_list(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
 
 
+def _span_digests(found: str, kinds: tuple[str, ...]) -> list[Column]:
+    """Number of base spans by kind, their digest, and all spans as text, of the spans in column ``found``."""
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(f"{found}.base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return [*map(number, kinds), F.sha2(listed(f"{found}.base"), 256).alias("base_sha256"), listed(f"{found}.all").alias("spans")]
+
+
 def shard_placement(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shard of every document."""
     return sharding.place(_table(spark, source_dir, "documents").select("doc_id"), ["doc_id"], SHARDS)
@@ -102,15 +113,13 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: how many emails, IP addresses, card and phone numbers, and where all personal data lies."""
     found = pii.find_personal_data(_table(spark, source_dir, "documents").select("doc_id", "text"), "text")
+    return found.select("doc_id", *_span_digests("personal_data", pii.KINDS))
 
-    def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    def number(kind: str) -> Column:
-        return F.size(F.filter("personal_data.base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return found.select("doc_id", *[number(k) for k in pii.KINDS],
-                        F.sha2(listed("personal_data.base"), 256).alias("base_sha256"), listed("personal_data.all").alias("spans"))
+def secret_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how many assigned secrets, access keys and hexadecimal keys, and where all secrets lie."""
+    found = secrets.find_secrets(_table(spark, source_dir, "documents").select("doc_id", "text"), "text")
+    return found.select("doc_id", *_span_digests("secrets", secrets.KINDS[:3]))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
