@@ -74,10 +74,6 @@ def normalize_for_json(df: DataFrame, columns: list[str]) -> list[Column]:
     return out
 
 
-def email_block(c: Column) -> Column:
-    """The block an email belongs to: its lower-cased domain, or the whole lower-cased email without '@'.
-
-    Equal lower-cased emails share a block, and so do emails whose domains
-    are equal; every catalog violation therefore lies within one block.
-    """
-    return F.coalesce(F.lower(email_domain(c)), F.lower(c))
+def name_key(first: Column, last: Column, email: Column) -> Column:
+    """Join key for people of one name at one mail domain; NULL if any part is missing."""
+    return F.concat(F.lower(first), F.lit("\n"), F.lower(last), F.lit("\n"), email_domain(email))

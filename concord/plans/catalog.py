@@ -42,7 +42,8 @@ class Rule:
     ``build`` returns the evidence columns and, for priced rules, an
     ``impact_cents`` column; ``columns`` lists the evidence columns only, and
     is empty where all that ``build`` returns is evidence.
-    ``tables`` names the sources the rule reads.
+    ``tables`` names the sources the rule reads.  ``person`` names the evidence
+    columns that say whom a violation is about: an email, or first name, last name and email.
     """
 
     id: str
@@ -54,7 +55,7 @@ class Rule:
     explanation: str
     actions: tuple[ActionTemplate, ...] = field(default_factory=tuple)
     tables: tuple[str, ...] = ()
-    block_column: str | None = None
+    person: tuple[str, ...] = ()
 
 
 def _priced(build, impact_column):
@@ -95,7 +96,7 @@ CATALOG: tuple[Rule, ...] = (
         ),
         tables=("crm_account", "crm_contact", "billing_customer", "billing_subscription_history",
                 "billing_invoice"),
-        block_column="contact_email",
+        person=("contact_email",),
     ),
     Rule(
         id="D2",
@@ -117,7 +118,7 @@ CATALOG: tuple[Rule, ...] = (
                            "Reassign {contact_email} to Customer Success Manager"),
         ),
         tables=("crm_contact", "billing_customer", "billing_subscription_history", "billing_invoice"),
-        block_column="contact_email",
+        person=("contact_email",),
     ),
     Rule(
         id="D3",
@@ -135,7 +136,7 @@ CATALOG: tuple[Rule, ...] = (
                            "Merge HubSpot contact {hubspot_email} into the canonical Salesforce email {sf_email}"),
         ),
         tables=("crm_contact", "marketing_contact"),
-        block_column="sf_email",
+        person=("first_name", "last_name", "sf_email"),
     ),
     Rule(
         id="D4",
@@ -157,7 +158,7 @@ CATALOG: tuple[Rule, ...] = (
                            "Add {property_email} to HubSpot 'Recent Refunds — Win Back' sequence"),
         ),
         tables=("marketing_contact", "billing_customer", "billing_charge", "billing_refund"),
-        block_column="property_email",
+        person=("property_email",),
     ),
     Rule(
         id="D5",
@@ -176,7 +177,7 @@ CATALOG: tuple[Rule, ...] = (
                            "Create Salesforce Account for Stripe customer {email}"),
         ),
         tables=("billing_customer", "billing_invoice", "marketing_contact"),
-        block_column="email",
+        person=("email",),
     ),
 )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from concord.functions.evidence import with_fingerprint
-from concord.functions.text import email_block
+from concord.functions.text import email_key, name_key
 from concord.functions.templates import parameters_json, render_template
 from concord.plans.catalog import CATALOG, Rule, select_rules
 
@@ -58,10 +58,17 @@ def actions_column(df: DataFrame, rule: Rule):
     return F.array(*items).cast(T.ArrayType(ACTION_TYPE))
 
 
-def rule_envelope(rule: Rule, src: Mapping[str, DataFrame], company_id: str, with_block: bool = False) -> DataFrame:
-    """One rule's violations in the common envelope (plus their email ``block`` if asked)."""
+def person_key(rule: Rule) -> Column:
+    """Whom a violation is about, as ``email:`` or ``name:`` and the key by which the rule links records."""
+    columns = [F.col(c) for c in rule.person]
+    return (F.concat(F.lit("email:"), email_key(*columns)) if len(columns) == 1
+            else F.concat(F.lit("name:"), name_key(*columns)))
+
+
+def rule_envelope(rule: Rule, src: Mapping[str, DataFrame], company_id: str, with_person: bool = False) -> DataFrame:
+    """One rule's violations in the common envelope (plus the ``person`` they are about if asked)."""
     df = fingerprinted(rule, src)
-    extra = [email_block(F.col(rule.block_column)).alias("block")] if with_block else []
+    extra = [person_key(rule).alias("person")] if with_person else []
     return df.select(F.lit(company_id).alias("company_id"), "rule_id", F.lit(rule.severity).alias("severity"),
                      "violation_id", "evidence_json", F.col("impact_cents").cast("bigint"),
                      actions_column(df, rule).alias("actions"), *extra)
@@ -72,16 +79,16 @@ def empty_envelope(spark: SparkSession) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, src: Mapping[str, DataFrame], rule_ids: Iterable[str] | None = None,
-              company_id: str = "demo", catalog=CATALOG, with_block: bool = False) -> DataFrame:
+              company_id: str = "demo", catalog=CATALOG, with_person: bool = False) -> DataFrame:
     """Every violation of the selected rules, in one envelope.
 
     ``rule_ids=None`` selects the whole catalog; unknown ids are ignored and
     an empty selection gives no rows.  Repeated rows are kept.
     """
-    parts = [rule_envelope(r, src, company_id, with_block) for r in select_rules(rule_ids, catalog)]
+    parts = [rule_envelope(r, src, company_id, with_person) for r in select_rules(rule_ids, catalog)]
     if not parts:
         empty = empty_envelope(spark)
-        return empty.withColumn("block", F.lit(None).cast("string")) if with_block else empty
+        return empty.withColumn("person", F.lit(None).cast("string")) if with_person else empty
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -65,6 +65,12 @@ def landing_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+def as_landed(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with the columns of ``landing_schema``; missing ones are NULL, others are left out."""
+    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) if f.name in rows.columns
+                        else F.lit(None).cast(f.dataType).alias(f.name) for f in landing_schema(table)])
+
+
 def table_path(root: str, table: str) -> str:
     """Location of a landed table: a Parquet file or folder under ``root``."""
     return f"{root.rstrip('/')}/{table}.parquet"

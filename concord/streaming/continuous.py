@@ -1,33 +1,11 @@
-"""Continuous reconcile: keep the violation store equal to the rules over landed data.
+"""Continuous reconcile: read the source landings as streams and keep the violation store equal to the rules.
 
 The eight source landings are read as file streams with their schemas and
 merged into one stream (one struct column per table), so a single query and
-a single checkpoint cover all of them.  Each micro-batch:
-
-1. appends its rows to a per-table landed table, in a partition named by the
-   batch id (rewritten whole on replay, so a replayed batch adds nothing);
-2. finds the email blocks the batch touches (see below);
-3. runs the catalog rules over the landed rows of those blocks only;
-4. appends the touched blocks and their new violations to the store's change
-   log under ``batch_id``; every few batches the whole store is compacted into
-   a base snapshot;
-5. marks the batch as committed.  Readers see committed batches only, so they
-   never meet one that is half written, and a stop between steps loses nothing.
-
-``initial_load`` takes everything landed as one batch, reconciles it in full
-and writes it as a base snapshot; it saves a first load the search for blocks.
-
-Every catalog violation lies within one email block: D1, D2, D4 and D5 join
-records on equal lower-cased emails, and D3 on equal domains, so all records
-of a violation share the lower-cased domain (or, without an '@', the whole
-lower-cased email).  Records without an email belong to the blocks of the
-customers, contacts and charges they point to.  A block the batch does not
-touch keeps its violations, so the work per batch follows the blocks it
-changes, not everything landed.  Violations that disappear are gone from the
-next version.  The result after each batch equals the rules over all rows
-landed so far, whatever the batch sizes, arrival order or restarts; and
-because violation ids are content hashes, approvals recorded against an id
-attach again when it reappears.
+a single checkpoint cover all of them.  Each micro-batch goes to an
+``IncrementalReconciler``, which re-checks the people it concerns.  The result
+after each batch equals the rules over all rows landed so far, whatever the
+batch sizes, arrival order or restarts.
 """
 
 from __future__ import annotations
@@ -36,21 +14,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from concord.functions.text import email_block
-from concord.plans.reconcile import ENVELOPE_SCHEMA, reconcile
-from concord.sources.catalog import SOURCE_TABLES, landing_schema
-from concord.streaming.snapshots import path_exists, version_path, versions, write_version
+from concord.plans.incremental import IncrementalReconciler
+from concord.sources.catalog import landing_schema
 from concord.streaming.state import file_stream
 
 
-_BATCH = T.StructField("batch_id", T.LongType())
-TOUCHED = T.StructType([T.StructField("block", T.StringType()), _BATCH])
-STORED = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("block", T.StringType())])
-CHANGES = T.StructType([*STORED.fields, _BATCH])
-
-
 def merged_stream(spark: SparkSession, landings: Mapping[str, str], max_files: int | None = 1) -> DataFrame:
     """One stream of ``(table_name, <table>: struct)`` rows over all landings."""
     parts = []
@@ -64,81 +33,25 @@ def merged_stream(spark: SparkSession, landings: Mapping[str, str], max_files: i
 
 
 class ContinuousReconciler:
-    """Keeps ``store_root`` equal to the catalog rules over all landed rows."""
+    """Feeds new files of ``landings`` (folder by table) to the violation store under ``work_root``."""
 
     def __init__(self, spark: SparkSession, landings: Mapping[str, str], work_root: str,
-                 company_id: str = "demo", rule_ids=None, compact_every: int = 10):
-        """``compact_every``: write a base snapshot of the store after this many batches."""
+                 company_id: str = "demo", rule_ids=None, compact_every: int = 10, buckets: int = 64):
         self.spark = spark
         self.landings = dict(landings)
-        self.root = work_root.rstrip("/")
-        self.company_id = company_id
-        self.rule_ids = rule_ids
+        self.reconciler = IncrementalReconciler(spark, work_root, company_id, rule_ids, compact_every, buckets)
         self.in_full = False
-        self.compact_every = compact_every
-
-    @property
-    def store_root(self) -> str:
-        return f"{self.root}/store"
-
-    @property
-    def landed_root(self) -> str:
-        return f"{self.root}/landed"
-
-    def landed(self, table: str) -> DataFrame:
-        """Rows of one table landed so far, with the ``batch_id`` that brought them."""
-        schema = T.StructType(landing_schema(table).fields + [T.StructField("batch_id", T.LongType())])
-        if not path_exists(self.spark, self.landed_root):
-            return self.spark.createDataFrame([], schema)
-        merged = T.StructType([T.StructField(table, landing_schema(table)), T.StructField("table_name", T.StringType()),
-                               T.StructField("batch_id", T.LongType())])
-        rows = self.spark.read.schema(merged).parquet(self.landed_root).where(F.col("table_name") == table)
-        return rows.select(f"{table}.*", "batch_id")
-
-    def _committed(self) -> int:
-        """The newest committed batch; -1 if there is none."""
-        return max(versions(self.spark, f"{self.store_root}/committed"), default=-1)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._committed():
-            return  # replayed after a stop that came once the store was complete
-        self._reconcile_batch(batch, batch_id)
-        write_version(self.spark.range(1), f"{self.store_root}/committed", batch_id)
-
-    def _reconcile_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # One write per batch: every table's rows land in partition (table_name, batch_id),
-        # rewritten whole if the batch is replayed.
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "batch_id")
-         .parquet(self.landed_root))
-        landed = {t: self.landed(t).where(F.col("batch_id") <= batch_id) for t in SOURCE_TABLES}
-        if self.in_full:
-            full = reconcile(self.spark, {t: df.drop("batch_id") for t, df in landed.items()}, self.rule_ids,
-                             self.company_id, with_block=True)
-            write_version(full, f"{self.store_root}/base", batch_id)
-            return
-        new = {t: df.where(F.col("batch_id") == batch_id) for t, df in landed.items()}
-        _write_batch(affected_blocks(new, landed), f"{self.store_root}/touched", batch_id)
-        blocks = self._logged("touched", TOUCHED).where(F.col("batch_id") == batch_id)
-        scoped = {t: df.persist() for t, df in scope_sources(landed, blocks.select("block")).items()}
-        try:
-            fresh = reconcile(self.spark, scoped, self.rule_ids, self.company_id, with_block=True)
-            _write_batch(fresh, f"{self.store_root}/changes", batch_id)
-        finally:
-            for df in scoped.values():
-                df.unpersist()
-        if batch_id % self.compact_every == self.compact_every - 1:
-            write_version(self._store_after(batch_id), f"{self.store_root}/base", batch_id)
-
-    def _logged(self, name: str, schema: T.StructType) -> DataFrame:
-        """One of the store's logs; empty if no batch has written to it."""
-        path = f"{self.store_root}/{name}"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        # Written once, as each table of the batch is read several times.
+        staged = f"{self.reconciler.root}/staged/batch={batch_id}"
+        batch.write.mode("overwrite").partitionBy("table_name").parquet(staged)
+        rows = self.spark.read.schema(batch.schema).parquet(staged)
+        tables = {t: rows.where(F.col("table_name") == t).select(f"{t}.*") for t in self.landings}
+        self.reconciler.add(tables, batch_id, self.in_full)
 
     def initial_load(self, checkpoint: str) -> None:
-        """Process everything landed and not yet seen as one batch, reconciled in full."""
+        """Process everything landed as the first batch, reconciled in full."""
         self.in_full = True
         try:
             self.run(checkpoint, max_files=None)
@@ -152,112 +65,6 @@ class ContinuousReconciler:
              .trigger(availableNow=True).start())
         q.awaitTermination()
 
-    def store_at(self, upto: int | None = None) -> DataFrame:
-        """The violation store as of committed batch ``upto`` (default: the latest)."""
-        last = self._committed()
-        return self._store_after(last if upto is None else min(upto, last)).drop("block")
-
-    def _store_after(self, batch_id: int) -> DataFrame:
-        """The newest base snapshot, minus the blocks touched after it, plus each touched
-        block's violations from the latest batch that touched it; with their ``block``."""
-        bases = [v for v in versions(self.spark, f"{self.store_root}/base") if v <= batch_id]
-        base = (self.spark.read.schema(STORED).parquet(version_path(f"{self.store_root}/base", bases[-1])) if bases
-                else self.spark.createDataFrame([], STORED))
-        since = F.col("batch_id").between(bases[-1] + 1 if bases else 0, batch_id)
-        latest = self._logged("touched", TOUCHED).where(since).groupBy("block").agg(F.max("batch_id").alias("batch_id"))
-        changed = self._logged("changes", CHANGES).where(since).join(latest, ["block", "batch_id"], "left_semi")
-        return base.join(latest, "block", "left_anti").select(*STORED.names).unionByName(changed.select(*STORED.names))
-
-    def batches(self) -> list[int]:
-        """Batch ids processed so far (read from the landed partitions)."""
-        if not path_exists(self.spark, self.landed_root):
-            return []
-        rows = self.spark.read.parquet(self.landed_root).select("batch_id").distinct().collect()
-        return sorted(r[0] for r in rows)
-
-    def store(self) -> DataFrame:
-        """The current violation store."""
-        return self.store_at()
-
-
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's rows to ``root`` partition ``batch_id``, replacing a replayed batch's rows."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(root))
-
-
-def _ids(df: DataFrame, column: str, alias: str = "_id") -> DataFrame:
-    return df.where(F.col(column).isNotNull()).select(F.col(column).alias(alias)).distinct()
-
-
-def _blocks_of(df: DataFrame, email_col: str) -> DataFrame:
-    return df.where(F.col(email_col).isNotNull()).select(email_block(F.col(email_col)).alias("block"))
-
-
-def affected_blocks(new: Mapping[str, DataFrame], landed: Mapping[str, DataFrame]) -> DataFrame:
-    """Email blocks whose violations can change because of the ``new`` rows.
-
-    Rows with an email name their block; subscriptions, invoices, charges and
-    refunds reach it through the customer they point to, accounts through
-    their contacts.  Only ids travel: every step is a semi-join of landed
-    rows against the (distinct) ids the batch mentions.
-    """
-    customers = landed["billing_customer"]
-    charges = landed["billing_charge"]
-    subs = landed["billing_subscription_history"]
-    inv = new["billing_invoice"]
-    customer_ids = (_ids(new["billing_subscription_history"], "customer_id")
-                    .unionByName(_ids(inv, "customer_id"))
-                    .unionByName(_ids(subs.join(_ids(inv, "subscription_id"), subs["id"] == F.col("_id"), "left_semi"),
-                                      "customer_id"))
-                    .unionByName(_ids(new["billing_charge"], "customer_id"))
-                    .unionByName(_ids(charges.join(_ids(new["billing_refund"], "charge_id"),
-                                                   charges["id"] == F.col("_id"), "left_semi"), "customer_id"))
-                    .distinct())
-    contacts = landed["crm_contact"]
-    parts = [
-        _blocks_of(new["crm_contact"], "email"),
-        _blocks_of(new["billing_customer"], "email"),
-        _blocks_of(new["marketing_contact"], "property_email"),
-        _blocks_of(contacts.join(_ids(new["crm_account"], "id"), contacts["account_id"] == F.col("_id"), "left_semi"),
-                   "email"),
-        _blocks_of(customers.join(customer_ids, customers["id"] == F.col("_id"), "left_semi"), "email"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
-def scope_sources(landed: Mapping[str, DataFrame], blocks: DataFrame) -> dict[str, DataFrame]:
-    """The landed rows that belong to ``blocks``, table by table.
-
-    Contacts, customers and marketing records by their email's block;
-    accounts by their contacts; subscriptions, charges and invoices by their
-    customer (invoices also by subscription); refunds by their charge.
-    Every record a violation of these blocks reads is kept, so the rules over
-    the scoped tables give exactly those blocks' violations.
-    """
-    def in_blocks(df, email_col):
-        return df.join(blocks, email_block(df[email_col]) == blocks["block"], "left_semi")
-
-    contacts = in_blocks(landed["crm_contact"], "email")
-    customers = in_blocks(landed["billing_customer"], "email")
-    marketing = in_blocks(landed["marketing_contact"], "property_email")
-    accounts = landed["crm_account"].join(_ids(contacts, "account_id"), F.col("id") == F.col("_id"), "left_semi")
-    cust_ids = _ids(customers, "id")
-    subs = landed["billing_subscription_history"]
-    subs = subs.join(cust_ids, subs["customer_id"] == F.col("_id"), "left_semi")
-    charges = landed["billing_charge"]
-    charges = charges.join(cust_ids, charges["customer_id"] == F.col("_id"), "left_semi")
-    refunds = landed["billing_refund"]
-    refunds = refunds.join(_ids(charges, "id"), refunds["charge_id"] == F.col("_id"), "left_semi")
-    inv = landed["billing_invoice"]
-    by_customer = cust_ids.select(F.col("_id").alias("_c"), F.lit(True).alias("_by_c"))
-    by_sub = _ids(subs, "id").select(F.col("_id").alias("_s"), F.lit(True).alias("_by_s"))
-    inv = (inv.join(by_customer, inv["customer_id"] == F.col("_c"), "left")
-           .join(by_sub, inv["subscription_id"] == F.col("_s"), "left")
-           .where(F.col("_by_c") | F.col("_by_s")).drop("_c", "_by_c", "_s", "_by_s"))
-    return {"crm_account": accounts, "crm_contact": contacts, "billing_customer": customers,
-            "billing_subscription_history": subs, "billing_invoice": inv, "billing_charge": charges,
-            "billing_refund": refunds, "marketing_contact": marketing}
+    def store(self, batches: int | None = None) -> DataFrame:
+        """The violation store after the first ``batches`` batches (default: all)."""
+        return self.reconciler.store(batches)

@@ -31,6 +31,16 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def newest_version(spark: SparkSession, root: str) -> int:
+    """The newest committed version; -1 if there is none. Looks into no older folders."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return -1
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p)), reverse=True)
+    found = (int(n[2:]) for n in names if n.startswith("v=") and path_exists(spark, f"{root}/{n}/_SUCCESS"))
+    return next(found, -1)
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:012d}"
 

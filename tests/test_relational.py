@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from concord.functions.text import email_block, email_domain
+from concord.functions.text import email_domain, name_key
 from concord.operators.relational import current_rows, email_join, latest_per_key, missing_in
 
 T = dt.datetime(2025, 1, 1)
@@ -38,7 +38,8 @@ def test_current_rows_drop_false_and_null(spark):
     assert [r.id for r in current_rows(df).collect()] == ["a"]
 
 
-def test_domains_and_blocks(spark):
+def test_domains_and_names(spark):
     df = spark.createDataFrame([("a@B.com",), ("nope",), ("x@@y",), ("p@q@r",), (None,)], "e string")
-    rows = df.select(email_domain(F.col("e")).alias("d"), email_block(F.col("e")).alias("b")).collect()
-    assert [(r.d, r.b) for r in rows] == [("B.com", "b.com"), (None, "nope"), ("", ""), ("q", "q"), (None, None)]
+    rows = df.select(email_domain(F.col("e")).alias("d"), name_key(F.lit("Jo"), F.lit("LEE"), F.col("e")).alias("n")).collect()
+    assert [(r.d, r.n) for r in rows] == [("B.com", "jo\nlee\nB.com"), (None, None), ("", "jo\nlee\n"), ("q", "jo\nlee\nq"),
+                                          (None, None)]

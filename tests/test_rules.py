@@ -32,7 +32,7 @@ def test_rule_matches_reference_sql(spark, name, scale, sf_mid):
 
 
 def test_sql_rule_equals_dataframe_rule(spark, sf_mid):
-    assert spark_rows(jobs.sql_rule(spark, sf_mid)) == spark_rows(jobs.churned_still_billed(spark, sf_mid))
+    assert spark_rows(jobs.sql_rule(spark, sf_mid)) == spark_rows(jobs.orphan_by_absence(spark, sf_mid))
 
 
 def test_alias_aware_laws(spark, sf_mid):
