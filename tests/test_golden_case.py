@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from concord.plans import effects
 from concord.plans import reconcile as rc
 from concord.plans import rules
 from concord.sources.catalog import SOURCE_TABLES, landing_schema
@@ -99,3 +101,18 @@ def test_actions_drafted(spark, people):
     assert [(r.rule_id, r.impact_cents, a.action_type, a.parameters_json, a.description) for r in rows for a in r.actions] == DRAFTED
     exposed = {r.customer_id: r.impact_cents for r in rc.customer_exposure(rc.reconcile(spark, people), people).collect()}
     assert exposed == {"u1": 500, "u2": 700, "u3": None, "u4": 1000}
+
+
+def test_effect_of_corrections(spark, people, tmp_path):
+    """Dee leaves no sequence by being marked unqualified; cancelling Ann's subscription settles her case."""
+    marketing, billing = (lambda drafted, system=system: drafted.where(F.col("target_system") == system) for system in ("hubspot", "stripe"))
+    at = F.lit("2026-07-01").cast("timestamp")
+    rows = effects.correction_effect(spark, people, [marketing, billing], at, str(tmp_path / "effect")).collect()
+    untouched = [(rule, None, 1, 0, 1) for rule in ("D2", "D3", "D5")]
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        *[(batch, *row) for batch in (1, 2) for row in untouched],
+        # No marketing contact has Ann's email.
+        (1, "D1", None, 1, 0, 1), (1, "D4", "remove_from_sequence", 1, 0, 1),
+        (2, "D1", "cancel_subscription", 1, 1, 0), (2, "D4", None, 1, 0, 1)], key=str)
+    listed = spark.read.parquet(str(tmp_path / "effect/batch=2/violations"))
+    assert [r.rule_id for r in listed.where("cleared").collect()] == ["D1"]
