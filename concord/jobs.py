@@ -19,12 +19,13 @@ from concord.plans import company_rules as own
 from concord.plans import entities as ent
 from concord.plans import inference as inf
 from concord.plans import profiles as pf
+from concord.plans import proposals
 from concord.plans import reconcile as rc
 from concord.plans import rules, timelines
 from concord.plans.catalog import CATALOG, Rule
 from concord.plans.specs import fold_submissions
 from concord.sources.snapshot import load_snapshots
-from concord.session import checkpoint_root, configure, run_folder
+from concord.session import checkpoint_root, configure, new_folder, run_folder
 from concord.sources.catalog import SOURCE_TABLES, landed_parts, load_sources, load_table
 from concord.sources.stores import ViolationStore, reread
 
@@ -301,11 +302,38 @@ def profile_columns(spark: SparkSession, source_dir: str, cap: int = 50, k: int
 
 
 def onboarding_profile_run(spark: SparkSession, source_dir: str, max_columns: int = 5) -> DataFrame:
-    """Onboarding scan: profile up to five categorical columns per table and write the profile."""
+    """Onboarding scan: profile up to five categorical columns per table.
+
+    Writes the profile and, beside it, an error for each table or column that cannot be read.
+    """
+    configure(spark)
+    folder = run_folder(spark, "onboarding")
+    tables, missing = pf.readable_tables(lambda t: load_table(spark, source_dir, t))
+    profile, damaged = pf.without_damaged_columns(tables, lambda found: reread(
+        spark, pf.onboarding_profile(spark, found, max_columns), new_folder(folder, "profile")))
+    spark.createDataFrame(missing + damaged, pf.ERROR_SCHEMA).write.parquet(f"{folder}/errors")
+    return profile
+
+
+def onboarding_proposal_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The proposed entity mappings of a company's tables.
+
+    Writes all parts of the proposal (entities, catalog rules, vocabulary terms) with the ids by which a user
+    accepts them, and an error for each table or column that cannot be read.
+    """
     configure(spark)
-    profile = pf.onboarding_profile(spark, lambda t: load_table(spark, source_dir, t), SOURCE_TABLES,
-                                    max_columns)
-    return reread(spark, profile, f"{run_folder(spark, 'onboarding')}/profile")
+    folder = run_folder(spark, "proposal")
+    tables, missing = pf.readable_tables(lambda t: load_table(spark, source_dir, t))
+
+    def propose(found: dict[str, DataFrame]) -> DataFrame:
+        facts = proposals.column_facts(found, {t: df.columns for t, df in found.items()})
+        mappings = reread(spark, proposals.propose_mappings(spark, found, facts), new_folder(folder, "mappings"))
+        proposals.proposal_parts(spark, found, mappings).write.parquet(new_folder(folder, "parts"))
+        return mappings
+
+    mappings, damaged = pf.without_damaged_columns(tables, propose)
+    spark.createDataFrame(missing + damaged, pf.ERROR_SCHEMA).write.parquet(f"{folder}/errors")
+    return mappings
 
 
 def distinct_count(spark: SparkSession, source_dir: str) -> DataFrame:

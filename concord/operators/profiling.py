@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from concord.functions.text import plain_ts_text, typed_text
 
+# One '@' with something before it and a '.' after it, and no white space.
+EMAIL_LIKE = r"^[^@\s]+@[^@\s]*\.[^@\s]*$"
 LONG_SCHEMA = "table_name string, column_name string, value string"
 
 
@@ -56,7 +58,7 @@ def ranked_values(counts: DataFrame, k: int, rank_name: str = "value_rank") -> D
 def profile_long(long: DataFrame, cap: int = 50, k: int = 20) -> DataFrame:
     """Cardinality per column and, unless it exceeds ``cap``, the top ``k`` values.
 
-    Above ``cap``: one row with ``is_high`` and NULL value fields.  Exactly
+    Above ``cap``: one row with ``is_high``, without a number or values.  Exactly
     ``cap`` is not high.  Columns over the cap are dropped before ranking,
     so the ranking window only ever sees at most ``cap + 1`` values.
     """
@@ -68,7 +70,7 @@ def profile_long(long: DataFrame, cap: int = 50, k: int = 20) -> DataFrame:
                 .select("table_name", "column_name", "cardinality", F.lit(False).alias("is_high"),
                         F.col("value_rank").cast("int"), "value", F.col("row_count").alias("value_count")))
     high_rows = card.where(F.col("cardinality") > cap).select(
-        "table_name", "column_name", "cardinality", F.lit(True).alias("is_high"),
+        "table_name", "column_name", F.lit(None).cast("bigint").alias("cardinality"), F.lit(True).alias("is_high"),
         F.lit(None).cast("int").alias("value_rank"), F.lit(None).cast("string").alias("value"),
         F.lit(None).cast("bigint").alias("value_count"))
     return low_rows.unionByName(high_rows)
@@ -136,11 +138,10 @@ def email_like_share(long: DataFrame, text_columns: Iterable[tuple[str, str]]) -
     Exactly one '@', at least one character before it, a '.' after it and
     no white space anywhere.
     """
-    pattern = r"^[^@\s]+@[^@\s]*\.[^@\s]*$"
     keys = {(t, c) for t, c in text_columns}
     agg = (long.where(F.col("value").isNotNull())
            .groupBy("table_name", "column_name")
-           .agg((F.count(F.when(F.col("value").rlike(pattern), F.lit(1))) / F.count(F.lit(1))).alias("email_share")))
+           .agg((F.count(F.when(F.col("value").rlike(EMAIL_LIKE), F.lit(1))) / F.count(F.lit(1))).alias("email_share")))
     if not keys:
         return agg.where(F.lit(False))
     cond = F.lit(False)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,12 @@ from pyspark.sql import types as T
 
 from concord.functions.text import email_key
 from concord.operators import profiling as prof
-from concord.sources.catalog import DECLARED_SCHEMAS, SOURCE_TABLES
+from concord.sources.catalog import DECLARED_SCHEMAS, SOURCE_TABLES, is_unreadable, read_error
 
 Tables = Mapping[str, DataFrame]
+# Table, column (None: the whole table) and message.
+ReadError = tuple[str, str | None, str]
+ERROR_SCHEMA = "table_name string, column_name string, error string"
 
 PROFILE_COLUMNS = ["table_name", "column_name", "cardinality", "is_high", "value_rank", "value", "value_count"]
 
@@ -62,27 +67,45 @@ def categorical_candidates(df: DataFrame, max_columns: int = 5, max_length: int
     return chosen[:max_columns]
 
 
-def onboarding_profile(spark: SparkSession, read_table, tables: Sequence[str] = SOURCE_TABLES,
-                       max_columns: int = 5, cap: int = 50, k: int = 20) -> DataFrame:
-    """Pick up to ``max_columns`` categorical columns per table and profile them.
-
-    ``read_table(name)`` loads a table; one that is missing or has no readable
-    schema is named in the log and skipped.  Errors while scanning fail the job.
-    """
-    picked: dict[str, tuple[DataFrame, list[str]]] = {}
+def readable_tables(read_table: Callable[[str], DataFrame], tables: Sequence[str] = SOURCE_TABLES
+                    ) -> tuple[dict[str, DataFrame], list[ReadError]]:
+    """The tables that ``read_table`` can open, and an error for each that is missing or damaged."""
+    found, errors = {}, []
     for name in tables:
         try:
-            df = read_table(name)
-        except PySparkException as error:
+            found[name] = read_table(name)
+        except (PySparkException, Py4JJavaError) as error:
+            if not is_unreadable(error):
+                raise
+            errors.append((name, None, str(error).splitlines()[0]))
             logging.getLogger(__name__).warning("onboarding skips table %s: %s", name, error)
-            continue
-        cols = categorical_candidates(df, max_columns)
-        if cols:
-            picked[name] = (df, cols)
+    return found, errors
+
+
+def without_damaged_columns(tables: Mapping[str, DataFrame], work: Callable[[dict[str, DataFrame]], Any]
+                            ) -> tuple[Any, list[ReadError]]:
+    """What ``work`` makes of the tables; if it meets damaged data, of all columns that can be read.
+
+    Columns are tried one by one only after ``work`` has failed.  Each that cannot be read gives an error.
+    """
+    try:
+        return work(dict(tables)), []
+    except (PySparkException, Py4JJavaError) as error:
+        if not is_unreadable(error):
+            raise
+    errors = [(t, c, message) for t, df in tables.items() for c in df.columns if (message := read_error(df, c))]
+    damaged = {(t, c) for t, c, _ in errors}
+    left = {t: df.select([c for c in df.columns if (t, c) not in damaged]) for t, df in tables.items()}
+    return work({t: df for t, df in left.items() if df.columns}), errors
+
+
+def onboarding_profile(spark: SparkSession, tables: Tables, max_columns: int = 5, cap: int = 50, k: int = 20) -> DataFrame:
+    """Pick up to ``max_columns`` categorical columns per table and profile them."""
+    picked = {name: cols for name, df in tables.items() if (cols := categorical_candidates(df, max_columns))}
     if not picked:
         return spark.createDataFrame([], "table_name string, column_name string, cardinality bigint, "
                                          "is_high boolean, value_rank int, value string, value_count bigint")
-    long = prof.long_tables({t: d for t, (d, _) in picked.items()}, {t: c for t, (_, c) in picked.items()})
+    long = prof.long_tables({t: tables[t] for t in picked}, picked)
     return prof.profile_long(long, cap, k).select(PROFILE_COLUMNS)
 
 
@@ -205,6 +228,7 @@ def suggest_vocabulary(src: Tables, columns: Mapping[str, Sequence[str]] = LABEL
     The canonical spelling is the one with most rows (ties: smallest by code
     point).  Synonyms are not grouped.
     """
+    columns = {t: found for t, names in columns.items() if t in src and (found := [c for c in names if c in src[t].columns])}
     long = prof.long_tables({t: src[t] for t in columns}, columns)
     counts = prof.value_counts(long.where(F.col("value").isNotNull()))
     counts = counts.withColumn("normalized", normalized_label(F.col("value")))

@@ -37,4 +37,4 @@ SELECT r.table_name, r.column_name, CAST(k.cardinality AS BIGINT) AS cardinality
        CAST(r.rk AS INTEGER) AS value_rank, r.value, CAST(r.n AS BIGINT) AS value_count
 FROM r JOIN card k USING (table_name, column_name) WHERE k.cardinality <= 50 AND r.rk <= 20
 UNION ALL
-SELECT table_name, column_name, CAST(cardinality AS BIGINT), true, NULL, NULL, NULL FROM card WHERE cardinality > 50"""
+SELECT table_name, column_name, NULL, true, NULL, NULL, NULL FROM card WHERE cardinality > 50"""

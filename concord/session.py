@@ -62,3 +62,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder, unique to this run, for one job's written tables."""
     root = checkpoint_root(spark)
     return f"{root}/concord-runs/{job}/{uuid.uuid4().hex}"
+
+
+def new_folder(root: str, name: str) -> str:
+    """A new folder under ``root`` for each attempt at one table, as an attempt that failed may have left files."""
+    return f"{root}/{name}/{uuid.uuid4().hex}"

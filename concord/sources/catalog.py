@@ -14,6 +14,7 @@ from functools import reduce
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,6 +121,23 @@ def load_table(spark: SparkSession, root: str, table: str) -> DataFrame:
                   [p.withColumns({n: c for n, c in mixed.items() if n in p.columns}) for p in parts] if mixed else parts)
 
 
+def is_unreadable(error: Exception) -> bool:
+    """Whether an error says that data is missing or damaged, not that its executor was lost or the query is wrong."""
+    return any(sign in str(error) for sign in (
+        "PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "is not a Parquet file"))
+
+
+def read_error(df: DataFrame, column: str) -> str | None:
+    """The first line of the error that reading all of ``column`` gives; None if it can be read."""
+    try:
+        df.agg(F.max(F.xxhash64(column))).collect()
+    except (PySparkException, Py4JJavaError) as error:
+        if not is_unreadable(error):
+            raise
+        return str(error).splitlines()[0]
+    return None
+
+
 def source_scan(spark: SparkSession, root: str, system: str, table: str) -> DataFrame:
     """Read a table by system and name, e.g. ``("billing", "invoice")``."""
     return load_table(spark, root, f"{system}_{table}")

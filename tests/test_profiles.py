@@ -36,7 +36,7 @@ def test_onboarding_profile_matches_pandas(spark, sf_mid):
             counts = pd.Series(values, dtype=object).value_counts(dropna=False)
             card = sum(1 for v in counts.index if v is not None and not (isinstance(v, float) and pd.isna(v)))
             if card > 50:
-                want[(t, c)] = [(card, True, None, None, None)]
+                want[(t, c)] = [(None, True, None, None, None)]
                 continue
             items = sorted(((None if isinstance(v, float) else v, int(n)) for v, n in counts.items()),
                            key=lambda x: (-x[1], x[0] is not None, x[0] or ""))
