@@ -1,13 +1,13 @@
 """Personal data in texts: fixed patterns, and a classifier trained by weak supervision.
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern and
-checksum.  Everything else that holds digits is a candidate: numbers run
-together with others, access keys, passwords, document numbers.  Three labelers
-vote on each candidate (its form, a list of known prefixes and units, the word
-before it) or abstain.  Expectation-maximisation estimates from all candidates
-how reliable each labeler is and how likely each combination of votes means
-personal data; with these as labels, a naive Bayes classifier over the
-candidate's form decides, also where all labelers abstained.
+checksum.  Candidates for more are strings of letters and digits, groups of
+digits, and what follows a name such as ``password``.  Three labelers vote on
+each (its form, a list of known prefixes and units, the word before it) or
+abstain.  Expectation-maximisation estimates from all candidates how reliable each
+labeler is and how likely each combination of votes means personal data; with
+these as labels, a naive Bayes classifier over the candidate's form decides, also
+where all labelers abstained.
 
 All work on texts is done by column expressions.  The driver sees only the
 number of candidates for each combination of votes and features.
@@ -22,50 +22,41 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.spans import replace_spans
+from concord.llm.spans import apart, located, replace_spans, running
 from concord.llm.tables import column, free_name
 
 KINDS = ("email", "ip", "card", "phone")
 # Possessive quantifiers and look-behinds keep the search linear in long runs; they match what the plain forms match.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-_CARD = r"[0-9](?:[ -]?[0-9])++"
+# Fewer digits would fail the check for cards, so they are not matched at all.
+_CARD = r"[0-9](?:[ -]?[0-9]){13,}+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _TOKEN = "A-Za-z0-9_+/=-"
+_NAMES = "password|passwd|passwort|pwd|secret|token|api[_-]?key|access[_-]?key"
 _CANDIDATE = (
-    r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
-    r"|(?<![0-9])[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{1,7}(?![0-9])"
-    rf"|(?:\G|(?<![{_TOKEN}]))[A-Za-z_+/=-]*+[0-9][{_TOKEN}]*+")
+    # After a colon, words are rather prose than a password.
+    rf"(?i:{_NAMES})[\"']?(?: ?= ?[\"']?[^\s\"',;]{{4,}}| ?: ?[\"']?(?=[^\s\"',;0-9]*+[0-9])[^\s\"',;]{{4,}})"
+    r"|(?<![0-9-])[0-9]{2,4}-[0-9]{2}-[0-9]{2,4}(?![0-9-])"
+    # Phone and card numbers that run together with other digits fail the fixed patterns' checks.
+    r"|\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|\+[0-9]{7,15}(?![0-9])"
+    r"|(?<![0-9])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{2,7}(?![0-9])"
+    # Other runs of digits alone are plain numbers.
+    rf"|(?:\G|(?<![{_TOKEN}@.%]))(?=[0-9_+/=-]*+[A-Za-z])[A-Za-z_+/=-]*+[0-9][{_TOKEN}]*+(?!@)")
 
-_NAMES = "password|passwd|passwort|pwd|secret|token|api[_-]?key|access[_-]?key"
 # What the labelers vote for, and against.
 _FORM = (rf"^(?:(?:AKIA|ASIA)[0-9A-Z]{{12,16}}|[0-9a-f]{{24,64}}|[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}"
-         rf"|[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{11,30}}|\+[0-9 ().-]{{10,}}|(?i:{_NAMES})=.+)$",
-         r"^(?:[0-9]{1,6}|[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?|[0-9]+(?:st|nd|rd|th|er|e)|[0-9]+[-/][0-9]+)$")
-_KNOWN = (rf"^(?i:{_NAMES}|akia|asia|ghp_|gho_|sk-|xox[abp]-)",
-          r"^[0-9]+(?:km|kg|cm|mm|m|g|mg|ml|l|mb|gb|kb|px|pt|h|min|s|ms|kwh|eur|usd|x)$")
-_BEFORE = (rf"(?i)(?:{_NAMES}|phone|tel|telefon|mobile|card|iban|ssn|passport|account)\W{{1,4}}$",
-           r"(?i)(?:page|seite|figure|table|chapter|version|section|volume|year|no\.|nr\.)\s*$")
-
-_SPAN = "struct<start:int,end:int,text:string>"
-
-
-def located(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` as ``start``, ``end`` (characters, end exclusive) and ``text``, in order."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    steps = F.zip_with(hits, F.slice(gaps, F.lit(1), F.size(hits)), lambda hit, gap: F.struct(
-        hit.alias("text"), F.length(gap).alias("gap"), F.length(hit).alias("size")))
-
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + step["gap"]
-        end = start + step["size"]
-        span = F.struct(start.alias("start"), end.alias("end"), step["text"].alias("text"))
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
+         rf"|[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{11,30}}|\+[0-9 ().-]{{10,}}|[0-9 -]{{14,}}|(?i:{_NAMES})\W.+)$",
+         r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}\w*|[0-9]{2}-[0-9]{2}-[0-9]{2,4}|[0-9]+(?:st|nd|rd|th|er|e)|[A-Za-z]{1,4}-?[0-9]{1,8}|[A-Za-z]+-?[0-9]{1,4})$")
+# Beginnings that issuers give their keys, and units of measurement.
+_PREFIXES = "akia|asia|ghp_|gho_|ghs_|github_pat_|glpat-|sk-|sk_live_|pk_live_|rk_live_|xox[abp]-|eyj|ya29|aiza|npm_|pypi-"
+_UNITS = "km|kg|cm|mm|m|g|mg|ml|l|mb|gb|kb|tb|px|pt|h|min|s|ms|kwh|kw|w|v|hz|mhz|ghz|eur|usd|gbp|chf|x"
+_KNOWN = (rf"^(?:{_PREFIXES}|(?:{_NAMES})\W)", rf"^[0-9]+(?:{_UNITS})$")
+_BEFORE = (rf"(?i)(?:{_NAMES}|phone|tel|telefon|mobile|card|iban|ssn|social security(?: number)?|passport|account)\W{{1,4}}$",
+           r"(?i)(?:page|seite|figure|table|chapter|version|section|volume|year|order|shipped|on|no\.|nr\.)\s*$")
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    return F.aggregate(steps, empty, add, lambda done: done["spans"])
+_SPAN = "struct<start:int,end:int,text:string,before:string>"
 
 
 def _digits(text: Column) -> Column:
@@ -96,27 +87,27 @@ def _vote(value: Column, patterns: tuple[str, str]) -> Column:
     return F.when(value.rlike(patterns[0]), 1).when(value.rlike(patterns[1]), -1).otherwise(0)
 
 
-def candidates(text: Column, base: Column) -> Column:
-    """Digit-bearing spans outside ``base``, each with its kind, the labelers' votes and its features."""
-    free = F.filter(located(text, _CANDIDATE), lambda c: (c["end"] - c["start"] >= 6) & ~F.exists(
-        base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-
+def candidates(text: Column) -> Column:
+    """Strings that may be personal data of other kinds, each with its kind, the labelers' votes and its features."""
     def described(span: Column) -> Column:
-        value, digits = span["text"], _digits(span["text"])
-        before = F.substring(text, F.greatest(F.lit(1), span["start"] - 19), F.least(F.lit(20), span["start"]))
-        plain = ~value.rlike("[A-Za-z]")
-        card = plain & F.length(digits).between(14, 19) & F.call_function("luhn_check", digits)
-        kind = (F.when(value.startswith("+"), "phone").when(card, "card").when(plain, "number").otherwise("secret"))
+        value = span["text"]
+        kind = (F.when(value.rlike("[A-Za-z]"), "secret").when(value.startswith("+"), "phone")
+                .when(F.length(value) >= 14, "card").otherwise("number"))
         size = F.when(F.length(value) < 10, "short").when(F.length(value) < 20, "medium").otherwise("long")
-        made_of = (F.when(plain, "digits").when(value.rlike("^[0-9a-f]+$"), "hex").when(value.rlike("^[0-9A-Z]+$"), "capitals")
-                   .when(value.contains("="), "assignment").otherwise("mixed"))
-        form = F.when(card, 1).otherwise(_vote(value, _FORM))
+        made_of = (F.when(value.rlike(rf"^(?i:{_NAMES})\W"), "assignment").when(value.rlike("^[0-9a-f]+$"), "hex")
+                   .when(value.rlike("^[0-9A-Z]+$"), "capitals").when(value.rlike("[A-Za-z]"), "mixed")
+                   # Groups of digits differ by their sizes alone: 3-2-4 is no date.
+                   .when((F.length(value) < 14) & ~value.startswith("+"), F.regexp_replace(value, "[0-9]", "9")).otherwise("digits"))
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), kind.alias("kind"),
-            F.array(form, _vote(F.lower(value), _KNOWN), _vote(before, _BEFORE)).alias("votes"),
+            F.array(_vote(value, _FORM), _vote(F.lower(value), _KNOWN), _vote(span["before"], _BEFORE)).alias("votes"),
             F.array(kind, size, made_of).alias("features"))
 
-    return F.transform(free, described)
+    def plausible(span: Column) -> Column:
+        number = span["text"].rlike("^[0-9][0-9 -]{13,}$")
+        return (F.length(span["text"]) >= 6) & (~number | F.call_function("luhn_check", _digits(span["text"])))
+
+    return F.transform(F.filter(located(text, _CANDIDATE, before=24), plausible), described)
 
 
 def vote_posteriors(counts: dict[tuple[int, ...], int], steps: int = 50) -> dict[tuple[int, ...], float]:
@@ -176,6 +167,18 @@ def accepted_features(rows: Iterable[tuple[tuple[int, ...], tuple[str, ...], int
     return {features for _, features, _ in rows if odds(features) > 0}
 
 
+def _joined(base: Column, added: Column) -> Column:
+    """``base`` and those of ``added`` that do not start within a base span, in order."""
+    def marked(spans: Column, new: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(new).alias("new"), s.alias("span")))
+
+    both = F.array_sort(F.concat(marked(base, False), marked(added, True)))
+    seen = running(both, F.lit(0), lambda end, s: F.when(s["new"], end).otherwise(F.greatest(end, s["span"]["end"])),
+                   lambda end, s: F.struct((s["new"] & (s["start"] < end)).alias("within"), s["span"].alias("span")),
+                   "struct<within:boolean,span:struct<start:int,rank:int,end:int,kind:string>>")
+    return F.array_sort(F.transform(F.filter(seen, lambda s: ~s["within"]), lambda s: s["span"]))
+
+
 def find_personal_data(df: DataFrame, text: str) -> DataFrame:
     """``df`` with ``personal_data``: arrays ``base`` and ``all`` of structs ``start``, ``end`` and ``kind``, in order.
 
@@ -192,7 +195,7 @@ def find_personal_data(df: DataFrame, text: str) -> DataFrame:
             s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
     scanned = df.withColumn(base, F.array_sort(F.concat(*[ranked(k, s) for k, s in base_spans(value).items()])))
-    scanned = scanned.withColumn(more, F.when(value.rlike("[0-9]"), candidates(value, F.col(base))))
+    scanned = scanned.withColumn(more, F.when(value.rlike(rf"[0-9]|(?i:{_NAMES})"), candidates(value)))
     seen = (scanned.select(F.explode(more).alias("c")).groupBy("c.votes", "c.features")
             .agg(F.count(F.lit(1)).alias("n")).collect())
     known = ["|".join(f) for f in sorted(accepted_features((tuple(r.votes), tuple(r.features), r.n) for r in seen))]
@@ -200,8 +203,8 @@ def find_personal_data(df: DataFrame, text: str) -> DataFrame:
     added = F.transform(
         F.filter(F.coalesce(more, F.array()), lambda c: F.array_join(c["features"], "|").isin(known)),
         lambda c: F.struct(c["start"].alias("start"), rank[c["kind"]].alias("rank"), c["end"].alias("end"), c["kind"].alias("kind")))
-    both = F.array_sort(F.concat(F.col(base), added))
-    return scanned.withColumn("personal_data", F.struct(F.col(base).alias("base"), both.alias("all"))).drop(base, more)
+    more_spans = F.when(F.size(added) > 0, _joined(F.col(base), added)).otherwise(F.col(base))
+    return scanned.withColumn("personal_data", F.struct(F.col(base).alias("base"), more_spans.alias("all"))).drop(base, more)
 
 
 def redact(df: DataFrame, text: str) -> DataFrame:
@@ -210,19 +213,8 @@ def redact(df: DataFrame, text: str) -> DataFrame:
     Where spans overlap, the first one's kind stands for the whole stretch.
     """
     found = find_personal_data(df, text)
-
-    def merge(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"),
-                          last["replacement"].alias("replacement"))
-        own = F.struct(span["start"].alias("start"), span["end"].alias("end"),
-                       F.concat(F.lit("["), span["kind"], F.lit("]")).alias("replacement"))
-        return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] > span["start"]),
-                      F.array_append(F.slice(done, F.lit(1), F.size(done) - 1), joined)).otherwise(F.array_append(done, own))
-
-    empty = F.array().cast("array<struct<start:int,end:int,replacement:string>>")
-    spans = F.aggregate("personal_data.all", empty, merge)
-    merged = free_name(found, "merged")
-    clean = replace_spans(F.col(column(text)), F.col(merged), None)
-    return found.withColumn(merged, spans).select(
+    named = F.transform(apart(F.col("personal_data.all")), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("["), s["kind"], F.lit("]")).alias("replacement")))
+    clean = replace_spans(F.col(column(text)), named)
+    return found.select(
         *[clean.alias(c) if c == text else F.col(column(c)) for c in df.columns if c.lower() != "personal_data"])

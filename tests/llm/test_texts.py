@@ -9,8 +9,9 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from concord.llm import bpe, decontamination, language, pii, quality, sharding, simhash
+from concord.llm import bpe, decontamination, language, pii, quality, sharding, simhash, spans
 from concord.llm.tables import written
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
@@ -171,6 +172,32 @@ def test_redaction_covers_added_spans(spark):
     assert got[0] == "[phone] [card] [phone]" and "24be" not in got[1] and got[2] == "clean, in 2024" and got[3] is None
 
 
+def test_dates_and_plain_numbers_are_no_personal_data(spark):
+    # Passwords, keys and numbers are made up.
+    texts = ["Log in with password=correcthorse today", "shipped 2024-05-17 with order 100234567 and 4111111111111112",
+             "SSN: 987-65-4321, since 2023-01-02", "the secret: patience wins. A4 paper, covid19, 2nd, 15kg"] * 3
+    texts.append(" ".join(f"{i}.99, 1{i:07d};" for i in range(60_000)))
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = {r.id: [r.text[s.start:s.end] for s in r.personal_data.all] for r in pii.find_personal_data(df, "text").collect()}
+    assert [found[i] for i in (0, 1, 2, 3, len(texts) - 1)] == [["password=correcthorse"], [], ["987-65-4321"], [], []]
+
+
+def test_many_overlapping_spans_are_redacted(spark):
+    rng = np.random.default_rng(4)
+    text = "".join(rng.choice(list("abcé\U0001F600"), 9000))
+    starts = np.sort(rng.integers(0, 8990, 1200))
+    rows = [(int(a), int(a + rng.integers(1, 9)), f"k{i}") for i, a in enumerate(starts)]
+    want, end = "", 0
+    for a, b, kind in rows:
+        if a >= end:
+            want += text[end:a] + f"[{kind}]"
+        end = max(end, b)
+    df = spark.createDataFrame([(text, rows), (text, []), (None, [])], "text string, s array<struct<start:int,end:int,kind:string>>")
+    joined = df.withColumn("s", F.transform(spans.apart(F.col("s")), lambda s: s.withField("replacement", F.format_string("[%s]", s["kind"]))))
+    got = [r[0] for r in joined.select(spans.replace_spans(F.col("text"), F.col("s"))).collect()]
+    assert got == [want + text[end:], text, None]
+
+
 def test_votes_outweigh_an_unreliable_labeler():
     # Labelers 0 and 1 agree nearly always; labeler 2 contradicts them half the time.
     counts = {(1, 1, 1): 50, (1, 1, -1): 50, (-1, -1, 1): 50, (-1, -1, -1): 50, (1, -1, 1): 2}
