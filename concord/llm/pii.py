@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
 from math import exp, log
 
 from pyspark.sql import Column, DataFrame
@@ -35,10 +36,13 @@ _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _TOKEN = "A-Za-z0-9_+/=-"
 _NAMES = "password|passwd|passwort|pwd|secret|token|api[_-]?key|access[_-]?key"
-_CANDIDATE = (
+# Texts without any of these skip the search for names, which is slow.
+_NAME_PARTS = ("passw", "pwd", "secret", "token", "key")
+_ASSIGNED = (
     # After a colon, words are rather prose than a password.
-    rf"(?i:{_NAMES})[\"']?(?: ?= ?[\"']?[^\s\"',;]{{4,}}| ?: ?[\"']?(?=[^\s\"',;0-9]*+[0-9])[^\s\"',;]{{4,}})"
-    r"|(?<![0-9-])[0-9]{2,4}-[0-9]{2}-[0-9]{2,4}(?![0-9-])"
+    rf"(?i:{_NAMES})[\"']?(?: ?= ?[\"']?[^\s\"',;]{{4,}}| ?: ?[\"']?(?=[^\s\"',;0-9]*+[0-9])[^\s\"',;]{{4,}})|")
+_CANDIDATE = (
+    r"(?<![0-9-])[0-9]{2,4}-[0-9]{2}-[0-9]{2,4}(?![0-9-])"
     # Phone and card numbers that run together with other digits fail the fixed patterns' checks.
     r"|\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|\+[0-9]{7,15}(?![0-9])"
     r"|(?<![0-9])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{2,7}(?![0-9])"
@@ -107,7 +111,11 @@ def candidates(text: Column) -> Column:
         number = span["text"].rlike("^[0-9][0-9 -]{13,}$")
         return (F.length(span["text"]) >= 6) & (~number | F.call_function("luhn_check", _digits(span["text"])))
 
-    return F.transform(F.filter(located(text, _CANDIDATE, before=24), plausible), described)
+    lower = F.lower(text)
+    named = reduce(Column.__or__, [lower.contains(part) for part in _NAME_PARTS])
+    found = (F.when(named, located(text, _ASSIGNED + _CANDIDATE, before=24))
+             .when(text.rlike("[0-9]"), located(text, _CANDIDATE, before=24)))
+    return F.transform(F.filter(found, plausible), described)
 
 
 def vote_posteriors(counts: dict[tuple[int, ...], int], steps: int = 50) -> dict[tuple[int, ...], float]:
@@ -195,7 +203,7 @@ def find_personal_data(df: DataFrame, text: str) -> DataFrame:
             s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
     scanned = df.withColumn(base, F.array_sort(F.concat(*[ranked(k, s) for k, s in base_spans(value).items()])))
-    scanned = scanned.withColumn(more, F.when(value.rlike(rf"[0-9]|(?i:{_NAMES})"), candidates(value)))
+    scanned = scanned.withColumn(more, candidates(value))
     seen = (scanned.select(F.explode(more).alias("c")).groupBy("c.votes", "c.features")
             .agg(F.count(F.lit(1)).alias("n")).collect())
     known = ["|".join(f) for f in sorted(accepted_features((tuple(r.votes), tuple(r.features), r.n) for r in seen))]
