@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from concord.operators import audit as aud
 from concord.operators import vocabulary as vocab
+from concord.plans import aliases, coverage
 from concord.plans import company_rules as own
 from concord.plans import entities as ent
 from concord.plans import inference as inf
 from concord.plans import profiles as pf
 from concord.plans import proposals
 from concord.plans import reconcile as rc
-from concord.plans import rules, timelines
+from concord.plans import rules, synonyms, timelines
 from concord.plans.catalog import CATALOG, Rule
 from concord.plans.specs import fold_submissions
 from concord.sources.snapshot import load_snapshots
@@ -279,8 +280,40 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     return ent.customer_360(_src(spark, source_dir))
 
 
+def billing_under_alias(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM contacts billed under another email, and the rules that they break unnoticed because of it."""
+    src = _src(spark, source_dir)
+    return aliases.billing_under_alias(src, reread(spark, aliases.alias_links(src), f"{run_folder(spark, 'aliases')}/links"))
+
+
+# --- how good the findings are ----------------------------------------------------
+
+def planted_fault_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many people with each planted fault every rule flags; also writes those whom its own rule misses."""
+    src = _src(spark, source_dir)
+    folder = run_folder(spark, "planted-faults")
+    people = reread(spark, coverage.marked_people(src), f"{folder}/people")
+    flagged = reread(spark, coverage.flagged_people(rc.reconcile(spark, src)), f"{folder}/flagged")
+    coverage.missed_people(people, flagged).write.parquet(f"{folder}/missed")
+    return coverage.planted_fault_check(spark, people, flagged)
+
+
+def violation_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the records behind each violation last landed."""
+    src = _src(spark, source_dir)
+    folder = run_folder(spark, "freshness")
+    env = reread(spark, rc.reconcile(spark, src), f"{folder}/envelope")
+    return coverage.violation_freshness(reread(spark, coverage.violation_records(env, src), f"{folder}/records"), src)
+
+
 # --- vocabulary ---------------------------------------------------------------
 
+def propose_synonyms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status labels of different systems that the same people carry, and which pairs are proposed as synonyms."""
+    labels = reread(spark, synonyms.labelled_people(_src(spark, source_dir)), f"{run_folder(spark, 'synonyms')}/labels")
+    return synonyms.propose_synonyms(labels)
+
+
 def canonicalize_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """CRM account statuses mapped to canonical labels."""
     accounts = _src(spark, source_dir)["crm_account"].select("id", "status")

@@ -75,43 +75,52 @@ def _current_subscriptions(src: Tables, statuses: Sequence[str]) -> DataFrame:
                     F.col("billing").alias("stripe_billing_mode")))
 
 
-def churned_still_billed(src: Tables, account_tag: str | None = "[seed:",
-                         status_marker: str = "status=Churned",
-                         live_statuses: Sequence[str] = LIVE_STATUSES) -> DataFrame:
-    """Churned CRM contacts whose billing customer still has a live current subscription.
-
-    One row per (contact, customer, current subscription row), with the
-    subscription's newest invoice of any status when it has one.  The
-    account tag test can be turned off with ``account_tag=None``.
-    """
+def churned_contacts(src: Tables, account_tag: str | None = "[seed:", status_marker: str = "status=Churned") -> DataFrame:
+    """CRM contacts marked as churned, with their account and ``_ek``, the key of their email."""
     accounts = src["crm_account"]
     if account_tag is not None:
         accounts = accounts.where(F.col("description").contains(account_tag))
     accounts = accounts.select(F.col("id").alias("salesforce_account_id"), F.col("name").alias("account_name"))
     contacts = (with_email_key(src["crm_contact"], "email")
                 .where(F.col("description").contains(status_marker))
-                .select(F.col("account_id").alias("salesforce_account_id"),
+                .select(F.col("account_id").alias("salesforce_account_id"), F.col("id").alias("salesforce_contact_id"),
                         F.col("email").alias("contact_email"), "_ek"))
-    billed = (contacts.join(accounts, "salesforce_account_id")
-              .join(_customers(src), "_ek")
+    return contacts.join(accounts, "salesforce_account_id")
+
+
+def billed_as(src: Tables, contacts: DataFrame, live_statuses: Sequence[str] = LIVE_STATUSES) -> DataFrame:
+    """``contacts`` with each live current subscription under their ``_ek``, and its newest invoice if it has one."""
+    billed = (contacts.join(_customers(src), "_ek")
               .join(_current_subscriptions(src, live_statuses), "stripe_customer_id"))
     latest = subscription_facts(src, billed).select(
         F.col("subscription_id").alias("stripe_subscription_id"),
         F.col("latest.total").alias("recent_invoice_total_cents"),
         F.col("latest.created").alias("recent_invoice_created_at"))
-    return billed.join(latest, "stripe_subscription_id", "left").select(CHURNED_COLUMNS)
+    return billed.join(latest, "stripe_subscription_id", "left")
 
 
-def trial_but_paid(src: Tables, status_marker: str = "status=Trial", status: str = "active") -> DataFrame:
-    """CRM contacts still marked Trial whose active subscription has a paid invoice.
+def churned_still_billed(src: Tables, account_tag: str | None = "[seed:",
+                         status_marker: str = "status=Churned",
+                         live_statuses: Sequence[str] = LIVE_STATUSES) -> DataFrame:
+    """Churned CRM contacts whose billing customer still has a live current subscription.
 
-    Reports the subscription's newest paid invoice, even when a newer unpaid
-    invoice exists.
+    One row per (contact, customer, current subscription row), with the
+    subscription's newest invoice of any status when it has one.  The
+    account tag test can be turned off with ``account_tag=None``.
     """
-    contacts = (with_email_key(src["crm_contact"], "email")
-                .where(F.col("description").contains(status_marker))
-                .select(F.col("email").alias("contact_email"), F.col("description").alias("sf_status_note"),
-                        F.col("id").alias("salesforce_contact_id"), "_ek"))
+    return billed_as(src, churned_contacts(src, account_tag, status_marker), live_statuses).select(CHURNED_COLUMNS)
+
+
+def trial_contacts(src: Tables, status_marker: str = "status=Trial") -> DataFrame:
+    """CRM contacts marked as trials, with ``_ek``, the key of their email."""
+    return (with_email_key(src["crm_contact"], "email")
+            .where(F.col("description").contains(status_marker))
+            .select(F.col("email").alias("contact_email"), F.col("description").alias("sf_status_note"),
+                    F.col("id").alias("salesforce_contact_id"), "_ek"))
+
+
+def paid_as(src: Tables, contacts: DataFrame, status: str = "active") -> DataFrame:
+    """``contacts`` with each current subscription under their ``_ek`` that has a paid invoice, and the newest of these."""
     billed = (contacts.join(_customers(src), "_ek")
               .join(_current_subscriptions(src, [status]), "stripe_customer_id"))
     paid = (subscription_facts(src, billed)
@@ -120,7 +129,16 @@ def trial_but_paid(src: Tables, status_marker: str = "status=Trial", status: str
                     F.col("latest_paid.total").alias("last_paid_invoice_total_cents"),
                     F.col("latest_paid.id").alias("last_paid_invoice_id"),
                     F.col("latest_paid.created").alias("last_paid_invoice_created_at")))
-    return billed.join(paid, "stripe_subscription_id").select(TRIAL_PAID_COLUMNS)
+    return billed.join(paid, "stripe_subscription_id")
+
+
+def trial_but_paid(src: Tables, status_marker: str = "status=Trial", status: str = "active") -> DataFrame:
+    """CRM contacts still marked Trial whose active subscription has a paid invoice.
+
+    Reports the subscription's newest paid invoice, even when a newer unpaid
+    invoice exists.
+    """
+    return paid_as(src, trial_contacts(src, status_marker), status).select(TRIAL_PAID_COLUMNS)
 
 
 def _match_keys_crm(contacts: DataFrame) -> DataFrame:
