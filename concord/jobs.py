@@ -348,25 +348,29 @@ def onboarding_profile_run(spark: SparkSession, source_dir: str, max_columns: in
     return profile
 
 
-def onboarding_proposal_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The proposed entity mappings of a company's tables.
+def onboarding_proposal(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The proposed entity mappings of a company's tables, and all parts of the proposal.
 
-    Writes all parts of the proposal (entities, catalog rules, vocabulary terms) with the ids by which a user
-    accepts them, and an error for each table or column that cannot be read.
+    Parts are entities, catalog rules and vocabulary terms, with the ids by which a user accepts them.
+    Also writes an error for each table or column that cannot be read.
     """
     configure(spark)
     folder = run_folder(spark, "proposal")
     tables, missing = pf.readable_tables(lambda t: load_table(spark, source_dir, t))
 
-    def propose(found: dict[str, DataFrame]) -> DataFrame:
+    def propose(found: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
         facts = proposals.column_facts(found, {t: df.columns for t, df in found.items()})
         mappings = reread(spark, proposals.propose_mappings(spark, found, facts), new_folder(folder, "mappings"))
-        proposals.proposal_parts(spark, found, mappings).write.parquet(new_folder(folder, "parts"))
-        return mappings
+        return mappings, reread(spark, proposals.proposal_parts(spark, found, mappings), new_folder(folder, "parts"))
 
-    mappings, damaged = pf.without_damaged_columns(tables, propose)
+    result, damaged = pf.without_damaged_columns(tables, propose)
     spark.createDataFrame(missing + damaged, pf.ERROR_SCHEMA).write.parquet(f"{folder}/errors")
-    return mappings
+    return result
+
+
+def onboarding_proposal_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The proposed entity mappings of a company's tables; the whole proposal is written."""
+    return onboarding_proposal(spark, source_dir)[0]
 
 
 def distinct_count(spark: SparkSession, source_dir: str) -> DataFrame:

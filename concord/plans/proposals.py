@@ -95,10 +95,10 @@ def proposal_parts(spark: SparkSession, tables: Mapping[str, DataFrame], mapping
     Kinds are ``entity`` (a table's mapping), ``rule`` (a catalog rule) and ``term`` (a status label with its spellings).
     """
     entities = mappings.select(F.lit("entity").alias("kind"), F.col("table_name").alias("item"), F.to_json(F.struct("*")).alias("content"))
-    rules = spark.createDataFrame([(r.id, r.name, r.severity, r.description, r.explanation, [
-        (a.target_system, a.action_type, a.description) for a in r.actions]) for r in CATALOG],
-        "id string, name string, severity string, description string, explanation string, "
-        "actions array<struct<target_system:string,action_type:string,description:string>>")
+    rules = spark.createDataFrame([(r.id, r.name, r.severity, r.description, list(r.tables), list(r.columns), r.explanation, [
+        (a.target_system, a.action_type, dict(a.parameters), a.description) for a in r.actions]) for r in CATALOG],
+        "id string, name string, severity string, description string, tables array<string>, columns array<string>, explanation string, "
+        "actions array<struct<target_system:string,action_type:string,parameters:map<string,string>,description:string>>")
     rules = rules.select(F.lit("rule").alias("kind"), F.col("id").alias("item"), F.to_json(F.struct("*")).alias("content"))
     terms = suggest_vocabulary(tables).select(F.lit("term").alias("kind"), F.col("canonical").alias("item"), F.to_json(
         F.struct("table_name", "column_name", "canonical", "variants")).alias("content"))
