@@ -60,11 +60,28 @@ _AROUND_WORDS = frozenset(
     "complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar "
     "navigation newsletter notice notices notification overlay pager pagination paywall popup promo promotion "
     "recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar".split())
+# What such words stand before if they name a part of a page, as in share-buttons; in share-price they tell of something else.
+_PART_WORDS = frozenset(
+    "area banner bar block body bottom box button buttons column container content form group icon icons inner item items left "
+    "link links list message module outer panel post posts region right section slot text thread title top unit widget wrap "
+    "wrapper".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The rest of an inline element, with text right behind it.
+_TEXT_BEHIND = re.compile(r"[^<]*+</[a-z]++\s*+>\s*+[^<\s]", re.I)
 # Where articles are not the page's own: elements, and words in class, id or role.
 _APART = frozenset("nav footer aside button menu dialog".split())
 _APART_WORDS = frozenset("comment comments disqus recommended related replies".split())
 # INNER is an article within an element that is marked as surroundings, but may be wrapped around the page.
-MAIN, INNER, AROUND, OTHER = "m", "i", "x", "o"
+# DOUBT is a part of an article whose class may or may not mark it as surroundings; the wrapper tells.
+MAIN, INNER, AROUND, OTHER, DOUBT = "m", "i", "x", "o", "d"
+
+
+def _marks_surroundings(names: list[list[str]]) -> bool | None:
+    """Whether classes, each given as its words, mark surroundings; None if that is in doubt."""
+    marking = [words for words in names if not _AROUND_WORDS.isdisjoint(words)]
+    if any(words[-1] in _AROUND_WORDS or words[-1] in _PART_WORDS for words in marking):
+        return True
+    return None if marking else False
 
 
 def blocks(html: str) -> list[tuple[str, str]]:
@@ -118,18 +135,22 @@ def blocks(html: str) -> list[tuple[str, str]]:
                 close_block()
         else:
             words: list[str] = []
+            names: list[list[str]] = []
             main = tag in _MAIN
             if token["attributes"]:
                 for name, value in _ATTRIBUTE.findall(token["attributes"]):
                     value = value.strip("\"'")
                     main = main or name.lower() in ("role", "itemprop") and value.lower() in _MAIN
-                    words += [w.lower() for w in _WORD.findall(value)]
+                    names += [found_words for name in value.split() if (found_words := [w.lower() for w in _WORD.findall(name)])]
+                words = [w for name in names for w in name]
             if tag == "form" and part_at < at:
                 part = _PAGE_PART.search(html, at)
                 part_at = part.start() if part else len(html)
             wraps_page = tag == "form" and part is not None and part[1] is not None
-            around = tag in _AROUND and not wraps_page or not main and tag not in ("html", "body") and not _AROUND_WORDS.isdisjoint(words)
-            if tag in _INLINE and not around:
+            by_name = not main and tag not in ("html", "body") and _marks_surroundings(names)
+            around = tag in _AROUND and not wraps_page or by_name is True
+            # A word within a sentence is part of it, whatever its class.
+            if tag in _INLINE and (not around or "".join(text).strip() and _TEXT_BEHIND.match(html, at)):
                 continue
             close_block()
             if tag in _VOID:
@@ -144,6 +165,11 @@ def blocks(html: str) -> list[tuple[str, str]]:
                 kind, apart = INNER, False
             elif main and kind == OTHER:
                 kind = MAIN
+            elif by_name is None and kind == MAIN:
+                kind = DOUBT
+            elif tag in _HEADINGS and len(stack) > 1 and stack[-1][0] == "header" and stack[-2][2] == MAIN:
+                # The heading of the article itself.
+                kind = MAIN
             stack.append((tag, ".".join([tag, *words[:1]]), kind, apart))
             open_tags[tag] += 1
     text.append(html[at:])
@@ -228,7 +254,7 @@ def _page_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = blocks(html.as_py() or "")
             own = (md5("\n".join(text for name, text in page if name[0] != AROUND).encode()).hexdigest(),)
             # An article's own text is never template text, and what surrounds articles is never content.
-            groups = [Group(names, repeated) if repeated or names[0][0] != OTHER
+            groups = [Group(names, repeated) if repeated or names[0][0] not in (OTHER, DOUBT)
                       else Group(names, fixed=md5(page[at][1].encode()).hexdigest(), pages=own)
                       for names, repeated, at in shape([n for n, _ in page])]
             key = (host, *[(g.names, g.repeated) for g in groups])
@@ -269,8 +295,8 @@ def content_blocks(wrapper: list[Group], page: list[Group]) -> list[list[bool]]:
             slot = wrapper[w + k]
             template[p + k] = bool(slot.fixed) and len(slot.pages) >= TEMPLATE_PAGES
     # Where the template marks an article, the rest of the page is not part of it.
-    marked = any(n[0] == MAIN for g in page for n in g.names)
-    return [[not fixed and (n[0] == MAIN if marked else n[0] != AROUND) for n in g.names] for fixed, g in zip(template, page)]
+    marked = any(n[0] in (MAIN, DOUBT) for g in page for n in g.names)
+    return [[not fixed and (n[0] in (MAIN, DOUBT) if marked else n[0] != AROUND) for n in g.names] for fixed, g in zip(template, page)]
 
 
 def extract_text(pages: DataFrame, url: str, html: str, keep_html: bool = False) -> DataFrame:

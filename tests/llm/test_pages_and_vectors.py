@@ -65,6 +65,23 @@ def test_wrappers_around_a_page_do_not_hide_its_text(spark):
         f"<h1>T</h1><div><p>One</p></div><aside><article>Another</article></aside>{comments}") == ["T\nOne"] * 6
 
 
+def test_names_that_only_hold_a_marking_word_do_not_hide_text(spark):
+    assert _texts(
+        spark, '<article><p class="share-price">One</p></article>', '<article><div class="social-science"><p>One</p></div></article>',
+        '<article><div class="ad-free"><p>One</p></div><div class="share-buttons">Tell</div></article>',
+        "<article><header><h1>One</h1><p>By a writer</p></header></article>") == ["One"] * 4
+    assert _texts(spark, '<article><p>Stock <span class="share">share</span> price</p><span class="ad">Buy</span></article>') == ["Stock share price"]
+
+
+def test_wrapper_tells_template_text_from_an_articles_own(spark):
+    def page(text, note):
+        return f'<article><p>{text}</p><p class="share-note">{note}</p></article>'
+
+    # The same sentence on pages that differ belongs to the template; sentences that differ are text.
+    assert _texts(spark, *[page(text, "Tell a friend") for text in "abc"]) == ["a", "b", "c"]
+    assert _texts(spark, *[page(text, f"Note {text}") for text in "abc"]) == ["a\nNote a", "b\nNote b", "c\nNote c"]
+
+
 def test_only_code_without_an_end_hides_the_rest_of_a_page(spark):
     assert _texts(
         spark, '<article><p>One<svg class="icon"/></p><p>Two</p><svg><text>Drawn</text></svg></article>',
