@@ -9,7 +9,8 @@ are calibrated on labelled documents kept apart, and every document gets the
 combined score.
 
 The features of all documents are written once.  A round reads them a few times
-and brings only sums to the driver, whose size does not depend on the table's.
+and adds up sums on the executors; the driver gets a fixed number of these,
+however many tasks there are.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ SURE = 0.95
 CERTAINTY_STEPS = 600
 WORD_SLOTS = 256
 META_SLOTS = 64
+# Sums that reach the driver in each step, of up to half a megabyte each.
+DRIVER_SUMS = 8
 
 # Classes of bytes whose shares describe a text: space, line end, lower case, capital, digit, other letters, and marks.
 _CLASSES = np.full(256, 6, np.uint8)
@@ -214,10 +218,26 @@ def _pool(rows: DataFrame) -> Pool:
                     part = work(_unpacked(batch.column(0)))
                     out = part if out is None else out + part
             if out is not None:
-                yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary()), pa.array([list(out.shape)])], ["sums", "shape"])
+                yield packed(out, TaskContext.get().partitionId())
 
-        parts = rows.select("features").mapInArrow(summed, "sums binary, shape array<bigint>").collect()
-        return sum(np.frombuffer(r.sums, np.float32).reshape(r.shape).astype(np.float64) for r in parts)
+        def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            out = None
+            for batch in batches:
+                for sums, shape in zip(batch.column(1), batch.column(2).to_pylist()):
+                    part = np.frombuffer(sums.as_py(), np.float32).reshape(shape)
+                    out = part.astype(np.float64) if out is None else out + part
+            if out is not None:
+                yield packed(out, 0)
+
+        def packed(sums: np.ndarray, task: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([task]), pa.array([sums.tobytes()], pa.binary()), pa.array([list(sums.shape)])], ["task", "sums", "shape"])
+
+        fields = "task bigint, sums binary, shape array<bigint>"
+        # In order of the tasks, so that sums do not depend on which of them ends first.
+        parts = (rows.select("features").mapInArrow(summed, fields).repartition(DRIVER_SUMS, "task").sortWithinPartitions("task")
+                 .mapInArrow(added, fields).collect())
+        return sum(np.frombuffer(r.sums, np.float64).reshape(r.shape) for r in parts)
 
     return total
 
