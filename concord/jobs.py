@@ -495,12 +495,15 @@ def parse_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return parsed.select("response_id", "parsed_ok", "explanation", "likely_cause", "impact_eur", "action_count")
 
 
-def backfill_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Model-drafted action parameters overridden by values resolved from the violations."""
+def backfill_parameters(spark: SparkSession, source_dir: str, store: ViolationStore | None = None, company_id: str = "demo") -> DataFrame:
+    """Model-drafted action parameters overridden by values resolved from the violations.
+
+    With a ``store``, the violations named in the replies are looked up there; otherwise the rules are run.
+    """
     src = _src(spark, source_dir)
     parsed = inf.parse_responses(load_table(spark, source_dir, "reasoning_responses"))
-    drafted = rc.draft_actions(rc.reconcile(spark, src))
-    return inf.backfill_parameters(parsed, drafted)
+    found = store.lookup(company_id, parsed) if store else rc.reconcile(spark, src)
+    return inf.backfill_parameters(parsed, rc.draft_actions(found))
 
 
 def explain_violations_run(spark: SparkSession, source_dir: str, model=None, company_id: str = "demo",
@@ -516,12 +519,12 @@ def explain_violations_run(spark: SparkSession, source_dir: str, model=None, com
     env = reread(spark, rc.reconcile(spark, src, company_id=company_id), f"{folder}/envelope")
     sampled = reread(spark, rc.sample_per_rule(env, n), f"{folder}/sampled")
     prompts = inf.build_prompts(sampled, load_table(spark, source_dir, "status_vocabulary"))
-    replies = (inf.template_replies(prompts, env).withColumn("model_error", F.lit(None).cast("string"))
+    replies = (inf.template_replies(prompts, sampled).withColumn("model_error", F.lit(None).cast("string"))
                if model is None else inf.model_replies(prompts, model))
     replies = reread(spark, replies.withColumn("response_id", F.concat_ws(":", "company_id", "rule_id",
                                                                           "violation_id")), f"{folder}/replies")
     parsed = inf.parse_responses(replies)
-    actions = (inf.backfill_parameters(parsed, rc.draft_actions(env))
+    actions = (inf.backfill_parameters(parsed, rc.draft_actions(sampled))
                .groupBy("response_id")
                .agg(F.array_sort(F.collect_list(F.struct("action_pos", "action_type", "parameters_json",
                                                          "backfilled"))).alias("checked_actions")))

@@ -129,21 +129,20 @@ def entity_records(src: Tables) -> DataFrame:
 def customer_360(src: Tables) -> DataFrame:
     """One row per billing customer with what all three systems say about them.
 
-    Each system is reduced to one row per customer before the joins, so no
-    side multiplies another: contact ids, marketing ids and current statuses
-    are sorted distinct arrays, money and counts are summed per customer.
+    Contacts are reduced to one row per email and billing records to one per
+    customer before the joins, so no side multiplies another and a shared inbox
+    is gathered once, not for each pair: contact ids, marketing ids and current
+    statuses are sorted distinct arrays, money and counts are summed per customer.
     """
     customers = src["billing_customer"].select(F.col("id").alias("customer_id"), "email",
                                                email_key(F.col("email")).alias("_ek"))
-    keyed = customers.where(F.col("_ek").isNotNull()).select("customer_id", "_ek")
-    crm = (src["crm_contact"].where(F.col("email").isNotNull())
-           .select(email_key(F.col("email")).alias("_ek"), F.col("id").alias("_cid")).distinct())
-    crm_ids = (keyed.join(crm, "_ek").groupBy("customer_id")
-               .agg(F.array_sort(F.collect_set("_cid")).alias("crm_contact_ids")))
-    mkt = (src["marketing_contact"].where(F.col("property_email").isNotNull())
-           .select(email_key(F.col("property_email")).alias("_ek"), F.col("id").alias("_mid")).distinct())
-    mkt_ids = (keyed.join(mkt, "_ek").groupBy("customer_id")
-               .agg(F.array_sort(F.collect_set("_mid")).alias("marketing_ids")))
+
+    def ids_by_email(table: str, email: str, name: str) -> DataFrame:
+        keyed = src[table].where(F.col(email).isNotNull()).select(email_key(F.col(email)).alias("_ek"), "id")
+        return keyed.groupBy("_ek").agg(F.array_sort(F.collect_set("id")).alias(name))
+
+    crm_ids = ids_by_email("crm_contact", "email", "crm_contact_ids")
+    mkt_ids = ids_by_email("marketing_contact", "property_email", "marketing_ids")
     statuses = (current_rows(src["billing_subscription_history"])
                 .groupBy(F.col("customer_id"))
                 .agg(F.array_sort(F.collect_set("status")).alias("current_statuses")))
@@ -155,7 +154,7 @@ def customer_360(src: Tables) -> DataFrame:
     refunds = (src["billing_refund"].where(F.col("status") == "succeeded")
                .join(src["billing_charge"].select(F.col("id").alias("charge_id"), "customer_id"), "charge_id")
                .groupBy("customer_id").agg(F.sum("amount").alias("refunded_cents")))
-    out = (customers.join(crm_ids, "customer_id", "left").join(mkt_ids, "customer_id", "left")
+    out = (customers.join(crm_ids, "_ek", "left").join(mkt_ids, "_ek", "left")
            .join(statuses, "customer_id", "left").join(money, "customer_id", "left")
            .join(refunds, "customer_id", "left"))
     return out.select(

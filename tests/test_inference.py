@@ -9,6 +9,8 @@ import pytest
 
 from concord import jobs
 from concord.plans import inference as inf
+from concord.sources.stores import ViolationStore
+
 
 def _text(value):
     return isinstance(value, str)
@@ -165,3 +167,17 @@ def test_failing_model_flags_rows(spark, sf_small):
         raise RuntimeError("service unavailable")
     rows = jobs.explain_violations_run(spark, sf_small, model=model).collect()
     assert rows and all(not r.parsed_ok and "service unavailable" in r.model_error for r in rows)
+
+
+def test_backfill_from_stored_violations(spark, sf_mid, tmp_path):
+    # Made-up reply about a stored violation, in a copy of the tables' place.
+    store = ViolationStore(spark, f"{tmp_path}/store")
+    env = jobs.reconcile_all_rules(spark, sf_mid)
+    store.write_run(env, 1)
+    known = env.where("rule_id = 'D1'").first()
+    reply = ('{"explanation": "e", "likely_cause": "c", "drafted_actions": [{"target_system": "stripe", "action_type": "cancel_subscription", '
+             '"description": "d", "parameters": {"subscription_id": "invented"}}]}')
+    spark.createDataFrame([("r1", known.violation_id, reply)], "response_id string, violation_id string, response_text string").write.parquet(
+        f"{tmp_path}/reasoning_responses.parquet")
+    [row] = jobs.backfill_parameters(spark, str(tmp_path), store, known.company_id).collect()
+    assert row.backfilled and row.parameters_json == known.actions[0].parameters_json

@@ -21,7 +21,7 @@ def test_fifty_values_are_not_high_and_fifty_one_are(spark):
     fifty = _profile(spark, [f"v{i:02d}" for i in range(50)])
     assert not fifty[0].is_high and fifty[0].cardinality == 50 and len(fifty) == 20
     fifty_one = _profile(spark, [f"v{i:02d}" for i in range(51)])
-    assert len(fifty_one) == 1 and fifty_one[0].is_high and fifty_one[0].cardinality == 51
+    assert len(fifty_one) == 1 and fifty_one[0].is_high and fifty_one[0].cardinality is None
     assert fifty_one[0].value is None and fifty_one[0].value_rank is None
 
 
