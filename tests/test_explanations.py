@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pytest
 
@@ -42,9 +43,14 @@ def test_stopped_run_keeps_the_replies_it_has(spark, tmp_path):
     store, words = ReplyStore(spark, f"{tmp_path}/replies", calls_per_write=4), spark.createDataFrame([], WORDS)
     ids = [f"v{i}" for i in range(20)]
 
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
     def stops(prompts):
-        if any("Violation v7," in p for p in prompts):
+        # A write takes one call from each of the session's four tasks, so the first one gets through.
+        if len(list(calls.iterdir())) >= 4:
             raise KeyboardInterrupt
+        (calls / uuid.uuid4().hex).touch()
         return _model(prompts)
 
     with pytest.raises(Exception):
