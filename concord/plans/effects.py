@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from concord.plans.approvals import apply_approvals
 from concord.plans.reconcile import draft_actions, reconcile
+from concord.plans.rules import with_invoice_facts
 from concord.sources.stores import AuditLog, reread
 
 # Picks the actions of a batch from those drafted for the current violations (with their ``evidence_json``).
@@ -34,6 +35,8 @@ def correction_effect(spark: SparkSession, src: Mapping[str, DataFrame], batches
     ``batch=<n>/snapshots`` holds the corrected tables.
     """
     log = AuditLog(spark, f"{folder}/audit")
+    # No correction changes an invoice, so the largest table is summed up once for all runs of the rules.
+    src = with_invoice_facts(src, lambda df, name: reread(spark, df, f"{folder}/{name}"))
     found = reread(spark, reconcile(spark, src, company_id=company_id), f"{folder}/found")
     counts = []
     for number, choose in enumerate(batches, start=1):

@@ -116,3 +116,11 @@ def test_effect_of_corrections(spark, people, tmp_path):
         (2, "D1", "cancel_subscription", 1, 1, 0), (2, "D4", None, 1, 0, 1)], key=str)
     listed = spark.read.parquet(str(tmp_path / "effect/batch=2/violations"))
     assert [r.rule_id for r in listed.where("cleared").collect()] == ["D1"]
+
+
+def test_invoices_are_summed_up_once(spark, people, tmp_path, monkeypatch):
+    calls = []
+    per_customer = rules.paid_invoices_per_customer
+    monkeypatch.setattr(rules, "paid_invoices_per_customer", lambda invoices: calls.append(1) or per_customer(invoices))
+    effects.correction_effect(spark, people, [lambda drafted: drafted], F.lit("2026-07-01").cast("timestamp"), str(tmp_path / "effect"))
+    assert len(calls) == 1
