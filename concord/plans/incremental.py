@@ -5,8 +5,8 @@ emails, D3 by equal names at one mail domain.  A batch of new rows can only
 change violations about the people to whom its rows lead.  ``add``
 
 1. stores the batch's rows where they can be found by key (``LandedRows``);
-2. follows their keys to the people concerned, and from these to every landed
-   row about them, reading only the buckets of those keys;
+2. follows their keys to the people concerned, and from those with a contact from
+   which a rule starts to every landed row about them, reading only the buckets of those keys;
 3. runs the rules over these rows, and appends the people and their violations to the
    store's change log;
 4. marks the batch as committed.
@@ -32,7 +32,7 @@ from concord.functions.text import email_key, name_key
 from concord.plans.catalog import select_rules
 from concord.plans.reconcile import ENVELOPE_SCHEMA, reconcile
 from concord.sources.catalog import SOURCE_TABLES, as_landed, landing_schema
-from concord.sources.landed import LandedRows
+from concord.sources.landed import LandedRows, invoice_holder
 from concord.sources.stores import reread
 from concord.streaming.snapshots import newest_version, path_exists, version_path, versions, write_version
 
@@ -61,6 +61,7 @@ class IncrementalReconciler:
         self.landed = LandedRows(spark, f"{self.root}/landed", buckets)
         rules = select_rules(rule_ids)
         self.by_email = [r.id for r in rules if len(r.person) == 1]
+        self.suspects = [r.suspects for r in rules if len(r.person) == 1]
         self.by_name = [r.id for r in rules if len(r.person) > 1]
 
     @property
@@ -109,13 +110,13 @@ class IncrementalReconciler:
         def kept(df: DataFrame, name: str) -> DataFrame:
             return reread(self.spark, df, f"{work}/{name}")
 
-        emails, names = people_concerned(new, find)
+        emails, names = people_concerned(new, find, kept)
         emails, names = kept(emails.distinct(), "emails"), kept(names.distinct(), "names")
         touched = [emails.select(F.concat(F.lit("email:"), "email").alias("person")),
                    names.select(F.concat(F.lit("name:"), "name").alias("person"))]
         _write_batch(_union(touched), f"{self.store_root}/touched", batch_id)
         same_name = {"crm_contact": find("crm_contact.name", names), "marketing_contact": find("marketing_contact.name", names)}
-        fresh = [self._violations(rows_about(emails, find, kept), self.by_email), self._violations(same_name, self.by_name)]
+        fresh = [self._violations(rows_about(emails, find, kept, self.suspects), self.by_email), self._violations(same_name, self.by_name)]
         _write_batch(_union(fresh), f"{self.store_root}/changes", batch_id)
 
     def _logged(self, name: str, schema: T.StructType) -> DataFrame:
@@ -147,11 +148,12 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-def people_concerned(new: Tables, find) -> tuple[DataFrame, DataFrame]:
+def people_concerned(new: Tables, find, kept) -> tuple[DataFrame, DataFrame]:
     """The emails, and the names at a mail domain, whose violations the ``new`` rows can change.
 
     Records with an email name their person; subscriptions, invoices, charges and refunds lead
-    there through their customer, accounts through their contacts.
+    there through their customer, accounts through their contacts.  ``kept`` writes a table
+    that leads on to others and reads it back.
     """
     invoices, refunds = new["billing_invoice"], new["billing_refund"]
     customers = _union([
@@ -161,7 +163,7 @@ def people_concerned(new: Tables, find) -> tuple[DataFrame, DataFrame]:
         find("billing_charge.id", refunds.select("charge_id")).select("customer_id")])
     records = [(new["crm_contact"], "email"), (new["billing_customer"], "email"), (new["marketing_contact"], "property_email"),
                (find("crm_contact.account_id", new["crm_account"].select("id")), "email"),
-               (find("billing_customer.id", customers), "email")]
+               (find("billing_customer.id", kept(customers.distinct(), "concerned")), "email")]
     emails = _union([df.select(email_key(F.col(c)).alias("email")) for df, c in records])
     names = _union([
         new["crm_contact"].select(name_key(F.col("first_name"), F.col("last_name"), F.col("email")).alias("name")),
@@ -170,22 +172,24 @@ def people_concerned(new: Tables, find) -> tuple[DataFrame, DataFrame]:
     return emails.where("email is not null"), names.where("name is not null")
 
 
-def rows_about(emails: DataFrame, find, kept) -> dict[str, DataFrame]:
-    """Every landed row that the email rules read about the people in ``emails``.
+def rows_about(emails: DataFrame, find, kept, suspects) -> dict[str, DataFrame]:
+    """The landed rows by which email rules find every violation of the people in ``emails``.
 
-    ``kept`` writes a table that leads on to others and reads it back.
+    ``kept`` writes a table that leads on to others and reads it back.  ``suspects`` holds,
+    for each rule, what finds the contacts from which it starts; billing is looked up for these only.
     """
     contacts = kept(find("crm_contact.email", emails), "contacts")
+    people = {"crm_account": find("crm_account.id", contacts.select("account_id")), "crm_contact": contacts,
+              "marketing_contact": kept(find("marketing_contact.email", emails), "marketing")}
+    if suspects and all(suspects):
+        emails = kept(_union([start(people).select("_ek") for start in suspects]).distinct(), "suspects")
     customers = kept(find("billing_customer.email", emails), "customers")
     ids = customers.select("id")
     subscriptions = kept(find("billing_subscription_history.customer_id", ids), "subscriptions")
     charges = kept(find("billing_charge.customer_id", ids), "charges")
-    # An invoice of their subscriptions may name another customer.
-    others = find("billing_invoice.subscription_id", subscriptions.select("id"))
-    others = others.join(ids.withColumnRenamed("id", "customer_id"), "customer_id", "left_anti").select(
-        landing_schema("billing_invoice").names)
-    return {"crm_account": find("crm_account.id", contacts.select("account_id")), "crm_contact": contacts,
-            "billing_customer": customers, "billing_subscription_history": subscriptions,
-            "billing_invoice": find("billing_invoice.customer_id", ids).unionByName(others), "billing_charge": charges,
-            "billing_refund": find("billing_refund.charge_id", charges.select("id")),
-            "marketing_contact": find("marketing_contact.email", emails)}
+    # Their own invoices, and those of their subscriptions, which may name another customer.
+    billed = find("billing_invoice.customer_id", ids).select(invoice_holder().alias("id"))
+    billed = kept(billed.unionByName(subscriptions.select("id")).distinct(), "billed")
+    return {**people, "billing_customer": customers, "billing_subscription_history": subscriptions,
+            "billing_invoice": kept(find("billing_invoice.holder", billed), "invoices"), "billing_charge": charges,
+            "billing_refund": find("billing_refund.charge_id", charges.select("id"))}

@@ -45,7 +45,7 @@ class ContinuousReconciler:
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         # Written once, as each table of the batch is read several times.
         staged = f"{self.reconciler.root}/staged/batch={batch_id}"
-        batch.write.mode("overwrite").partitionBy("table_name").parquet(staged)
+        batch.write.mode("overwrite").option("compression", "zstd").partitionBy("table_name").parquet(staged)
         rows = self.spark.read.schema(batch.schema).parquet(staged)
         tables = {t: rows.where(F.col("table_name") == t).select(f"{t}.*") for t in self.landings}
         self.reconciler.add(tables, batch_id, self.in_full)

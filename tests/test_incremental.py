@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from concord.plans.incremental import IncrementalReconciler
 from concord.plans.reconcile import reconcile
 from concord.sources.catalog import SOURCE_TABLES, as_landed, landing_schema
-from concord.sources.landed import LandedRows, runs_covering
+from concord.sources.landed import LandedRows, invoice_holder, runs_covering
 from tests.conftest import spark_rows
 
 
@@ -76,3 +76,29 @@ def test_stopped_and_repeated_batches(spark, tmp_path, monkeypatch):
         assert spark_rows(rec.store()) == _full(spark, *batches[:n + 1])
     with pytest.raises(ValueError):
         rec.add({}, 9)
+
+
+def test_billing_is_looked_up_for_suspects_only(spark, tmp_path):
+    rec = IncrementalReconciler(spark, str(tmp_path / "work"), buckets=2)
+    charges = {"billing_charge": spark.createDataFrame([("ch_1", "cus_1"), ("ch_2", "cus_2")], "id string, customer_id string")}
+    rec.add(_people(spark, [1, 2], marker=None) | charges, in_full=True)
+    files = glob.glob(str(tmp_path / "work/landed/billing_charge.customer_id/*/bucket=*/*.parquet"))
+    assert files
+    for f in files:
+        with open(f, "wb") as damaged:
+            damaged.write(b"unreadable")
+    # No rule starts from a contact of this customer, so the charges are not read.
+    rec.add({"billing_invoice": spark.createDataFrame([("in_1", "cus_1", "paid", 500)], "id string, customer_id string, status string, total long")})
+    assert rec.store().count() == 0
+
+
+def test_invoices_are_stored_once(spark, tmp_path):
+    landed = LandedRows(spark, str(tmp_path), buckets=2)
+    rows = [("in_1", "cus_1", "sub_1", 5), ("in_2", "cus_2", "sub_1", 6), ("in_3", "cus_1", None, 7), ("in_4", None, "sub_1", 8)]
+    tables = {t: spark.createDataFrame([], landing_schema(t)) for t in SOURCE_TABLES}
+    tables["billing_invoice"] = spark.createDataFrame(rows, "id string, customer_id string, subscription_id string, total long")
+    landed.add(tables, 0)
+    whole = [way for way in ("customer_id", "holder") if "total" in spark.read.parquet(str(tmp_path / f"billing_invoice.{way}")).columns]
+    assert whole == ["holder"]
+    keys = landed.find("billing_invoice.customer_id", spark.createDataFrame([("cus_1",)], "id string"), 1).select(invoice_holder())
+    assert sorted(r.id for r in landed.find("billing_invoice.holder", keys, 1).collect()) == ["in_1", "in_2", "in_3", "in_4"]
