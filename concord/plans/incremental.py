@@ -6,7 +6,8 @@ change violations about the people to whom its rows lead.  ``add``
 
 1. stores the batch's rows where they can be found by key (``LandedRows``);
 2. follows their keys to the people concerned, and from those with a contact from
-   which a rule starts to every landed row about them, reading only the buckets of those keys;
+   which a rule starts to the landed rows about them, reading only the buckets of those keys,
+   and to invoices only where a rule asks for them;
 3. runs the rules over these rows, and appends the people and their violations to the
    store's change log;
 4. marks the batch as committed.
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 from concord.functions.text import email_key, name_key
 from concord.plans.catalog import select_rules
 from concord.plans.reconcile import ENVELOPE_SCHEMA, reconcile
+from concord.plans.rules import with_invoice_facts
 from concord.sources.catalog import SOURCE_TABLES, as_landed, landing_schema
 from concord.sources.landed import LandedRows, invoice_holder
 from concord.sources.stores import reread
@@ -62,6 +64,7 @@ class IncrementalReconciler:
         rules = select_rules(rule_ids)
         self.by_email = [r.id for r in rules if len(r.person) == 1]
         self.suspects = [r.suspects for r in rules if len(r.person) == 1]
+        self.billed = [r.billed for r in rules if r.billed]
         self.by_name = [r.id for r in rules if len(r.person) > 1]
 
     @property
@@ -87,10 +90,19 @@ class IncrementalReconciler:
         tables = {t: as_landed(tables[t], t) if t in tables else self.spark.createDataFrame([], landing_schema(t))
                   for t in SOURCE_TABLES}
         self.landed.add(tables, batch_id)
+        work = f"{self.root}/work/{uuid.uuid4().hex}"
+
+        def find(way: str, keys: DataFrame) -> DataFrame:
+            return self.landed.find(way, keys, batch_id + 1)
+
+        def kept(df: DataFrame, name: str) -> DataFrame:
+            return reread(self.spark, df, f"{work}/{name}")
+
         if in_full:
+            tables |= invoices_at_stake(tables, find, kept, self.billed)
             write_version(self._violations(tables, self.by_email + self.by_name), f"{self.store_root}/base", batch_id)
         else:
-            self._recheck(tables, batch_id)
+            self._recheck(batch_id, find, kept)
             if batch_id % self.compact_every == self.compact_every - 1:
                 # A stopped attempt may have left a snapshot of this batch, which is replaced, not read.
                 write_version(self._store_after(batch_id, batch_id - 1), f"{self.store_root}/base", batch_id)
@@ -100,23 +112,17 @@ class IncrementalReconciler:
     def _violations(self, tables: Tables, rule_ids: list[str]) -> DataFrame:
         return reconcile(self.spark, tables, rule_ids, self.company_id, with_person=True)
 
-    def _recheck(self, new: Tables, batch_id: int) -> None:
-        """Run the rules again for everyone whom the ``new`` rows concern."""
-        work = f"{self.root}/work/{uuid.uuid4().hex}"
-
-        def find(way: str, keys: DataFrame) -> DataFrame:
-            return self.landed.find(way, keys, batch_id + 1)
-
-        def kept(df: DataFrame, name: str) -> DataFrame:
-            return reread(self.spark, df, f"{work}/{name}")
-
-        emails, names = people_concerned(new, find, kept)
+    def _recheck(self, batch_id: int, find, kept) -> None:
+        """Run the rules again for everyone whom the batch's rows concern."""
+        emails, names = people_concerned(lambda way: self.landed.batch(way, batch_id), find, kept)
         emails, names = kept(emails.distinct(), "emails"), kept(names.distinct(), "names")
         touched = [emails.select(F.concat(F.lit("email:"), "email").alias("person")),
                    names.select(F.concat(F.lit("name:"), "name").alias("person"))]
         _write_batch(_union(touched), f"{self.store_root}/touched", batch_id)
         same_name = {"crm_contact": find("crm_contact.name", names), "marketing_contact": find("marketing_contact.name", names)}
-        fresh = [self._violations(rows_about(emails, find, kept, self.suspects), self.by_email), self._violations(same_name, self.by_name)]
+        about = rows_about(emails, find, lambda way, keys: self.landed.near(way, keys, batch_id + 1), kept, self.suspects)
+        about |= invoices_at_stake(about, find, kept, self.billed)
+        fresh = [self._violations(about, self.by_email), self._violations(same_name, self.by_name)]
         _write_batch(_union(fresh), f"{self.store_root}/changes", batch_id)
 
     def _logged(self, name: str, schema: T.StructType) -> DataFrame:
@@ -148,48 +154,68 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-def people_concerned(new: Tables, find, kept) -> tuple[DataFrame, DataFrame]:
-    """The emails, and the names at a mail domain, whose violations the ``new`` rows can change.
+def people_concerned(new, find, kept) -> tuple[DataFrame, DataFrame]:
+    """The emails, and the names at a mail domain, whose violations new rows can change.
 
-    Records with an email name their person; subscriptions, invoices, charges and refunds lead
-    there through their customer, accounts through their contacts.  ``kept`` writes a table
-    that leads on to others and reads it back.
+    ``new`` gives the new rows that have a key.  Records with an email name their person;
+    subscriptions, invoices, charges and refunds lead there through their customer, accounts
+    through their contacts.  ``kept`` writes a table that leads on to others and reads it back,
+    so that a small one is sent to the rows it is looked up in, not these to it.
     """
-    invoices, refunds = new["billing_invoice"], new["billing_refund"]
+    invoices = new("billing_invoice.holder")
+    subscriptions = kept(invoices.select("subscription_id").distinct(), "new-subscriptions")
+    refunded = kept(new("billing_refund.charge_id").select("charge_id").distinct(), "new-refunded")
     customers = _union([
-        new["billing_subscription_history"].select("customer_id"), new["billing_charge"].select("customer_id"),
-        invoices.select("customer_id"),
-        find("billing_subscription_history.id", invoices.select("subscription_id")).select("customer_id"),
-        find("billing_charge.id", refunds.select("charge_id")).select("customer_id")])
-    records = [(new["crm_contact"], "email"), (new["billing_customer"], "email"), (new["marketing_contact"], "property_email"),
-               (find("crm_contact.account_id", new["crm_account"].select("id")), "email"),
+        new("billing_subscription_history.customer_id").select("customer_id"), new("billing_charge.customer_id").select("customer_id"),
+        invoices.select("customer_id"), find("billing_subscription_history.id", subscriptions).select("customer_id"),
+        find("billing_charge.id", refunded).select("customer_id")])
+    records = [(new("crm_contact.email"), "email"), (new("billing_customer.email"), "email"),
+               (new("marketing_contact.email"), "property_email"),
+               (find("crm_contact.account_id", new("crm_account.id").select("id")), "email"),
                (find("billing_customer.id", kept(customers.distinct(), "concerned")), "email")]
     emails = _union([df.select(email_key(F.col(c)).alias("email")) for df, c in records])
     names = _union([
-        new["crm_contact"].select(name_key(F.col("first_name"), F.col("last_name"), F.col("email")).alias("name")),
-        new["marketing_contact"].select(name_key(F.col("property_firstname"), F.col("property_lastname"),
-                                                 F.col("property_email")).alias("name"))])
-    return emails.where("email is not null"), names.where("name is not null")
+        new("crm_contact.name").select(name_key(F.col("first_name"), F.col("last_name"), F.col("email")).alias("name")),
+        new("marketing_contact.name").select(name_key(F.col("property_firstname"), F.col("property_lastname"),
+                                                      F.col("property_email")).alias("name"))])
+    return emails.where("email is not null"), names
 
 
-def rows_about(emails: DataFrame, find, kept, suspects) -> dict[str, DataFrame]:
-    """The landed rows by which email rules find every violation of the people in ``emails``.
+def rows_about(emails: DataFrame, find, near, kept, suspects) -> dict[str, DataFrame]:
+    """The landed rows, except invoices, by which email rules find every violation of the people in ``emails``.
 
+    Accounts and refunds may be those of others too (``near``), as rules join them to contacts and charges.
     ``kept`` writes a table that leads on to others and reads it back.  ``suspects`` holds,
     for each rule, what finds the contacts from which it starts; billing is looked up for these only.
     """
     contacts = kept(find("crm_contact.email", emails), "contacts")
-    people = {"crm_account": find("crm_account.id", contacts.select("account_id")), "crm_contact": contacts,
+    people = {"crm_account": near("crm_account.id", contacts.select("account_id")), "crm_contact": contacts,
               "marketing_contact": kept(find("marketing_contact.email", emails), "marketing")}
     if suspects and all(suspects):
         emails = kept(_union([start(people).select("_ek") for start in suspects]).distinct(), "suspects")
     customers = kept(find("billing_customer.email", emails), "customers")
     ids = customers.select("id")
-    subscriptions = kept(find("billing_subscription_history.customer_id", ids), "subscriptions")
     charges = kept(find("billing_charge.customer_id", ids), "charges")
-    # Their own invoices, and those of their subscriptions, which may name another customer.
-    billed = find("billing_invoice.customer_id", ids).select(invoice_holder().alias("id"))
-    billed = kept(billed.unionByName(subscriptions.select("id")).distinct(), "billed")
-    return {**people, "billing_customer": customers, "billing_subscription_history": subscriptions,
-            "billing_invoice": kept(find("billing_invoice.holder", billed), "invoices"), "billing_charge": charges,
-            "billing_refund": find("billing_refund.charge_id", charges.select("id"))}
+    return {**people, "billing_customer": customers,
+            "billing_subscription_history": kept(find("billing_subscription_history.customer_id", ids), "subscriptions"),
+            "billing_charge": charges, "billing_refund": near("billing_refund.charge_id", charges.select("id"))}
+
+
+def invoices_at_stake(src: Tables, find, kept, billed) -> dict[str, DataFrame]:
+    """The landed invoices that rules read when they run over the other tables of ``src``, and what rules ask about them.
+
+    ``billed`` holds, for each rule that reads invoices, what finds whose it reads.  These are few beside
+    all who are billed, and are written first: their size is then known, and the invoices, the
+    most numerous rows, are filtered where they are, without a shuffle.
+    """
+    found = [whose(src) for whose in billed]
+    holders = [df.select(F.col("stripe_subscription_id").alias("id")) for df in found if "stripe_subscription_id" in df.columns]
+    customers = [df.select("stripe_customer_id") for df in found if "stripe_subscription_id" not in df.columns]
+    if customers:
+        # A customer's own invoices may belong to subscriptions that name another customer.
+        own = find("billing_invoice.customer_id", kept(_union(customers).distinct(), "payers"))
+        holders.append(own.select(invoice_holder().alias("id")))
+    if not holders:
+        return {}
+    invoices = kept(find("billing_invoice.holder", kept(_union(holders).distinct(), "billed")), "invoices")
+    return with_invoice_facts({"billing_invoice": invoices}, kept)

@@ -110,10 +110,21 @@ class LandedRows:
         # A folder per read, as each names its partitions anew.
         return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(self._folder(way, *run)) for run in runs])
 
+    def batch(self, way: str, batch_id: int) -> DataFrame:
+        """The rows of one batch that have the key of ``way``."""
+        return self._read(way, [(batch_id, batch_id)]).drop("bucket")
+
+    def near(self, way: str, keys: DataFrame, batches: int) -> DataFrame:
+        """The rows of the first ``batches`` batches (at least one) in the buckets to which the only column of ``keys`` leads.
+
+        They hold what ``find`` returns and more, for a caller that joins them to ``keys`` anyway.
+        """
+        key = F.col(keys.columns[0]).cast("string")
+        # At most as many numbers as there are buckets.
+        buckets = [r.bucket for r in keys.where(key.isNotNull()).select(self._bucket(key)).distinct().collect()]
+        return self._read(way, runs_covering(batches, self.fan)).where(F.col("bucket").isin(buckets)).drop("bucket")
+
     def find(self, way: str, keys: DataFrame, batches: int) -> DataFrame:
         """The rows of the first ``batches`` batches (at least one) to which ``way`` leads from the only column of ``keys``."""
         keys = keys.toDF("key").select(F.col("key").cast("string")).where("key is not null")
-        # At most as many numbers as there are buckets.
-        buckets = [r.bucket for r in keys.select(self._bucket(F.col("key"))).distinct().collect()]
-        found = self._read(way, runs_covering(batches, self.fan)).where(F.col("bucket").isin(buckets))
-        return found.withColumn("key", _ways()[way][1]).join(keys, "key", "left_semi").drop("key", "bucket")
+        return self.near(way, keys, batches).withColumn("key", _ways()[way][1]).join(keys, "key", "left_semi").drop("key")

@@ -102,3 +102,21 @@ def test_invoices_are_stored_once(spark, tmp_path):
     assert whole == ["holder"]
     keys = landed.find("billing_invoice.customer_id", spark.createDataFrame([("cus_1",)], "id string"), 1).select(invoice_holder())
     assert sorted(r.id for r in landed.find("billing_invoice.holder", keys, 1).collect()) == ["in_1", "in_2", "in_3", "in_4"]
+
+
+def test_only_invoices_at_stake_are_looked_up(spark, tmp_path):
+    rec = IncrementalReconciler(spark, str(tmp_path / "work"), buckets=2)
+    # Customer 2 is refunded while in a trial sequence, for which no invoice matters; a marked customer's invoices do.
+    people = _people(spark, [1, 2], marker=None)
+    people["marketing_contact"] = people["marketing_contact"].withColumn("property_tk_current_sequence", F.lit("Engaged Trial"))
+    invoices = [(f"in_{n}", f"cus_{n % 3}", f"sub_{n % 3}", "paid", 5) for n in range(30)]
+    bills = {"billing_invoice": spark.createDataFrame(invoices, "id string, customer_id string, subscription_id string, status string, total long"),
+             "billing_charge": spark.createDataFrame([("ch_2", "cus_2")], "id string, customer_id string")}
+    refund = {"billing_refund": spark.createDataFrame([("re_2", "ch_2", "succeeded")], "id string, charge_id string, status string")}
+    marked = {"marketing_contact": _people(spark, [1])["marketing_contact"].withColumn("id", F.lit(1001).cast("long"))}
+    rec.add(people | bills, in_full=True)
+    rec.add(refund | marked)
+    assert spark_rows(rec.store()) == _full(spark, people | bills, refund, marked)
+    assert sorted(r.rule_id for r in rec.store().collect()) == ["D4", "D5"]
+    read = [spark.read.parquet(f) for f in glob.glob(str(tmp_path / "work/work/*/invoices"))]
+    assert {r.customer_id for df in read for r in df.collect()} == {"cus_1"}
